@@ -46,6 +46,9 @@ INTERCEPT = "(Intercept)"
 # squared norm (a relative residual norm of 1e-5).  Real covariates sit many
 # orders of magnitude above it; exact collinearity sits at rounding level.
 ALIAS_TOLERANCE = 1e-10
+# A covariate whose centred sum of squares is below this share of the sum of
+# squares of its raw values is constant up to rounding.
+CONSTANT_TOLERANCE = 1e-9
 # Leverages within this distance of 1 are exactly 1 up to rounding.
 UNIT_LEVERAGE_TOLERANCE = 1e-9
 
@@ -78,6 +81,7 @@ class Fit:
     year_constant: dict[int, float] = field(default_factory=dict)
     year_effect: dict[int, float] = field(default_factory=dict)
     year_means: dict[int, list[float]] = field(default_factory=dict)
+    means: list[float] = field(default_factory=list)
 
     @property
     def sigma(self) -> float:
@@ -117,35 +121,71 @@ def _by_year(values: dict[int, float], default: float | None = None) -> Column:
 
 
 def _moments(sample: DataFrame, y: str, w: str | None, xs: list[str],
-             shift: dict[int, list[float]] | None) -> dict[int, dict]:
-    """Per-year count, weight and moments of [xs..., y] around a per-year shift."""
+             shift: list[float] | None) -> dict[int, dict]:
+    """Per-year count, weight and moments of [xs..., y] around a constant shift.
+
+    The shift (one constant per column, ideally near the column's mean) keeps
+    the sums of squares free of cancellation; it is a literal, so the
+    aggregate stays a short stretch of generated code.
+    """
     cols = xs + [y]
-    if shift:
-        centred = [F.col(c).cast("double") - _by_year({yr: s[i] for yr, s in shift.items()}, 0.0)
-                   for i, c in enumerate(cols)]
-    else:
-        centred = [F.col(c).cast("double") for c in cols]
-    wt = _weight(w)
+    q = len(cols)
+    base = np.zeros(q) if shift is None else np.asarray(shift, dtype=float)
+    centred_rows = sample.select(
+        "year",
+        _weight(w).alias("_w"),
+        *[(F.col(c).cast("double") - F.lit(float(base[i]))).alias(f"_u{i}") for i, c in enumerate(cols)],
+    )
+    wt = F.col("_w")
+    u = [F.col(f"_u{i}") for i in range(q)]
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(wt).alias("W")]
-    for i, u in enumerate(centred):
-        aggs.append(F.sum(wt * u).alias(f"s{i}"))
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.sum(wt * centred[i] * centred[j]).alias(f"q{i}_{j}"))
+    for i in range(q):
+        aggs.append(F.sum(wt * u[i]).alias(f"s{i}"))
+    for i in range(q):
+        wu = wt * u[i]
+        for j in range(i, q):
+            aggs.append(F.sum(wu * u[j]).alias(f"q{i}_{j}"))
     out = {}
-    for row in sample.groupBy("year").agg(*aggs).collect():
+    for row in _collect_wide_aggregate(centred_rows.groupBy("year").agg(*aggs)):
         d = row.asDict()
-        q = len(cols)
         s = np.array([d[f"s{i}"] for i in range(q)], dtype=float)
         m2 = np.zeros((q, q))
         for i in range(q):
             for j in range(i, q):
                 m2[i, j] = m2[j, i] = d[f"q{i}_{j}"]
-        base = np.array(shift[d["year"]] if shift else np.zeros(q), dtype=float)
         out[int(d["year"])] = {"n": int(d["n"]), "W": float(d["W"]), "s": s, "m2": m2, "shift": base}
     return out
 
 
+def column_means(sample: DataFrame, cols: list[str], w: str | None = None) -> list[float]:
+    """Weighted means of columns over the whole sample (one small aggregation)."""
+    wt = _weight(w)
+    row = sample.agg(F.sum(wt).alias("W"), *[F.sum(wt * F.col(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    if not row["W"]:
+        return [0.0] * len(cols)
+    return [float(row[f"m{i}"]) / float(row["W"]) for i in range(len(cols))]
+
+
+# Spark's two-level fast hash map generates code per aggregate buffer; with
+# three dozen sums that code passes the JVM's 64 KB method limit and the stage
+# falls back to interpreted execution after a slow failed compile.  The plain
+# hash map compiles and is as fast for a handful of year keys.
+_FAST_HASH_MAP = "spark.sql.codegen.aggregate.map.twolevel.enabled"
+
+
+def _collect_wide_aggregate(agg: DataFrame) -> list:
+    conf = agg.sparkSession.conf
+    before = conf.get(_FAST_HASH_MAP, None)
+    conf.set(_FAST_HASH_MAP, "false")
+    try:
+        return agg.collect()
+    finally:
+        if before is None:
+            conf.unset(_FAST_HASH_MAP)
+        else:
+            conf.set(_FAST_HASH_MAP, before)
+
+
 def _centre(mom: dict[int, dict]) -> dict[int, dict]:
     """Year means and centred cross-products from shifted moments."""
     out = {}
@@ -153,16 +193,24 @@ def _centre(mom: dict[int, dict]) -> dict[int, dict]:
         W = m["W"]
         delta = m["s"] / W
         cross = m["m2"] - W * np.outer(delta, delta)
-        out[yr] = {"n": m["n"], "W": W, "mean": m["shift"] + delta, "cross": cross}
+        # Magnitude of the raw values behind each centred sum of squares:
+        # rounding in the centring is relative to this, not to the result.
+        scale = np.diag(m["m2"]) + W * m["shift"] ** 2
+        out[yr] = {"n": m["n"], "W": W, "mean": m["shift"] + delta, "cross": cross, "scale": scale}
     return out
 
 
 def fit_least_squares(sample: DataFrame, response: str, weight: str | None = None,
                       covariates: list[str] = COVARIATES,
-                      shift: dict[int, list[float]] | None = None) -> Fit:
-    """Fit ``response ~ 1 + covariates + year`` on ``sample`` (one or two passes)."""
+                      shift: list[float] | None = None) -> Fit:
+    """Fit ``response ~ 1 + covariates + year`` on ``sample``.
+
+    ``shift`` holds a value near the mean of each covariate and the response
+    (the previous fit's means when trimming); without it a first small pass
+    computes the means.
+    """
     if shift is None:
-        shift = {yr: list(m["mean"]) for yr, m in _centre(_moments(sample, response, weight, covariates, None)).items()}
+        shift = column_means(sample, list(covariates) + [response], weight)
     stats = _centre(_moments(sample, response, weight, covariates, shift))
     return solve_fit(stats, response, weight, covariates)
 
@@ -199,7 +247,11 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
         for b, z2 in enumerate(dummies):
             G[ia, ncov + b] = (stats[z]["W"] if z == z2 else 0.0) - stats[z]["W"] * stats[z2]["W"] / W
 
-    kept = _pivot_in_order(G)
+    # A column whose centred sum of squares is at rounding level relative to
+    # the raw values is constant over the sample; the dummies are exact.
+    noise = np.zeros(q)
+    noise[:ncov] = CONSTANT_TOLERANCE * sum(stats[y]["scale"][:ncov] for y in years)
+    kept = _pivot_in_order(G, noise)
     est = {t: None for t in terms}
     se = {t: None for t in terms}
     k = 1 + len(kept)
@@ -243,16 +295,17 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
         cov_means={covariates[j]: float(grand[j]) for j in kept_cov},
         a_xx=a_xx, year_linear=year_linear, year_constant=year_constant, year_effect=year_effect,
         year_means={y: list(stats[y]["mean"]) for y in years},
+        means=[float(v) for v in grand],
     )
 
 
-def _pivot_in_order(G: np.ndarray) -> list[int]:
+def _pivot_in_order(G: np.ndarray, noise: np.ndarray) -> list[int]:
     """Indices of terms kept when aliased terms are dropped in formula order."""
     kept: list[int] = []
     L = np.zeros((0, 0))
     for j in range(G.shape[0]):
         gjj = G[j, j]
-        if not gjj > 0:
+        if not gjj > noise[j]:
             continue
         if kept:
             v = np.linalg.solve(L, G[kept, j])
@@ -260,7 +313,7 @@ def _pivot_in_order(G: np.ndarray) -> list[int]:
         else:
             v = np.zeros(0)
             d = gjj
-        if d <= ALIAS_TOLERANCE * gjj:
+        if d <= max(ALIAS_TOLERANCE * gjj, noise[j]):
             continue
         size = len(kept)
         L2 = np.zeros((size + 1, size + 1))
@@ -272,37 +325,52 @@ def _pivot_in_order(G: np.ndarray) -> list[int]:
     return kept
 
 
+def year_constants(spark, fit: Fit) -> DataFrame:
+    """One row per year of the fit: the year effect and the year's leverage terms.
+
+    Its size is the number of years in the fit, so it is broadcast.
+    """
+    nx = len(fit.kept_covariates)
+    fields = ["year int", "_effect double", "_lev_c double"] + [f"_lev_l{i} double" for i in range(nx)]
+    rows = [
+        (int(y), float(fit.year_effect.get(y, 0.0)), float(fit.year_constant.get(y, 0.0)),
+         *[float(2 * v) for v in fit.year_linear.get(y, [0.0] * nx)])
+        for y in fit.years
+    ]
+    return F.broadcast(spark.createDataFrame(rows, ", ".join(fields)))
+
+
 def fitted_value(fit: Fit) -> Column:
-    """x'b for a row, from the fit's coefficients (aliased terms contribute 0)."""
-    expr = F.lit(fit.estimate[INTERCEPT])
+    """x'b for a row joined with :func:`year_constants` (aliased terms contribute 0)."""
+    expr = F.lit(fit.estimate[INTERCEPT]) + F.col("_effect")
     for c in fit.kept_covariates:
         expr = expr + F.lit(fit.estimate[c]) * F.col(c).cast("double")
-    effects = {y: v for y, v in fit.year_effect.items() if v}
-    if effects:
-        expr = expr + _by_year(effects, 0.0)
     return expr
 
 
 def leverage(fit: Fit) -> Column:
-    """h = w (1/W + u'A u), u the intercept-centred design row."""
+    """h = w (1/W + u'A u) for a row joined with :func:`year_constants`."""
     u = [F.col(c).cast("double") - F.lit(fit.cov_means[c]) for c in fit.kept_covariates]
-    quad = F.lit(1.0 / fit.total_weight) + _by_year(fit.year_constant, 0.0)
+    quad = F.lit(1.0 / fit.total_weight) + F.col("_lev_c")
     a = fit.a_xx
     for i in range(len(u)):
-        quad = quad + F.lit(float(a[i, i])) * u[i] * u[i]
+        row = F.col(f"_lev_l{i}") + F.lit(float(a[i, i])) * u[i]
         for j in range(i + 1, len(u)):
-            quad = quad + F.lit(float(2 * a[i, j])) * u[i] * u[j]
-    for i in range(len(u)):
-        lin = {y: 2 * v[i] for y, v in fit.year_linear.items()}
-        quad = quad + _by_year(lin, 0.0) * u[i]
+            row = row + F.lit(float(2 * a[i, j])) * u[j]
+        quad = quad + row * u[i]
     h = _weight(fit.weight) * quad
     return F.when(h >= 1 - UNIT_LEVERAGE_TOLERANCE, F.lit(1.0)).otherwise(h)
 
 
 def diagnostics(sample: DataFrame, fit: Fit) -> DataFrame:
-    """The sample plus y, fitted, resid, leverage, std_resid, student_resid, cooks_d, sigma_loo."""
+    """The sample plus y, fitted, resid, leverage, std_resid, student_resid, cooks_d, sigma_loo.
+
+    Rows of years the fit did not see get NULL diagnostics.
+    """
     n, k, s2 = fit.n, fit.rank, fit.s2
-    df = sample.withColumns({"y": F.col(fit.response).cast("double"), "fitted": fitted_value(fit)})
+    consts = year_constants(sample.sparkSession, fit)
+    df = sample.join(consts, "year", "left")
+    df = df.withColumns({"y": F.col(fit.response).cast("double"), "fitted": fitted_value(fit)})
     df = df.withColumn("resid", F.col("y") - F.col("fitted")).withColumn("leverage", leverage(fit))
     h = F.col("leverage")
     interior = h < 1
@@ -317,7 +385,7 @@ def diagnostics(sample: DataFrame, fit: Fit) -> DataFrame:
             "sigma_loo": F.when(slack >= 0, F.sqrt(F.lit(s2) * slack / F.lit(float(n - k - 1)))),
         }
     )
-    return df
+    return df.drop("_effect", "_lev_c", *[f"_lev_l{i}" for i in range(len(fit.kept_covariates))])
 
 
 def influence_thresholds(fit: Fit) -> tuple[float, float]:

@@ -97,8 +97,9 @@ class TrimmedModel:
 def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS) -> TrimmedModel:
     """Fit, trim, refit: ``rounds`` trims and ``rounds + 1`` fits.
 
-    ``samples[r]`` is the sample of fit ``r``; each is a filter of the previous
-    one, so no round materializes a copy of the features.
+    ``samples[r]`` is the sample of fit ``r``.  Each trimmed sample is
+    persisted when its fit reads it, so a round reads the previous round's
+    rows instead of re-evaluating every earlier round's diagnostics.
     """
     base_cols = features.columns
     sample = model_sample(features, spec.response, spec.weight)
@@ -111,8 +112,11 @@ def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS)
         samples.append(sample)
         if r == rounds:
             break
-        sample = diagnostics(sample, fit).where(not_influential(fit)).select(*base_cols)
-        shift = fit.year_means
+        sample = (
+            diagnostics(sample, fit).where(not_influential(fit)).select(*base_cols)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        shift = fit.means
     return TrimmedModel(spec, fits, samples)
 
 
