@@ -14,16 +14,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrortrade import __version__
 from mirrortrade.operators import flows as fl
 from mirrortrade.operators import geography as geo_ops
+from mirrortrade.operators import quality as qa
 from mirrortrade.operators import ratios as rt
 from mirrortrade.plans import models as md
 from mirrortrade.plans import panel as pn
 from mirrortrade.plans import stored as st
 from mirrortrade.schemas import FLOW_KEY, IMPORT, PANEL_YEARS, REPORT_COLUMNS, SLIM_COLUMNS
-from mirrortrade.session import apply_recommended_conf, work_root
+from mirrortrade.session import apply_recommended_conf, fresh_folder, work_root
 from mirrortrade.sources.dimensions import read_agreements, read_country_geo, read_country_pairs
-from mirrortrade.sources.reports import read_reports
+from mirrortrade.sources.reports import read_report_store, read_reports, write_report_store
+from mirrortrade.sources.store import materialize_once as build_once
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -48,8 +51,8 @@ def agreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A stable store location for one input folder and one kind of result."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """A stable store location for one input folder, library version and kind of result."""
+    digest = hashlib.sha1(f"{__version__}:{data_dir.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{work_root(spark)}/mirrortrade-{digest}/{name}"
 
 
@@ -449,3 +452,29 @@ def predict_fob(spark: SparkSession, data_dir: str) -> DataFrame:
         imports, medians, geo_ops.country_pairs_clean(pairs(spark, data_dir)),
         geo_ops.distinct_countries(geo(spark, data_dir)), estimates, base_year,
     )
+
+
+# Report quality and the partitioned report store ---------------------------------
+
+
+def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report with the first broken rule; valid and rejected rows stored apart."""
+    folder = fresh_folder(spark, "validated")
+    qa.write_validated(qa.validate_reports(reports(spark, data_dir)), folder)
+    valid = spark.read.parquet(f"{folder}/valid").withColumn("reason", F.lit(None).cast("string"))
+    rejected = spark.read.parquet(f"{folder}/quarantine")
+    return valid.unionByName(rejected).select(*REPORT_COLUMNS, "reason")
+
+
+def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest release of every report key."""
+    return qa.latest_reports(reports(spark, data_dir))
+
+
+def scan_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports ingested into a store partitioned by level, flow, year and reporter, read back."""
+    store = store_folder(spark, data_dir, "reports")
+    folder, _ = build_once(
+        spark, store, lambda f: write_report_store(reports(spark, data_dir), f"{f}/reports")
+    )
+    return read_report_store(spark, f"{folder}/reports")

@@ -88,7 +88,8 @@ def row_measures(comparable: DataFrame) -> DataFrame:
 
 def median_unit_values(measured: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Exact median of each of the four unit values per year and product."""
-    return grouped_median(measured, MEDIAN_GROUP, UNIT_VALUE_COLUMNS, MEDIAN_COLUMNS, hot_rows=hot_rows)
+    sources = ["unit_value_exp", "unit_value_netexp", "unit_value_imp", "unit_value_netimp"]
+    return grouped_median(measured, MEDIAN_GROUP, sources, MEDIAN_COLUMNS, hot_rows=hot_rows)
 
 
 def compute_ratios(comparable: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:

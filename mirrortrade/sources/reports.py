@@ -35,12 +35,13 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 def write_report_store(reports: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store reports partitioned like the source layout: level, flow, year, reporter.
 
-    Each task sorts its rows by the partition columns and writes one file per
-    folder it holds.  There is no shuffle by partition value, so a reporter
-    that files a large share of all reports is still written in parallel.
+    Rows are rebalanced by the partition columns, so each folder is written
+    by few tasks; adaptive execution splits a folder that holds a large share
+    of the rows (a dominant reporter) over several tasks and merges small ones.
     """
     (
-        reports.sortWithinPartitions(*REPORT_PARTITIONS)
+        reports.hint("rebalance", *REPORT_PARTITIONS)
+        .sortWithinPartitions(*REPORT_PARTITIONS)
         .write.mode(mode)
         .partitionBy(*REPORT_PARTITIONS)
         .parquet(path)

@@ -69,12 +69,13 @@ def materialize_once(spark: SparkSession, store: str, build: Callable[[str], Non
 def write_panel(panel: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the panel as Parquet, one folder per year.
 
-    Each task sorts its rows by year and writes one file per year it holds.
-    There is no shuffle by year, so a year with a large share of the rows is
-    still written by every task in parallel.
+    Rows are rebalanced by year, so each year is written by few tasks;
+    adaptive execution splits a year that holds a large share of the rows over
+    several tasks and merges small ones.
     """
     (
         panel.select(*PANEL_COLUMNS)
+        .hint("rebalance", "year")
         .sortWithinPartitions("year")
         .write.mode(mode)
         .partitionBy("year")
