@@ -88,9 +88,13 @@ def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_
     )
     cand = values.select(*group, "value")
     grid_points = [i / GRID_SIZE for i in range(GRID_SIZE + 1)]
+    resolved: list[DataFrame] = []
+    largest = None
     for _ in range(MAX_SELECTION_ROUNDS):
-        if state.agg(F.max("m")).first()[0] <= small_rows:
+        current = state.agg(F.max("m")).first()[0]
+        if current is None or current <= small_rows or (largest is not None and current >= largest):
             break
+        largest = current
         grid = cand.groupBy(*group).agg(
             F.percentile_approx("value", grid_points, SKETCH_ACCURACY).alias("grid")
         )
@@ -112,14 +116,18 @@ def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_
         )
         checked = bounds.join(counts, group).withColumn(
             "ok", (F.col("below") <= F.col("lo")) & (F.col("below") + F.col("inside") > F.col("hi"))
-        )
-        new_state = checked.select(
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        # A confirmed bracket of one value holds both middle ranks: that value is the median.
+        tied = F.col("ok") & (F.col("L") == F.col("U"))
+        resolved.append(checked.where(tied).select(*group, F.col("L").alias("median")))
+        open_groups = checked.where(~tied)
+        new_state = open_groups.select(
             *group,
             F.when(F.col("ok"), F.col("lo") - F.col("below")).otherwise(F.col("lo")).alias("lo"),
             F.when(F.col("ok"), F.col("hi") - F.col("below")).otherwise(F.col("hi")).alias("hi"),
             F.when(F.col("ok"), F.col("inside")).otherwise(F.col("m")).alias("m"),
             "ok", "L", "U",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
         new_cand = (
             cand.join(new_state.select(*group, "ok", "L", "U"), group)
             .where(~F.col("ok") | ((F.col("value") >= F.col("L")) & (F.col("value") <= F.col("U"))))
@@ -136,9 +144,12 @@ def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_
         .groupBy(*group)
         .agg(F.min("value").alias("v_lo"), F.max("value").alias("v_hi"))
     )
-    return picked.select(
+    out = picked.select(
         *group,
         F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo"))
         .otherwise((F.col("v_lo") + F.col("v_hi")) / 2)
         .alias("median"),
     )
+    for done in resolved:
+        out = out.unionByName(done)
+    return out
