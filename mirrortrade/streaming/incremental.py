@@ -127,6 +127,9 @@ def upsert_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: st
                  geo: DataFrame, panel_years: Iterable[int] = PANEL_YEARS) -> list[int]:
     """Receive one batch and refresh the years it touches; returns those years."""
     receive_batch(batch, store, batch_id)
+    # Cached tables read from the received store (the persisted comparable rows
+    # of an earlier batch) no longer describe it: drop them before rebuilding.
+    spark.catalog.refreshByPath(received_path(store))
     arrived = spark.read.schema(REPORT_SCHEMA).parquet(f"{received_path(store)}/batch={batch_id}")
     years = [r[0] for r in arrived.select("year").distinct().collect() if r[0] is not None]
     refresh_years(spark, store, years, pairs, geo, panel_years)
