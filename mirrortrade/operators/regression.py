@@ -88,7 +88,10 @@ class Fit:
         return float(np.sqrt(self.s2)) if self.s2 is not None and self.s2 >= 0 else float("nan")
 
     def coefficient_rows(self) -> list[tuple[str, float | None, float | None]]:
-        return [(t, self.estimate[t], self.std_error[t]) for t in self.terms]
+        def plain(v):
+            return None if v is None else float(v)
+
+        return [(t, plain(self.estimate[t]), plain(self.std_error[t])) for t in self.terms]
 
 
 def model_sample(panel_features: DataFrame, response: str, weight: str | None = None,
@@ -265,7 +268,7 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
     col_means = np.concatenate([grand[:ncov], np.array([share[z] for z in dummies])])
     cbar = col_means[kept]
     b0 = grand[ncov] - float(cbar @ beta)
-    est[INTERCEPT] = b0
+    est[INTERCEPT] = float(b0)
     var_b0 = 1.0 / W + float(cbar @ A @ cbar)
     se[INTERCEPT] = float(np.sqrt(s2 * var_b0)) if dof > 0 else None
     for pos, j in enumerate(kept):
