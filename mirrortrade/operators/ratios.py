@@ -2,18 +2,20 @@
 
 Everything here is a row-wise projection except the product medians, which
 are one grouped aggregate joined back on (year, commodity_code).  The median
-table has one row per product and year, so adaptive execution broadcasts it
-back to the rows instead of shuffling the rows by a possibly skewed product.
+table has one row per product and year, so it is broadcast back to the rows
+(after a size check) instead of shuffling the rows by a possibly skewed product.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrortrade.functions.arith import floor_at_zero, safe_divide
 from mirrortrade.operators.median import HOT_GROUP_ROWS, grouped_median
 from mirrortrade.schemas import MEDIAN_COLUMNS, MIRROR_COLUMNS, RATIOS_COLUMNS
+from mirrortrade.sources.dimensions import bounded_broadcast
 
 REFLOW_COLUMNS = ["trade_value_usd_reexp", "qty_reexp", "trade_value_usd_reimp", "qty_reimp"]
 UNIT_VALUE_COLUMNS = ["unit_value_exp", "unit_value_imp", "unit_value_netexp", "unit_value_netimp"]
@@ -100,7 +102,12 @@ def compute_ratios(comparable: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> Dat
     a persisted or stored table.
     """
     measured = row_measures(comparable.select(*MIRROR_COLUMNS))
-    medians = median_unit_values(measured, hot_rows).alias("md")
+    # One row per year and product: bounded by the product list, not by the
+    # reports.  Broadcasting it (after the size check) keeps the rows from
+    # being shuffled by a possibly dominant product.
+    medians = bounded_broadcast(
+        median_unit_values(measured, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    ).alias("md")
     rows = measured.alias("r")
     cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"md.{k}")) for k in MEDIAN_GROUP]
     joined = rows.join(medians, cond, "left")
