@@ -36,3 +36,9 @@ def unordered_pair(a: Column | str, b: Column | str) -> tuple[Column, Column]:
     x = F.col(a) if isinstance(a, str) else a
     y = F.col(b) if isinstance(b, str) else b
     return F.least(x, y), F.greatest(x, y)
+
+
+def decode_partition_value(c: Column | str) -> Column:
+    """The value of a ``key=value`` folder name kept as text: everything after the last '='."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.substring_index(x, "=", -1)

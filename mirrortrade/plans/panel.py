@@ -120,6 +120,12 @@ def median_ratio_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS,
     )
 
 
+def select_by_prefix(df: DataFrame, keys: list[str], prefixes: list[str], tail: list[str] = ()) -> DataFrame:
+    """Keys, then every column whose name starts with one of ``prefixes`` (in table order), then ``tail``."""
+    chosen = [c for c in df.columns if c not in keys and any(c.startswith(p) for p in prefixes)]
+    return df.select(*keys, *chosen, *[c for c in tail if c not in chosen])
+
+
 def slim_extract(panel: DataFrame) -> DataFrame:
     """The eleven-column extract: keys as plain strings, year and contig as integers."""
     return panel.select(

@@ -144,3 +144,12 @@ def test_quantity_weights_rules(spark):
     )
     got = [r["cif_fob_weights"] for r in rt.quantity_weights(df).collect()]
     assert got == [1.0, 0.0, None, pytest.approx(0.8)]
+
+
+def test_prefix_selection_and_partition_text(spark):
+    from mirrortrade.functions.codes import decode_partition_value
+
+    df = spark.createDataFrame([("year=1995", 1.0, 2.0, 3.0, "x")], "k string, uv_a double, cif_b double, z double, r string")
+    out = pn.select_by_prefix(df, ["k"], ["uv_", "cif_"], ["r"])
+    assert out.columns == ["k", "uv_a", "cif_b", "r"]
+    assert out.select(decode_partition_value("k")).first()[0] == "1995"
