@@ -157,8 +157,13 @@ def comparable_weights(ton: float = 1000.0) -> Column:
 
 
 def filter_kg(mirror: DataFrame, ton: float = 1000.0) -> DataFrame:
-    """Keep mirror rows whose two reports are comparable weights of meaningful size."""
-    return mirror.where(F.coalesce(comparable_weights(ton), F.lit(False)))
+    """Keep mirror rows whose two reports are comparable weights of meaningful size.
+
+    A plain conjunction (a NULL drops the row): each side then has its own
+    NULL-rejecting conditions, so Catalyst turns the full outer mirror join
+    into an inner join and pushes the bounds into both report scans.
+    """
+    return mirror.where(comparable_weights(ton))
 
 
 def reported_by_counts(mirror: DataFrame) -> DataFrame:
