@@ -110,7 +110,7 @@ def join_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reported_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror rows per year and reporting status."""
-    return fl.reported_by_counts(pn.mirror_table(reports(spark, data_dir)))
+    return fl.reported_by_counts(fl.filter_flow(reports(spark, data_dir)))
 
 
 def filter_kg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,6 +156,11 @@ def comparable_weights(ton: float = 1000.0) -> Column:
     )
 
 
+def side_comparable(ton: float = 1000.0) -> Column:
+    """One report's half of the comparability test: kilograms, value above 10, quantity above two tons."""
+    return (F.col("qty_unit") == KILOGRAMS) & (F.col("trade_value_usd") > 10) & (F.col("qty") > 2 * ton)
+
+
 def filter_kg(mirror: DataFrame, ton: float = 1000.0) -> DataFrame:
     """Keep mirror rows whose two reports are comparable weights of meaningful size.
 
@@ -166,9 +171,54 @@ def filter_kg(mirror: DataFrame, ton: float = 1000.0) -> DataFrame:
     return mirror.where(comparable_weights(ton))
 
 
-def reported_by_counts(mirror: DataFrame) -> DataFrame:
-    """Mirror rows per year and reporting status."""
-    return mirror.groupBy("year", "reported_by").agg(F.count(F.lit(1)).alias("rows"))
+def reported_by_counts(flows: DataFrame) -> DataFrame:
+    """Mirror rows per year and reporting status, counted without building the mirror table.
+
+    ``flows`` are the reports of :func:`filter_flow`.  Per flow key, exports
+    with and without a value (``ve``, ``ze``) pair with imports with and
+    without one (``vi``, ``zi``): both parties ``ve*vi``, exporter only
+    ``ve*zi``, importer only ``ze*vi``, neither ``ze*zi``; a side with no report
+    leaves the other's reports unpaired; re-exports and re-imports multiply
+    by ``max(n, 1)``.  One aggregation per key, combined map-side.
+    """
+    flow = F.col("trade_flow")
+    exporter_side = flow.isin(EXPORT, REEXPORT)
+    keyed = flows.select(
+        "year",
+        F.when(exporter_side, F.col("reporter_iso")).otherwise(F.col("partner_iso")).alias("exporter_iso"),
+        F.when(exporter_side, F.col("partner_iso")).otherwise(F.col("reporter_iso")).alias("importer_iso"),
+        "commodity_code",
+        flow.alias("flow"),
+        F.col("trade_value_usd").isNotNull().alias("valued"),
+    )
+    per_key = keyed.groupBy(*FLOW_KEY).agg(
+        F.count_if((F.col("flow") == EXPORT) & F.col("valued")).alias("ve"),
+        F.count_if((F.col("flow") == EXPORT) & ~F.col("valued")).alias("ze"),
+        F.count_if((F.col("flow") == IMPORT) & F.col("valued")).alias("vi"),
+        F.count_if((F.col("flow") == IMPORT) & ~F.col("valued")).alias("zi"),
+        F.count_if(F.col("flow") == REEXPORT).alias("nre"),
+        F.count_if(F.col("flow") == REIMPORT).alias("nri"),
+    )
+    ve, ze, vi, zi = (F.col(c) for c in ("ve", "ze", "vi", "zi"))
+    has_exp, has_imp = (ve + ze) > 0, (vi + zi) > 0
+    factor = F.greatest(F.col("nre"), F.lit(1)) * F.greatest(F.col("nri"), F.lit(1))
+    both = F.when(has_exp & has_imp, ve * vi).otherwise(F.lit(0))
+    exp_only = F.when(has_imp, ve * zi).otherwise(ve)
+    imp_only = F.when(has_exp, ze * vi).otherwise(vi)
+    neither = F.when(has_exp & has_imp, ze * zi).otherwise(ze + zi)
+    statuses = F.array(
+        F.struct(F.lit("both parties").alias("status"), (both * factor).alias("n")),
+        F.struct(F.lit("exporter only").alias("status"), (exp_only * factor).alias("n")),
+        F.struct(F.lit("importer only").alias("status"), (imp_only * factor).alias("n")),
+        F.struct(F.lit(None).cast("string").alias("status"), (neither * factor).alias("n")),
+    )
+    exploded = per_key.select("year", F.inline(statuses))
+    return (
+        exploded.groupBy("year", F.col("status").alias("reported_by"))
+        .agg(F.sum("n").alias("rows"))
+        .where(F.col("rows") > 0)
+        .select("year", "reported_by", F.col("rows").cast("long"))
+    )
 
 
 def distinct_units(reports: DataFrame, years: Iterable[int] = range(1988, 2020), level: int = 4,

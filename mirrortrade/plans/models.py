@@ -97,9 +97,10 @@ class TrimmedModel:
 def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS) -> TrimmedModel:
     """Fit, trim, refit: ``rounds`` trims and ``rounds + 1`` fits.
 
-    ``samples[r]`` is the sample of fit ``r``.  Each trimmed sample is
-    persisted when its fit reads it, so a round reads the previous round's
-    rows instead of re-evaluating every earlier round's diagnostics.
+    ``samples[r]`` is the sample of fit ``r``.  Each round's rows are
+    persisted with their keep flag when the next fit reads them, so a round
+    reads the previous round's rows instead of re-evaluating every earlier
+    round's diagnostics.
     """
     base_cols = features.columns
     sample = model_sample(features, spec.response, spec.weight)
@@ -112,10 +113,15 @@ def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS)
         samples.append(sample)
         if r == rounds:
             break
-        sample = (
-            diagnostics(sample, fit).where(not_influential(fit)).select(*base_cols)
+        # The keep flag is computed once per row and stored with the sample;
+        # filtering on the stored flag keeps the optimizer from copying the
+        # diagnostics expressions into every test of the filter.
+        flagged = (
+            diagnostics(sample, fit)
+            .select(*base_cols, not_influential(fit).alias("_keep"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        sample = flagged.where(F.col("_keep")).drop("_keep")
         shift = fit.means
     return TrimmedModel(spec, fits, samples)
 

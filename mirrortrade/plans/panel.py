@@ -12,8 +12,8 @@ rows as building each year alone and stacking the results.
 Because the panel only keeps rows that both sides reported with comparable
 figures, Catalyst turns the full outer mirror join into an inner join and
 pushes the kilogram, value and quantity bounds into the Parquet scans.  The
-retention shares need the full mirror table, so they are a separate, cheaper
-aggregation that keeps the outer join.
+retention shares count the full mirror table without building it: one
+aggregation per flow key over the reports (see :func:`retention_by_year`).
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mirrortrade.operators.flows import comparable_weights, filter_flow, filter_kg, join_flows
+from mirrortrade.operators.flows import filter_flow, filter_kg, join_flows, side_comparable
 from mirrortrade.operators.geography import add_gravity
 from mirrortrade.operators.median import HOT_GROUP_ROWS, grouped_median
 from mirrortrade.operators.ratios import compute_ratios, row_measures
-from mirrortrade.schemas import FLOW_KEY, PANEL_COLUMNS, PANEL_YEARS, SLIM_COLUMNS
+from mirrortrade.schemas import EXPORT, FLOW_KEY, IMPORT, PANEL_COLUMNS, PANEL_YEARS, REEXPORT, REIMPORT, SLIM_COLUMNS
 
 
 def mirror_table(reports: DataFrame, years: Iterable[int] = PANEL_YEARS) -> DataFrame:
@@ -85,12 +85,44 @@ def retention_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, to
     """Share of each year's mirror rows that pass the comparability filter.
 
     Every requested year gets a row; a year without mirror rows has a NULL share.
+
+    The mirror table is never built here.  For one flow key with ``ne``
+    exports, ``ni`` imports, ``nre`` re-exports and ``nri`` re-imports, the
+    joins give ``ne*ni`` rows when both sides reported (else ``ne + ni``),
+    times ``max(nre, 1) * max(nri, 1)``; and because the comparability test is
+    one condition on the export and one on the import, ``pe*pi`` of the pairs
+    pass it, where ``pe`` and ``pi`` count the reports passing their side's
+    condition.  So both counts come from one aggregation per key, which combines
+    map-side, never multiplies rows, and stays small however often a report is
+    repeated.
     """
     years = list(years)
-    mirror = mirror_table(reports, years)
-    counts = mirror.groupBy("year").agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(F.coalesce(comparable_weights(ton), F.lit(False))).alias("rows_after"),
+    flows = filter_flow(reports, years)
+    flow = F.col("trade_flow")
+    exporter_side = flow.isin(EXPORT, REEXPORT)
+    keyed = flows.select(
+        "year",
+        F.when(exporter_side, F.col("reporter_iso")).otherwise(F.col("partner_iso")).alias("exporter_iso"),
+        F.when(exporter_side, F.col("partner_iso")).otherwise(F.col("reporter_iso")).alias("importer_iso"),
+        "commodity_code",
+        flow.alias("flow"),
+        F.coalesce(side_comparable(ton), F.lit(False)).alias("passes"),
+    )
+    per_key = keyed.groupBy(*FLOW_KEY).agg(
+        F.count_if(F.col("flow") == EXPORT).alias("ne"),
+        F.count_if(F.col("flow") == IMPORT).alias("ni"),
+        F.count_if(F.col("flow") == REEXPORT).alias("nre"),
+        F.count_if(F.col("flow") == REIMPORT).alias("nri"),
+        F.count_if((F.col("flow") == EXPORT) & F.col("passes")).alias("pe"),
+        F.count_if((F.col("flow") == IMPORT) & F.col("passes")).alias("pi"),
+    )
+    reflows = F.greatest(F.col("nre"), F.lit(1)) * F.greatest(F.col("nri"), F.lit(1))
+    paired = F.when((F.col("ne") > 0) & (F.col("ni") > 0), F.col("ne") * F.col("ni")).otherwise(
+        F.col("ne") + F.col("ni")
+    )
+    counts = per_key.groupBy("year").agg(
+        F.sum(paired * reflows).alias("rows_before"),
+        F.sum(F.col("pe") * F.col("pi") * reflows).alias("rows_after"),
     )
     all_years = years_frame(reports.sparkSession, years)
     joined = all_years.join(counts, "year", "left")

@@ -153,3 +153,8 @@ def test_prefix_selection_and_partition_text(spark):
     out = pn.select_by_prefix(df, ["k"], ["uv_", "cif_"], ["r"])
     assert out.columns == ["k", "uv_a", "cif_b", "r"]
     assert out.select(decode_partition_value("k")).first()[0] == "1995"
+
+
+def test_status_counts_without_the_mirror_table(hand):
+    counts = {r["reported_by"]: r["rows"] for r in fl.reported_by_counts(fl.filter_flow(hand)).collect()}
+    assert counts == {"both parties": 6, "exporter only": 1, "importer only": 1, None: 1}
