@@ -223,7 +223,7 @@ def predict_fob(imports: DataFrame, medians: DataFrame, pairs_clean: DataFrame,
     )
     uv = medians.groupBy("year", "commodity_code").agg(F.first("uv_exp").alias("uv_exp"))
     x = (
-        imports.join(uv, ["year", "commodity_code"], "left")
+        imports.join(bounded_broadcast(uv), ["year", "commodity_code"], "left")
         .join(bounded_broadcast(pair_attr),
               (F.col("exporter_iso") == F.col("iso_o")) & (F.col("importer_iso") == F.col("iso_d")), "left")
         .join(bounded_broadcast(flags.select(F.col("iso").alias("_e"), F.col("landlocked").alias("ll_e"))),
