@@ -174,6 +174,11 @@ def median_ratio_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.median_ratio_by_year(reports(spark, data_dir))
 
 
+def reporter_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and country, the median log CIF/FOB unit-value ratio as exporter and as importer."""
+    return pn.reporter_asymmetry(reports(spark, data_dir))
+
+
 def approx_median_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median exporter unit value per year and product (rank error under 1%)."""
     measured = _measured(spark, data_dir).where(F.col("unit_value_exp").isNotNull())
@@ -353,6 +358,15 @@ def model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def trimming_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and trimming round, rows removed by each influence test, read back from the store."""
+    out = None
+    for number in md.MODELS:
+        reasons = st.stored_reasons(spark, model_folder(spark, data_dir, number))
+        out = reasons if out is None else out.unionByName(reasons)
+    return out
+
+
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored coefficients of the four models, read back."""
     out = None

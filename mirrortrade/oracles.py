@@ -272,6 +272,27 @@ MEDIAN_RATIO_BY_YEAR_SQL = _with(*_RATIOS) + (
     "FROM measured GROUP BY year"
 )
 
+REPORTER_ASYMMETRY_SQL = _with(*_RATIOS) + """,
+sides AS (
+  SELECT year, exporter_iso AS iso, 'exporter' AS role, ln(cif_fob_unit_ratio) AS log_ratio
+  FROM measured WHERE cif_fob_unit_ratio > 0
+  UNION ALL
+  SELECT year, importer_iso AS iso, 'importer' AS role, ln(cif_fob_unit_ratio) AS log_ratio
+  FROM measured WHERE cif_fob_unit_ratio > 0
+),
+per_country AS (
+  SELECT year, iso,
+         count(*) FILTER (WHERE role = 'exporter') AS pairs_as_exporter,
+         median(log_ratio) FILTER (WHERE role = 'exporter') AS median_log_ratio_as_exporter,
+         count(*) FILTER (WHERE role = 'importer') AS pairs_as_importer,
+         median(log_ratio) FILTER (WHERE role = 'importer') AS median_log_ratio_as_importer
+  FROM sides GROUP BY year, iso
+)
+SELECT year, iso, pairs_as_exporter::BIGINT AS pairs_as_exporter, median_log_ratio_as_exporter,
+       pairs_as_importer::BIGINT AS pairs_as_importer, median_log_ratio_as_importer,
+       median_log_ratio_as_exporter - median_log_ratio_as_importer AS gap
+FROM per_country"""
+
 FIX_ISO_CODES_SQL = f"""
 SELECT raw_code, {_fix('raw_code')} AS iso FROM (
   SELECT iso3 AS raw_code FROM country_geo
@@ -399,6 +420,7 @@ def oracle_queries() -> dict[str, str]:
         "median_unit_values": MEDIAN_UNIT_VALUES_SQL,
         "compute_ratios": COMPUTE_RATIOS_SQL,
         "median_ratio_by_year": MEDIAN_RATIO_BY_YEAR_SQL,
+        "reporter_asymmetry": REPORTER_ASYMMETRY_SQL,
         "fix_iso_codes": FIX_ISO_CODES_SQL,
         "country_pairs_clean": COUNTRY_PAIRS_CLEAN_SQL,
         "distinct_countries": DISTINCT_COUNTRIES_SQL,

@@ -14,10 +14,10 @@ passes over the features whatever their size.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,7 @@ from mirrortrade.operators.regression import (
     Fit,
     diagnostics,
     fit_least_squares,
+    influence_thresholds,
     model_sample,
     not_influential,
     year_term,
@@ -83,11 +84,25 @@ def model_features(panel: DataFrame) -> DataFrame:
     return add_log_features(panel).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# The three tests of a trimming pass, as stored flags: a row passes a test when
+# its diagnostic is below the bound; a NULL diagnostic fails it.
+TEST_FLAGS = ["_ok_resid", "_ok_cooks", "_ok_leverage"]
+
+
+def influence_tests(fit: Fit) -> dict[str, Column]:
+    """Pass flags of the residual, Cook's distance and leverage tests (see :func:`not_influential`)."""
+    d_max, h_max = influence_thresholds(fit)
+    tests = [F.col("student_resid") < 2, F.col("cooks_d") < F.lit(d_max), F.col("leverage") < F.lit(h_max)]
+    return {name: F.coalesce(t, F.lit(False)) for name, t in zip(TEST_FLAGS, tests)}
+
+
 @dataclass
 class TrimmedModel:
     spec: ModelSpec
     fits: list[Fit]
     samples: list[DataFrame]
+    # flagged[r]: samples[r] with the pass flag of each test under fits[r].
+    flagged: list[DataFrame] = field(default_factory=list)
 
     @property
     def final(self) -> Fit:
@@ -106,6 +121,7 @@ def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS)
     sample = model_sample(features, spec.response, spec.weight)
     fits: list[Fit] = []
     samples: list[DataFrame] = []
+    flagged_rounds: list[DataFrame] = []
     shift = None
     for r in range(rounds + 1):
         fit = fit_least_squares(sample, spec.response, spec.weight, COVARIATES, shift)
@@ -113,17 +129,57 @@ def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS)
         samples.append(sample)
         if r == rounds:
             break
-        # The keep flag is computed once per row and stored with the sample;
-        # filtering on the stored flag keeps the optimizer from copying the
-        # diagnostics expressions into every test of the filter.
+        # The test flags are computed once per row and stored with the sample;
+        # filtering on the stored flags keeps the optimizer from copying the
+        # diagnostics expressions into every test of the filter.  Keeping a
+        # row that passes all three is :func:`not_influential`.
+        tests = influence_tests(fit)
         flagged = (
             diagnostics(sample, fit)
-            .select(*base_cols, not_influential(fit).alias("_keep"))
+            .select(*base_cols, *[t.alias(name) for name, t in tests.items()])
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        sample = flagged.where(F.col("_keep")).drop("_keep")
+        flagged_rounds.append(flagged)
+        sample = flagged.where(F.col(TEST_FLAGS[0]) & F.col(TEST_FLAGS[1]) & F.col(TEST_FLAGS[2])).drop(*TEST_FLAGS)
         shift = fit.means
-    return TrimmedModel(spec, fits, samples)
+    return TrimmedModel(spec, fits, samples, flagged_rounds)
+
+
+REASONS_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.IntegerType()),
+        T.StructField("round", T.IntegerType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("removed", T.LongType()),
+        T.StructField("by_residual", T.LongType()),
+        T.StructField("by_cooks_distance", T.LongType()),
+        T.StructField("by_leverage", T.LongType()),
+        T.StructField("by_several", T.LongType()),
+    ]
+)
+
+
+def trimming_reasons(spark: SparkSession, model: TrimmedModel) -> DataFrame:
+    """Per trimming round: rows tested, rows removed, rows failing each test and rows failing several.
+
+    One aggregation over each round's stored flags; the per-test counts
+    overlap, ``by_several`` counts the rows behind the overlap.
+    """
+    out = None
+    for r, flagged in enumerate(model.flagged, start=1):
+        fails = [F.when(~F.col(name), 1).otherwise(0) for name in TEST_FLAGS]
+        failed_tests = fails[0] + fails[1] + fails[2]
+        counts = flagged.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(failed_tests > 0).alias("removed"),
+            *[F.count_if(~F.col(name)).alias(alias) for name, alias in
+              zip(TEST_FLAGS, ["by_residual", "by_cooks_distance", "by_leverage"])],
+            F.count_if(failed_tests > 1).alias("by_several"),
+        ).select(F.lit(model.spec.number).alias("model"), F.lit(r).alias("round"), "*")
+        out = counts if out is None else out.unionByName(counts)
+    if out is None:
+        return spark.createDataFrame([], REASONS_SCHEMA)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in REASONS_SCHEMA.fields])
 
 
 def first_fit(features: DataFrame, spec: ModelSpec) -> tuple[Fit, DataFrame]:

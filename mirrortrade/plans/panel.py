@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mirrortrade.functions.arith import safe_log
 from mirrortrade.operators.flows import filter_flow, filter_kg, join_flows, side_comparable
 from mirrortrade.operators.geography import add_gravity
 from mirrortrade.operators.median import HOT_GROUP_ROWS, grouped_median
@@ -152,6 +153,62 @@ def median_ratio_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS,
     )
 
 
+ROLES = ("exporter", "importer")
+
+
+def reporter_asymmetry(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0,
+                       hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Per year and country: median log CIF/FOB unit-value ratio as exporter and as importer.
+
+    Every comparable mirror pair counts once for its exporter and once for its
+    importer.  A country whose exports are under-declared (or whose imports are
+    over-declared) shows a high median on that side compared with its other
+    side; ``gap`` is the exporter median minus the importer median.
+
+    Each pair is turned into its two (country, role) rows by one ``inline``
+    (no second scan), and the medians are exact and skew-safe: the hot
+    reporter of the data is one large group, which :func:`grouped_median`
+    splits instead of sending to one task.
+    """
+    pairs = row_measures(comparable_rows(reports, years, ton)).select(
+        "year", "exporter_iso", "importer_iso", safe_log("cif_fob_unit_ratio").alias("log_ratio")
+    )
+    sides = F.array(
+        F.struct(F.col("exporter_iso").alias("iso"), F.lit(ROLES[0]).alias("role")),
+        F.struct(F.col("importer_iso").alias("iso"), F.lit(ROLES[1]).alias("role")),
+    )
+    long = (
+        pairs.where(F.col("log_ratio").isNotNull())
+        .select("year", "log_ratio", F.inline(sides))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    keys = ["year", "iso", "role"]
+    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    medians = grouped_median(long, keys, ["log_ratio"], ["median"], hot_rows=hot_rows)
+    per_role = counts.alias("c").join(
+        medians.alias("m"), [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys], "left"
+    ).select(*[F.col(f"c.{k}") for k in keys], "c.n", "m.median")
+    out = per_role.groupBy("year", "iso").agg(
+        *[
+            agg
+            for role in ROLES
+            for agg in (
+                F.coalesce(F.sum(F.when(F.col("role") == role, F.col("n"))), F.lit(0)).alias(f"pairs_as_{role}"),
+                F.max(F.when(F.col("role") == role, F.col("median"))).alias(f"median_log_ratio_as_{role}"),
+            )
+        ]
+    )
+    return out.select(
+        F.col("year").cast("int"),
+        "iso",
+        F.col("pairs_as_exporter").cast("long"),
+        F.col("median_log_ratio_as_exporter").cast("double"),
+        F.col("pairs_as_importer").cast("long"),
+        F.col("median_log_ratio_as_importer").cast("double"),
+        (F.col("median_log_ratio_as_exporter") - F.col("median_log_ratio_as_importer")).alias("gap"),
+    )
+
+
 def select_by_prefix(df: DataFrame, keys: list[str], prefixes: list[str], tail: list[str] = ()) -> DataFrame:
     """Keys, then every column whose name starts with one of ``prefixes`` (in table order), then ``tail``."""
     chosen = [c for c in df.columns if c not in keys and any(c.startswith(p) for p in prefixes)]

@@ -59,6 +59,7 @@ def store_model(spark: SparkSession, store: str, features: DataFrame, spec: md.M
         write_table(coef.coalesce(1), f"{folder}/coefficients")
         stats = spark.createDataFrame(md.fit_statistics_rows(model, excluded, outliers), md.STATS_SCHEMA)
         write_table(stats.coalesce(1), f"{folder}/statistics")
+        write_table(md.trimming_reasons(spark, model).coalesce(1), f"{folder}/reasons")
         diag = md.diagnostics(sample, final).select(
             F.lit(spec.number).alias("model"), *FLOW_KEY, *md.DIAGNOSTIC_COLUMNS
         )
@@ -76,5 +77,9 @@ def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(md.STATS_SCHEMA).parquet(f"{folder}/statistics").select(*md.STATS_SCHEMA.names)
 
 
+def stored_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(md.REASONS_SCHEMA).parquet(f"{folder}/reasons").select(*md.REASONS_SCHEMA.names)
+
+
 def stored_sample(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sample").select("model", *FLOW_KEY, *md.DIAGNOSTIC_COLUMNS)

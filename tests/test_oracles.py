@@ -12,7 +12,7 @@ CHECKED = [
     "flow_slice", "drop_pseudo_countries", "filter_flow", "mirror_join", "reexport_join", "reimport_join",
     "join_flows", "reported_by", "filter_kg", "distinct_units", "retention_by_year", "fill_reflows",
     "net_flows", "unit_values", "cif_fob_ratios", "quantity_weights", "median_unit_values", "compute_ratios",
-    "median_ratio_by_year", "fix_iso_codes", "country_pairs_clean", "distinct_countries",
+    "median_ratio_by_year", "reporter_asymmetry", "fix_iso_codes", "country_pairs_clean", "distinct_countries",
     "pair_attributes_join", "landlocked_join", "add_gravity", "add_gravity_left", "unmatched_gravity",
     "unordered_pair_key", "trade_agreement_flag", "reconcile_year", "slim_extract", "preview_columns",
     "log_features", "year_fixed_effects", "validate_reports", "build_panel", "read_panel",
@@ -25,3 +25,12 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     res = compare(job(spark, small_dir), oracle_queries()[name], small_dir)
     assert res["spark_columns"] == res["sql_columns"]
     assert not res["missing"] and not res["extra"], res
+
+
+def test_reporter_asymmetry_on_the_large_group_path(spark, small_dir):
+    """Every country's group above the hot threshold: the rank-selection medians still match the SQL."""
+    from mirrortrade.plans.panel import reporter_asymmetry
+
+    job = reporter_asymmetry(jobs.reports(spark, small_dir), hot_rows=20)
+    res = compare(job, oracle_queries()["reporter_asymmetry"], small_dir)
+    assert not res["missing"] and not res["extra"], res

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from mirrortrade.operators.regression import COVARIATES, diagnostics, fit_least_squares, model_sample
-from mirrortrade.plans.models import MODELS, fit_trimmed
+from mirrortrade.plans.models import MODELS, fit_trimmed, trimming_reasons
 
 
 def _data(rng, n=400, years=(1990, 1991, 1992, 1993), contig_zero=False):
@@ -126,7 +126,8 @@ def test_trimming_rounds_match_numpy(spark):
     model = fit_trimmed(df, MODELS[1])
     kept = rows
     counts = []
-    for _ in range(4):
+    reasons = []
+    for rnd in range(4):
         counts.append(len(kept))
         b, _, h, covs = _numpy_fit(kept, False)
         years = sorted({r[0] for r in kept})
@@ -138,7 +139,15 @@ def test_trimming_rounds_match_numpy(spark):
         r = e / np.sqrt(s2 * (1 - h))
         t = r * np.sqrt((n - k - 1) / (n - k - r * r))
         d = r * r * h / (k * (1 - h))
-        keep = (t < 2) & (d < 4 / (n - p - 1)) & (h < 2 * p / n)
+        tests = np.array([t < 2, d < 4 / (n - p - 1), h < 2 * p / n])
+        keep = tests.all(axis=0)
+        if rnd < 3:
+            fails = (~tests).sum(axis=0)
+            reasons.append((1, rnd + 1, n, int((fails > 0).sum()), *[int(v) for v in (~tests).sum(axis=1)],
+                            int((fails > 1).sum())))
         kept = [row for row, ok in zip(kept, keep) if ok]
     assert [f.n for f in model.fits] == counts
+    got = [tuple(r) for r in trimming_reasons(spark, model).orderBy("round").collect()]
+    assert got == reasons
+    assert all(r[3] > 0 for r in reasons)
     assert COVARIATES[0] == "log_dist"
