@@ -162,24 +162,22 @@ REASONS_SCHEMA = T.StructType(
 def trimming_reasons(spark: SparkSession, model: TrimmedModel) -> DataFrame:
     """Per trimming round: rows tested, rows removed, rows failing each test and rows failing several.
 
-    One aggregation over each round's stored flags; the per-test counts
-    overlap, ``by_several`` counts the rows behind the overlap.
+    One aggregation over each round's stored flags, whose single row of counts
+    is all that reaches the driver; the per-test counts overlap, ``by_several``
+    counts the rows behind the overlap.
     """
-    out = None
+    rows = []
     for r, flagged in enumerate(model.flagged, start=1):
         fails = [F.when(~F.col(name), 1).otherwise(0) for name in TEST_FLAGS]
         failed_tests = fails[0] + fails[1] + fails[2]
         counts = flagged.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(failed_tests > 0).alias("removed"),
-            *[F.count_if(~F.col(name)).alias(alias) for name, alias in
-              zip(TEST_FLAGS, ["by_residual", "by_cooks_distance", "by_leverage"])],
+            *[F.count_if(~F.col(name)) for name in TEST_FLAGS],
             F.count_if(failed_tests > 1).alias("by_several"),
-        ).select(F.lit(model.spec.number).alias("model"), F.lit(r).alias("round"), "*")
-        out = counts if out is None else out.unionByName(counts)
-    if out is None:
-        return spark.createDataFrame([], REASONS_SCHEMA)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in REASONS_SCHEMA.fields])
+        ).first()
+        rows.append((model.spec.number, r, *[int(v) for v in counts]))
+    return spark.createDataFrame(rows, REASONS_SCHEMA)
 
 
 def first_fit(features: DataFrame, spec: ModelSpec) -> tuple[Fit, DataFrame]:
