@@ -64,9 +64,9 @@ def grouped_median(
     if hot.isEmpty():
         medians_long = long.groupBy(*group).agg(F.median("value").alias("median"))
     else:
-        normal = long.join(hot.select(*group), group, "left_anti")
+        normal = _join_keys(long, hot.select(*group), group, "left_anti")
         normal_medians = normal.groupBy(*group).agg(F.median("value").alias("median"))
-        hot_values = long.join(hot.select(*group), group, "left_semi")
+        hot_values = _join_keys(long, hot.select(*group), group, "left_semi")
         medians_long = normal_medians.unionByName(_select_middle(hot_values, hot, group, hot_rows))
 
     return medians_long.groupBy(*keys).agg(
@@ -74,6 +74,20 @@ def grouped_median(
     )
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL-safe equality, keeping one copy of the keys.
+
+    Group keys may hold NULLs (a missing product code is a group of its own),
+    and such a group must take the same path as any other.
+    """
+    lhs, rhs = left.alias("_l"), right.alias("_r")
+    joined = lhs.join(rhs, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys], how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    others = [c for c in right.columns if c not in keys]
+    return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in others])
+
+
 def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_rows: int) -> DataFrame:
     """Exact medians of large groups by repeated bracketing of the middle ranks.
 
@@ -101,20 +115,20 @@ def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_
         # Bracket [L, U] around ranks lo..hi, one grid step of margin on each side.
         i_lo = F.greatest(F.floor(F.col("lo") * GRID_SIZE / F.col("m")) - 1, F.lit(0)).cast("int")
         i_hi = F.least(F.ceil(F.col("hi") * GRID_SIZE / F.col("m")) + 1, F.lit(GRID_SIZE)).cast("int")
-        bounds = state.join(grid, group).select(
+        bounds = _join_keys(state, grid, group).select(
             *group, "lo", "hi", "m",
             F.element_at("grid", i_lo + 1).alias("L"),
             F.element_at("grid", i_hi + 1).alias("U"),
         )
         counts = (
-            cand.join(bounds.select(*group, "L", "U"), group)
+            _join_keys(cand, bounds.select(*group, "L", "U"), group)
             .groupBy(*group)
             .agg(
                 F.count_if(F.col("value") < F.col("L")).alias("below"),
                 F.count_if((F.col("value") >= F.col("L")) & (F.col("value") <= F.col("U"))).alias("inside"),
             )
         )
-        checked = bounds.join(counts, group).withColumn(
+        checked = _join_keys(bounds, counts, group).withColumn(
             "ok", (F.col("below") <= F.col("lo")) & (F.col("below") + F.col("inside") > F.col("hi"))
         ).persist(StorageLevel.MEMORY_AND_DISK)
         # A confirmed bracket of one value holds both middle ranks: that value is the median.
@@ -129,7 +143,7 @@ def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_
             "ok", "L", "U",
         )
         new_cand = (
-            cand.join(new_state.select(*group, "ok", "L", "U"), group)
+            _join_keys(cand, new_state.select(*group, "ok", "L", "U"), group)
             .where(~F.col("ok") | ((F.col("value") >= F.col("L")) & (F.col("value") <= F.col("U"))))
             .select(*group, "value")
             .persist(StorageLevel.MEMORY_AND_DISK)
@@ -139,7 +153,7 @@ def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_
 
     ranked = cand.withColumn("rank0", F.row_number().over(Window.partitionBy(*group).orderBy("value")) - 1)
     picked = (
-        ranked.join(state, group)
+        _join_keys(ranked, state, group)
         .where((F.col("rank0") == F.col("lo")) | (F.col("rank0") == F.col("hi")))
         .groupBy(*group)
         .agg(F.min("value").alias("v_lo"), F.max("value").alias("v_hi"))

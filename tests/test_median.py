@@ -46,3 +46,18 @@ def test_heavy_ties_in_a_hot_group(spark):
     rows = [(1, 5.0)] * 500 + [(1, 1.0)] * 200 + [(1, 9.0)] * 301
     df = spark.createDataFrame(rows, "g int, v double")
     assert grouped_median(df, ["g"], ["v"], hot_rows=10).first()["v"] == 5.0
+
+
+@pytest.mark.parametrize("hot_rows", [1_000_000, 5])
+def test_null_group_keys_take_the_same_paths(spark, hot_rows):
+    rnd = random.Random(11)
+    rows = [(None, "a", rnd.lognormvariate(0, 1)) for _ in range(301)]
+    rows += [(1, None, rnd.lognormvariate(0, 1)) for _ in range(120)]
+    rows += [(None, None, float(rnd.randint(0, 9))) for _ in range(64)]
+    rows += [(2, "b", 3.0), (2, "b", 4.0)]
+    df = spark.createDataFrame(rows, "g int, h string, v double")
+    got = {(r["g"], r["h"]): r["v"] for r in grouped_median(df, ["g", "h"], ["v"], hot_rows=hot_rows).collect()}
+    want = {(r["g"], r["h"]): r["v"] for r in df.groupBy("g", "h").agg(F.median("v").alias("v")).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v)
