@@ -128,6 +128,11 @@ def retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.retention_by_year(reports(spark, data_dir))
 
 
+def comparability_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel year, mirror rows by the first comparability test they fail, or kept."""
+    return pn.comparability_failures(reports(spark, data_dir))
+
+
 # Ratios and medians --------------------------------------------------------------
 
 

@@ -241,6 +241,21 @@ FROM range(1989, 2005) y(year)
 LEFT JOIN (SELECT year, count(*) AS n FROM mirror_table GROUP BY year) b ON b.year = y.year
 LEFT JOIN (SELECT year, count(*) AS n FROM comparable GROUP BY year) a ON a.year = y.year"""
 
+COMPARABILITY_FAILURES_SQL = _with(*_PIPELINE) + """,
+classified AS (
+  SELECT year,
+         CASE WHEN trade_value_usd_exp IS NULL OR trade_value_usd_imp IS NULL THEN 'not both parties'
+              WHEN NOT coalesce(qty_unit_exp = 'weight in kilograms' AND qty_unit_imp = 'weight in kilograms', false)
+                THEN 'unit'
+              WHEN NOT coalesce(trade_value_usd_exp > 10 AND trade_value_usd_imp > 10, false) THEN 'value'
+              WHEN NOT coalesce(qty_exp > 2000 AND qty_imp > 2000, false) THEN 'quantity'
+              ELSE 'kept' END AS reason
+  FROM mirror_table
+)
+SELECT year::INTEGER AS year, reason, count(*)::BIGINT AS rows,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY year) AS share
+FROM classified GROUP BY year, reason"""
+
 DISTINCT_UNITS_SQL = """
 SELECT qty_unit, count(*) AS rows FROM trade_reports
 WHERE aggregate_level = 4 AND trade_flow = 'import' AND year BETWEEN 1988 AND 2019
@@ -412,6 +427,7 @@ def oracle_queries() -> dict[str, str]:
         "filter_kg": FILTER_KG_SQL,
         "distinct_units": DISTINCT_UNITS_SQL,
         "retention_by_year": RETENTION_BY_YEAR_SQL,
+        "comparability_failures": COMPARABILITY_FAILURES_SQL,
         "fill_reflows": FILL_REFLOWS_SQL,
         "net_flows": NET_FLOWS_SQL,
         "unit_values": UNIT_VALUES_SQL,

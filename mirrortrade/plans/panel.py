@@ -22,7 +22,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,9 @@ from mirrortrade.operators.flows import filter_flow, filter_kg, join_flows, side
 from mirrortrade.operators.geography import add_gravity
 from mirrortrade.operators.median import HOT_GROUP_ROWS, grouped_median
 from mirrortrade.operators.ratios import compute_ratios, row_measures
-from mirrortrade.schemas import EXPORT, FLOW_KEY, IMPORT, PANEL_COLUMNS, PANEL_YEARS, REEXPORT, REIMPORT, SLIM_COLUMNS
+from mirrortrade.schemas import (
+    EXPORT, FLOW_KEY, IMPORT, KILOGRAMS, PANEL_COLUMNS, PANEL_YEARS, REEXPORT, REIMPORT, SLIM_COLUMNS,
+)
 
 
 def mirror_table(reports: DataFrame, years: Iterable[int] = PANEL_YEARS) -> DataFrame:
@@ -82,6 +84,20 @@ def years_frame(spark: SparkSession, years: Iterable[int]) -> DataFrame:
     return spark.createDataFrame([(int(y),) for y in years], schema)
 
 
+def _flow_keyed(flows: DataFrame, *extra: Column) -> DataFrame:
+    """Reports of :func:`filter_flow` keyed by K, with their flow label as ``flow``."""
+    flow = F.col("trade_flow")
+    exporter_side = flow.isin(EXPORT, REEXPORT)
+    return flows.select(
+        "year",
+        F.when(exporter_side, F.col("reporter_iso")).otherwise(F.col("partner_iso")).alias("exporter_iso"),
+        F.when(exporter_side, F.col("partner_iso")).otherwise(F.col("reporter_iso")).alias("importer_iso"),
+        "commodity_code",
+        flow.alias("flow"),
+        *extra,
+    )
+
+
 def retention_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0) -> DataFrame:
     """Share of each year's mirror rows that pass the comparability filter.
 
@@ -98,17 +114,7 @@ def retention_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, to
     repeated.
     """
     years = list(years)
-    flows = filter_flow(reports, years)
-    flow = F.col("trade_flow")
-    exporter_side = flow.isin(EXPORT, REEXPORT)
-    keyed = flows.select(
-        "year",
-        F.when(exporter_side, F.col("reporter_iso")).otherwise(F.col("partner_iso")).alias("exporter_iso"),
-        F.when(exporter_side, F.col("partner_iso")).otherwise(F.col("reporter_iso")).alias("importer_iso"),
-        "commodity_code",
-        flow.alias("flow"),
-        F.coalesce(side_comparable(ton), F.lit(False)).alias("passes"),
-    )
+    keyed = _flow_keyed(filter_flow(reports, years), F.coalesce(side_comparable(ton), F.lit(False)).alias("passes"))
     per_key = keyed.groupBy(*FLOW_KEY).agg(
         F.count_if(F.col("flow") == EXPORT).alias("ne"),
         F.count_if(F.col("flow") == IMPORT).alias("ni"),
@@ -137,6 +143,79 @@ def retention_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, to
     )
 
 
+# The comparability tests in the order they are applied; a mirror row is
+# counted under the first one it fails, or as kept.
+COMPARABILITY_TESTS = ["not both parties", "unit", "value", "quantity"]
+KEPT = "kept"
+
+
+def first_failed_test(ton: float = 1000.0) -> Column:
+    """Index in :data:`COMPARABILITY_TESTS` of the first test one report fails, or 4 when it passes all.
+
+    A report fails "not both parties" when it has no value, "unit" when its
+    unit is not kilograms, "value" unless its value is above 10, "quantity"
+    unless its quantity is above two tons; a NULL fails.
+    """
+    value, unit, qty = F.col("trade_value_usd"), F.col("qty_unit"), F.col("qty")
+    return (
+        F.when(value.isNull(), 0)
+        .when(~F.coalesce(unit == KILOGRAMS, F.lit(False)), 1)
+        .when(~F.coalesce(value > 10, F.lit(False)), 2)
+        .when(~F.coalesce(qty > 2 * ton, F.lit(False)), 3)
+        .otherwise(4)
+    )
+
+
+def comparability_failures(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0) -> DataFrame:
+    """Per year, mirror rows by the first comparability test they fail ("kept" if none), with shares.
+
+    A mirror row fails a test when either of its two reports does, so its
+    first failed test is the earlier of its two reports' first failed tests.
+    As in :func:`retention_by_year` the mirror table is never built: per flow
+    key, with ``E_t`` and ``I_t`` the exports and imports whose first failed
+    test is ``t`` or later, ``E_t * I_t`` pairs get past test ``t - 1``, so
+    ``E_t * I_t - E_(t+1) * I_(t+1)`` pairs stop at test ``t``; a key reported
+    by one side only stops every row at the first test.  One aggregation per
+    key, combined map-side, whatever the number of repeated reports.
+    """
+    keyed = _flow_keyed(filter_flow(reports, years), first_failed_test(ton).alias("stage"))
+    flow, stage = F.col("flow"), F.col("stage")
+    stages = range(1, len(COMPARABILITY_TESTS) + 1)
+    per_key = keyed.groupBy(*FLOW_KEY).agg(
+        F.count_if(flow == EXPORT).alias("ne"),
+        F.count_if(flow == IMPORT).alias("ni"),
+        F.count_if(flow == REEXPORT).alias("nre"),
+        F.count_if(flow == REIMPORT).alias("nri"),
+        *[F.count_if((flow == EXPORT) & (stage >= t)).alias(f"e{t}") for t in stages],
+        *[F.count_if((flow == IMPORT) & (stage >= t)).alias(f"i{t}") for t in stages],
+    )
+    ne, ni = F.col("ne"), F.col("ni")
+    both = (ne > 0) & (ni > 0)
+    reflows = F.greatest(F.col("nre"), F.lit(1)) * F.greatest(F.col("nri"), F.lit(1))
+    # past[t]: rows of the key that pass every test before t.
+    past = [F.when(both, ne * ni).otherwise(ne + ni)]
+    past += [F.when(both, F.col(f"e{t}") * F.col(f"i{t}")).otherwise(F.lit(0)) for t in stages]
+    labels = COMPARABILITY_TESTS + [KEPT]
+    stopped = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("reason"),
+                (((past[t] - past[t + 1]) if t + 1 < len(past) else past[t]) * reflows).alias("n"),
+            )
+            for t, label in enumerate(labels)
+        ]
+    )
+    exploded = per_key.select("year", F.inline(stopped))
+    counts = exploded.groupBy("year", "reason").agg(F.sum("n").alias("rows")).where(F.col("rows") > 0)
+    totals = Window.partitionBy("year")
+    return counts.select(
+        F.col("year").cast("int"),
+        "reason",
+        F.col("rows").cast("long"),
+        (F.col("rows") / F.sum("rows").over(totals)).cast("double").alias("share"),
+    )
+
+
 def median_ratio_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0,
                          hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Per year: comparable pairs and the exact median CIF/FOB unit-value ratio.

@@ -10,7 +10,8 @@ from mirrortrade.oracles import oracle_queries
 # with build_panel and retention_by_year and are checked by their own tests.
 CHECKED = [
     "flow_slice", "drop_pseudo_countries", "filter_flow", "mirror_join", "reexport_join", "reimport_join",
-    "join_flows", "reported_by", "filter_kg", "distinct_units", "retention_by_year", "fill_reflows",
+    "join_flows", "reported_by", "filter_kg", "distinct_units", "retention_by_year", "comparability_failures",
+    "fill_reflows",
     "net_flows", "unit_values", "cif_fob_ratios", "quantity_weights", "median_unit_values", "compute_ratios",
     "median_ratio_by_year", "reporter_asymmetry", "fix_iso_codes", "country_pairs_clean", "distinct_countries",
     "pair_attributes_join", "landlocked_join", "add_gravity", "add_gravity_left", "unmatched_gravity",

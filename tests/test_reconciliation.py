@@ -158,3 +158,52 @@ def test_prefix_selection_and_partition_text(spark):
 def test_status_counts_without_the_mirror_table(hand):
     counts = {r["reported_by"]: r["rows"] for r in fl.reported_by_counts(fl.filter_flow(hand)).collect()}
     assert counts == {"both parties": 6, "exporter only": 1, "importer only": 1, None: 1}
+
+
+def _first_failed_in_mirror_table(mirror):
+    """The first failed comparability test of each built mirror row (brute force)."""
+    from pyspark.sql import functions as F
+
+    kg = "weight in kilograms"
+
+    def both(a, b):
+        return F.coalesce(a & b, F.lit(False))
+
+    reason = (
+        F.when(F.col("trade_value_usd_exp").isNull() | F.col("trade_value_usd_imp").isNull(), "not both parties")
+        .when(~both(F.col("qty_unit_exp") == kg, F.col("qty_unit_imp") == kg), "unit")
+        .when(~both(F.col("trade_value_usd_exp") > 10, F.col("trade_value_usd_imp") > 10), "value")
+        .when(~both(F.col("qty_exp") > 2000, F.col("qty_imp") > 2000), "quantity")
+        .otherwise("kept")
+    )
+    return {(r["year"], r["reason"]): r["count"] for r in mirror.groupBy("year", reason.alias("reason")).count().collect()}
+
+
+def test_comparability_failures_count_what_the_mirror_table_holds(spark, hand):
+    # Made-up repeats on both sides of one flow, re-flows, a NULL value, a NULL
+    # product and a second year, added to the hand-worked reports.
+    extra = [
+        report("export", "arg", "bra", 500.0, 3000.0, product="020220"),
+        report("export", "arg", "bra", 500.0, 3000.0, product="020220"),
+        report("export", "arg", "bra", 5.0, 3000.0, product="020220"),
+        report("import", "bra", "arg", 600.0, 3100.0, product="020220"),
+        report("import", "bra", "arg", 600.0, 1500.0, product="020220"),
+        report("import", "bra", "arg", 600.0, 3100.0, product="020220", unit="number of items"),
+        report("re-export", "arg", "bra", 50.0, 100.0, product="020220"),
+        report("re-export", "arg", "bra", 40.0, 100.0, product="020220"),
+        report("re-import", "bra", "arg", 40.0, 100.0, product="020220"),
+        report("export", "chl", "arg", None, 3000.0, product=None),
+        report("import", "arg", "chl", 700.0, 3000.0, product=None),
+        report("import", "arg", "chl", 700.0, None, product=None),
+        report("export", "usa", "mex", 900.0, 2500.0, year=1996),
+        report("import", "mex", "usa", 990.0, 2600.0, year=1996),
+    ]
+    reports = clean_reports(reports_df(spark, HAND_WORKED + extra))
+    got = {(r["year"], r["reason"]): r for r in pn.comparability_failures(reports).collect()}
+    want = _first_failed_in_mirror_table(pn.mirror_table(reports))
+    assert {k: r["rows"] for k, r in got.items()} == want
+    for year in {y for y, _ in want}:
+        assert sum(r["share"] for (y, _), r in got.items() if y == year) == pytest.approx(1.0)
+    kept = sum(n for (_, reason), n in want.items() if reason == "kept")
+    assert kept == pn.comparable_rows(reports).count() and kept > 0
+    assert {reason for _, reason in want} == {"not both parties", "unit", "value", "quantity", "kept"}
