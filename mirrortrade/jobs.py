@@ -19,6 +19,7 @@ from mirrortrade.operators import flows as fl
 from mirrortrade.operators import geography as geo_ops
 from mirrortrade.operators import quality as qa
 from mirrortrade.operators import ratios as rt
+from mirrortrade.operators.median import approx_grouped_median
 from mirrortrade.plans import models as md
 from mirrortrade.plans import panel as pn
 from mirrortrade.plans import stored as st
@@ -186,11 +187,9 @@ def reporter_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median exporter unit value per year and product (rank error under 1%)."""
-    measured = _measured(spark, data_dir).where(F.col("unit_value_exp").isNotNull())
-    return measured.groupBy("year", "commodity_code").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("unit_value_exp", 0.5, 1000).alias("uv_exp_approx"),
-    )
+    out = approx_grouped_median(_measured(spark, data_dir), ["year", "commodity_code"], "unit_value_exp",
+                                "uv_exp_approx", rank_error=0.01)
+    return out.select("year", "commodity_code", F.col("n").cast("long"), "uv_exp_approx")
 
 
 # Geography and the panel ---------------------------------------------------------

@@ -23,6 +23,8 @@ and +Inf average to +Inf), and a group of NULLs has a NULL median.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -167,3 +169,22 @@ def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_
     for done in resolved:
         out = out.unionByName(done)
     return out
+
+
+def approx_grouped_median(rows: DataFrame, keys: list[str], value_col: str, out_col: str,
+                          rank_error: float = 0.01) -> DataFrame:
+    """One row per group of ``keys``: ``n`` and an approximate median of ``value_col``.
+
+    The median is a value of the group whose rank lies within
+    ``ceil(rank_error * n)`` of rank ``n / 2``.  NULLs are ignored; +Inf is
+    the largest value.  Spark's quantile sketch is asked for ten times the
+    stated accuracy; it is mergeable and its size depends only on that
+    accuracy, so the aggregate combines map-side and a hot group needs no more
+    memory than a small one.
+    """
+    accuracy = int(math.ceil(10 / rank_error))
+    values = rows.where(F.col(value_col).isNotNull())
+    return values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col(value_col).cast("double"), 0.5, accuracy).alias(out_col),
+    )

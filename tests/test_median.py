@@ -1,9 +1,10 @@
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from mirrortrade.operators.median import grouped_median
+from mirrortrade.operators.median import approx_grouped_median, grouped_median
 
 
 def _frame(spark, seed=7):
@@ -61,3 +62,53 @@ def test_null_group_keys_take_the_same_paths(spark, hot_rows):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_approximate_median_rank_is_within_the_stated_error(spark):
+    rnd = random.Random(5)
+    groups = {
+        1: [4.0],
+        2: [1.0, float("inf")],
+        3: [rnd.choice([1.0, 2.0, 2.0, 3.0]) for _ in range(501)],
+        4: [rnd.lognormvariate(0, 2) for _ in range(20000)] + [float("inf")] * 30,
+        5: [float(i) for i in range(7)],
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [(1, None), (6, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r for r in approx_grouped_median(df, ["g"], "v", "m", rank_error=0.01).collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        vs = sorted(vs)
+        n = len(vs)
+        assert got[g]["n"] == n
+        m = got[g]["m"]
+        assert m in vs
+        # 1-based ranks the value occupies (ties occupy a run of ranks).
+        first, last = vs.index(m) + 1, n - vs[::-1].index(m)
+        bound = math.ceil(0.01 * n)
+        assert first - bound <= n / 2 <= last + bound, (g, m, first, last)
+    assert got[1]["m"] == 4.0
+
+
+def test_approximate_unit_value_medians_of_the_tables(spark, small_dir):
+    from collections import defaultdict
+
+    from oracle_compare import duckdb_rows
+
+    from mirrortrade import jobs
+    from mirrortrade.oracles import oracle_queries
+
+    cols, rows = duckdb_rows(oracle_queries()["unit_values"], small_dir)
+    year, product, uv = cols.index("year"), cols.index("commodity_code"), cols.index("unit_value_exp")
+    groups = defaultdict(list)
+    for r in rows:
+        if r[uv] is not None:
+            groups[(r[year], r[product])].append(r[uv])
+    got = {(r["year"], r["commodity_code"]): r for r in jobs.approx_median_unit_values(spark, small_dir).collect()}
+    assert set(got) == set(groups)
+    for key, vs in groups.items():
+        vs = sorted(vs)
+        n, m = len(vs), got[key]["uv_exp_approx"]
+        assert got[key]["n"] == n and m in vs
+        first, last = vs.index(m) + 1, n - vs[::-1].index(m)
+        assert first - math.ceil(0.01 * n) <= n / 2 <= last + math.ceil(0.01 * n)
