@@ -207,3 +207,48 @@ def test_comparability_failures_count_what_the_mirror_table_holds(spark, hand):
     kept = sum(n for (_, reason), n in want.items() if reason == "kept")
     assert kept == pn.comparable_rows(reports).count() and kept > 0
     assert {reason for _, reason in want} == {"not both parties", "unit", "value", "quantity", "kept"}
+
+
+def test_fob_prediction_rules(spark):
+    from mirrortrade.plans.models import predict_fob
+
+    # Made-up coefficients and reports.
+    estimates = {"(Intercept)": 0.1, "log_dist": 0.02, "log_dist_sq": 0.001, "log_uv_exp": -0.01, "contig": None,
+                 "landlocked_reporter": 0.03, "landlocked_partner": 0.04, "year1996": 0.05}
+    imports = spark.createDataFrame(
+        [(1995, "arg", "bra", "010110", 1000.0), (1995, "arg", "bra", "010110", 1000.0),
+         (1996, "arg", "bra", "010110", 2000.0), (1997, "arg", "bra", "010110", 2000.0),
+         (1995, "chl", "bra", "010110", 500.0), (1995, "arg", "bra", "999999", 800.0),
+         (1995, "arg", "bra", "010110", None)],
+        "year int, exporter_iso string, importer_iso string, commodity_code string, trade_value_usd double",
+    )
+    medians = spark.createDataFrame([(1995, "010110", 2.0), (1996, "010110", 3.0), (1997, "010110", 3.0)],
+                                    "year int, commodity_code string, uv_exp double")
+    pairs = spark.createDataFrame(
+        [("arg", "bra", 2000.0, 1, 0, 0), ("chl", "bra", 3000.0, 0, 0, 0), ("chl", "bra", 3100.0, 0, 0, 0)],
+        "iso_o string, iso_d string, dist double, contig int, colony int, comlang_off int",
+    )
+    countries = spark.createDataFrame([("arg", 0), ("bra", 1), ("chl", 0)], "iso string, landlocked int")
+    out = predict_fob(imports, medians, pairs, countries, {**estimates, "contig": 0.0}, 1995).collect()
+    assert len(out) == 7
+    ld = math.log(2000.0)
+
+    def fob(value, uv, year_effect):
+        xb = 0.1 + 0.02 * ld + 0.001 * ld * ld - 0.01 * math.log(uv) + 0.04 + year_effect
+        return value / math.exp(xb)
+
+    got = sorted(((r["year"], r["exporter_iso"], r["commodity_code"], r["trade_value_usd"]), r["fob_value_usd"])
+                 for r in out if r["trade_value_usd"] is not None)
+    want = {
+        (1995, "arg", "010110", 1000.0): fob(1000.0, 2.0, 0.0),
+        (1996, "arg", "010110", 2000.0): fob(2000.0, 3.0, 0.05),
+        (1997, "arg", "010110", 2000.0): None,   # a year without a coefficient
+        (1995, "chl", "010110", 500.0): None,    # two distances for one pair
+        (1995, "arg", "999999", 800.0): None,    # no median for the product
+    }
+    for key, value in got:
+        assert value == (pytest.approx(want[key]) if want[key] is not None else None), key
+    assert sum(1 for key, _ in got if key == (1995, "arg", "010110", 1000.0)) == 2
+    # A coefficient that is missing (an aliased term) leaves every prediction empty.
+    aliased = predict_fob(imports, medians, pairs, countries, estimates, 1995)
+    assert aliased.where("fob_value_usd IS NOT NULL").count() == 0

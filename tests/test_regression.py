@@ -151,3 +151,24 @@ def test_trimming_rounds_match_numpy(spark):
     assert got == reasons
     assert all(r[3] > 0 for r in reasons)
     assert COVARIATES[0] == "log_dist"
+
+
+def test_outlier_count_uses_the_internally_studentized_residual(spark):
+    from mirrortrade.plans.models import count_outliers
+
+    rows = _data(np.random.default_rng(9), n=500)
+    # Made-up gross errors so that the residual test has rows to catch.
+    rows = [r[:4] + (r[4] + (3.0 if i % 37 == 0 else 0.0),) + r[5:] for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    fit = fit_least_squares(df, "y")
+    b, _, h, covs = _numpy_fit(rows, False)
+    years = sorted({r[0] for r in rows})
+    X = np.array([[1.0] + [r[5 + c] for c in covs] + [float(r[0] == y) for y in years[1:]] for r in rows])
+    e = np.array([r[4] for r in rows]) - X @ b
+    n, k = X.shape
+    p = 7 + len(years) - 1
+    r = e / np.sqrt(e @ e / (n - k) * (1 - h))
+    d = r * r * h / (k * (1 - h))
+    want = int((~((r < 2) & (d < 4 / (n - p - 1)) & (h < 2 * p / n))).sum())
+    assert count_outliers(df, fit) == want
+    assert want > 0
