@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mirrortrade.operators.regression import COVARIATES, diagnostics, fit_least_squares, model_sample
 from mirrortrade.plans.models import MODELS, fit_trimmed, trimming_reasons
@@ -172,3 +173,37 @@ def test_outlier_count_uses_the_internally_studentized_residual(spark):
     want = int((~((r < 2) & (d < 4 / (n - p - 1)) & (h < 2 * p / n))).sum())
     assert count_outliers(df, fit) == want
     assert want > 0
+
+
+def test_model_store_reads_back_what_was_fitted(spark, scratch):
+    from mirrortrade.plans import models as md
+    from mirrortrade.plans import stored as st
+
+    rows = _data(np.random.default_rng(10), n=400)
+    features = (
+        spark.createDataFrame(rows, SCHEMA)
+        .withColumnRenamed("y", "log_unit_ratio")
+        .withColumnRenamed("w", "cif_fob_weights")
+        .withColumn("log_value_ratio", F.col("log_unit_ratio") * 2)
+    )
+    spec = MODELS[2]
+    folder = st.store_model(spark, scratch, features, spec)
+    assert st.store_model(spark, scratch, features, spec) == folder
+    model = fit_trimmed(features, spec)
+    coef = {r["term"]: r for r in st.stored_coefficients(spark, folder).collect()}
+    assert set(coef) == set(model.final.terms)
+    for term in model.final.terms:
+        assert coef[term]["model"] == 2
+        assert coef[term]["estimate"] == pytest.approx(model.final.estimate[term], rel=1e-9)
+    stats = sorted(tuple(r) for r in st.stored_statistics(spark, folder).collect())
+    assert [s[2] for s in stats] == [f.n for f in model.fits]
+    reasons = sorted(tuple(r) for r in st.stored_reasons(spark, folder).collect())
+    assert [r[2] - r[3] for r in reasons] == [f.n for f in model.fits[1:]]
+    sample = st.stored_sample(spark, folder)
+    want = md.diagnostics(model.samples[-1], model.final).select(
+        F.lit(2).alias("model"), "year", "exporter_iso", "importer_iso", "commodity_code", *md.DIAGNOSTIC_COLUMNS
+    )
+    assert sample.count() == model.final.n
+    got = {r["exporter_iso"]: r for r in sample.collect()}
+    for r in want.collect():
+        assert got[r["exporter_iso"]]["cooks_d"] == pytest.approx(r["cooks_d"], rel=1e-9)
