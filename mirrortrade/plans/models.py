@@ -101,27 +101,51 @@ class TrimmedModel:
     spec: ModelSpec
     fits: list[Fit]
     samples: list[DataFrame]
-    # flagged[r]: samples[r] with the pass flag of each test under fits[r].
-    flagged: list[DataFrame] = field(default_factory=list)
+    # reasons[r]: rows, removed, by_residual, by_cooks_distance, by_leverage and
+    # by_several of trimming round r + 1 (see :func:`trimming_reasons`).
+    reasons: list[tuple[int, ...]] = field(default_factory=list)
+    # Round tables still cached; :meth:`release` frees them.
+    cached: list[DataFrame] = field(default_factory=list)
 
     @property
     def final(self) -> Fit:
         return self.fits[-1]
 
+    def release(self) -> None:
+        """Free the cached round table; the samples stay readable from their lineage."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
+
+
+def _round_counts(flagged: DataFrame) -> tuple[int, ...]:
+    """Rows, rows removed, rows failing each test and rows failing several, in one aggregation."""
+    fails = [F.when(~F.col(name), 1).otherwise(0) for name in TEST_FLAGS]
+    failed_tests = fails[0] + fails[1] + fails[2]
+    counts = flagged.agg(
+        F.count(F.lit(1)),
+        F.count_if(failed_tests > 0),
+        *[F.count_if(~F.col(name)) for name in TEST_FLAGS],
+        F.count_if(failed_tests > 1),
+    ).first()
+    return tuple(int(v) for v in counts)
+
 
 def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS) -> TrimmedModel:
     """Fit, trim, refit: ``rounds`` trims and ``rounds + 1`` fits.
 
-    ``samples[r]`` is the sample of fit ``r``.  Each round's rows are
-    persisted with their keep flag when the next fit reads them, so a round
-    reads the previous round's rows instead of re-evaluating every earlier
-    round's diagnostics.
+    ``samples[r]`` is the sample of fit ``r``.  Each round's rows are cached
+    with their test flags, so a round reads the previous round's rows instead
+    of re-evaluating every earlier round's diagnostics.  Counting the round's
+    reasons fills its cache; the previous round's cache is then no longer read
+    and is freed, so at most one copy of the sample is held per model.
     """
     base_cols = features.columns
     sample = model_sample(features, spec.response, spec.weight)
     fits: list[Fit] = []
     samples: list[DataFrame] = []
-    flagged_rounds: list[DataFrame] = []
+    reasons: list[tuple[int, ...]] = []
+    cached: list[DataFrame] = []
     shift = None
     for r in range(rounds + 1):
         fit = fit_least_squares(sample, spec.response, spec.weight, COVARIATES, shift)
@@ -139,10 +163,13 @@ def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS)
             .select(*base_cols, *[t.alias(name) for name, t in tests.items()])
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        flagged_rounds.append(flagged)
+        reasons.append(_round_counts(flagged))
+        for done in cached:
+            done.unpersist()
+        cached = [flagged]
         sample = flagged.where(F.col(TEST_FLAGS[0]) & F.col(TEST_FLAGS[1]) & F.col(TEST_FLAGS[2])).drop(*TEST_FLAGS)
         shift = fit.means
-    return TrimmedModel(spec, fits, samples, flagged_rounds)
+    return TrimmedModel(spec, fits, samples, reasons, cached)
 
 
 REASONS_SCHEMA = T.StructType(
@@ -162,21 +189,11 @@ REASONS_SCHEMA = T.StructType(
 def trimming_reasons(spark: SparkSession, model: TrimmedModel) -> DataFrame:
     """Per trimming round: rows tested, rows removed, rows failing each test and rows failing several.
 
-    One aggregation over each round's stored flags, whose single row of counts
-    is all that reaches the driver; the per-test counts overlap, ``by_several``
-    counts the rows behind the overlap.
+    The counts come from one aggregation per round while the model is
+    trimmed; the per-test counts overlap, ``by_several`` counts the rows
+    behind the overlap.
     """
-    rows = []
-    for r, flagged in enumerate(model.flagged, start=1):
-        fails = [F.when(~F.col(name), 1).otherwise(0) for name in TEST_FLAGS]
-        failed_tests = fails[0] + fails[1] + fails[2]
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(failed_tests > 0).alias("removed"),
-            *[F.count_if(~F.col(name)) for name in TEST_FLAGS],
-            F.count_if(failed_tests > 1).alias("by_several"),
-        ).first()
-        rows.append((model.spec.number, r, *[int(v) for v in counts]))
+    rows = [(model.spec.number, r, *counts) for r, counts in enumerate(model.reasons, start=1)]
     return spark.createDataFrame(rows, REASONS_SCHEMA)
 
 

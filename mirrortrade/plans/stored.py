@@ -64,6 +64,7 @@ def store_model(spark: SparkSession, store: str, features: DataFrame, spec: md.M
             F.lit(spec.number).alias("model"), *FLOW_KEY, *md.DIAGNOSTIC_COLUMNS
         )
         write_table(diag, f"{folder}/sample")
+        model.release()
 
     folder, _ = materialize_once(spark, store, build)
     return folder
