@@ -31,3 +31,12 @@ def test_mirror_join_becomes_inner_under_the_comparability_filter(spark, small_d
     df = pn.comparable_rows(read_reports(spark, f"{small_dir}/trade_reports.parquet"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "FullOuter" not in plan
+
+
+def test_failure_counts_never_build_the_mirror_table(spark, small_dir):
+    df = pn.comparability_failures(read_reports(spark, f"{small_dir}/trade_reports.parquet"))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in optimized
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
