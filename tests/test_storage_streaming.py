@@ -78,3 +78,16 @@ def test_stream_resumes_from_checkpoint(spark, scratch):
     assert _same(inc.stored_panel(spark, store), full)
     batches = [n for n in os.listdir(local_path(inc.received_path(store))) if n.startswith("batch=")]
     assert len(batches) == 2
+
+
+def test_panel_from_the_report_store_equals_the_flat_table(spark, scratch):
+    from mirrortrade.sources.reports import read_reports
+
+    flat = clean_reports(reports_df(spark, HAND_WORKED))
+    write_report_store(flat, scratch)
+    stored = read_reports(spark, scratch)
+    years = [1995]
+    assert _same(pn.build_panel(stored, pairs_df(spark), geo_df(spark), years),
+                 pn.build_panel(flat, pairs_df(spark), geo_df(spark), years))
+    plan = pn.mirror_table(stored, years)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(aggregate_level" in plan
