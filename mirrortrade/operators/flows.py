@@ -10,8 +10,8 @@ multiply, exactly as an R ``full_join``/``left_join`` would.
 
 All joins are shuffle joins on K.  K is fine-grained (a country pair, product
 and year), so the hot reporter of the data spreads over many keys; repeated
-copies of one report are the only source of key skew.  Every join is an inner,
-anti or left join, the kinds whose skewed partitions adaptive execution splits.
+copies of one report are the only source of key skew.  Every join is a left or
+anti join, the kinds whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -96,34 +96,31 @@ def _key_match(left: str, right: str) -> list[Column]:
 def mirror_join(flows: DataFrame) -> DataFrame:
     """Exports fully joined with the mirror imports on K; unmatched reports kept.
 
-    Written as the matched pairs (inner join) plus exports without an import
-    and imports without an export (anti joins).  The three joins share the same
-    two exchanges, so the data is shuffled once, as for a full outer join; but
-    adaptive execution can split a skewed key of inner and anti joins over
-    several tasks, which it cannot do for a full outer join.  Under the
-    comparability filter the two unmatched branches are empty and Catalyst
-    drops them.
+    Written as exports left-joined with imports (matched pairs and exports
+    without an import) plus imports without an export (an anti join).  That is
+    one scan and one shuffle per side and a key-only shuffle of the exports:
+    four exchanges, where matched pairs and two anti joins take six, because
+    Catalyst rewrites the anti joins' projections so that their exchanges never
+    match the inner join's and cannot be reused.  Unlike a full outer join,
+    both joins let adaptive execution split a skewed key of their left side
+    over several tasks.  Under the comparability filter the left join becomes
+    an inner join, the unmatched-import branch is empty and Catalyst drops it.
     """
     exp = flow_role(flows, EXPORT, "exp")
     imp = flow_role(flows, IMPORT, "imp")
     exp_cols = [f"{m}_exp" for m in MEASURES]
     imp_cols = [f"{m}_imp" for m in MEASURES]
-    matched = exp.alias("e").join(imp.alias("i"), _key_match("e", "i"), "inner").select(
+    with_imports = exp.alias("e").join(imp.alias("i"), _key_match("e", "i"), "left").select(
         *[F.col(f"e.{k}").alias(k) for k in FLOW_KEY],
         *[F.col(f"e.{c}") for c in exp_cols],
         *[F.col(f"i.{c}") for c in imp_cols],
     )
-    exports_only = exp.alias("e").join(imp.alias("i"), _key_match("e", "i"), "left_anti").select(
-        *[F.col(f"e.{k}").alias(k) for k in FLOW_KEY],
-        *[F.col(f"e.{c}") for c in exp_cols],
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(imp_cols, MEASURE_TYPES)],
-    )
     imports_only = imp.alias("i").join(exp.alias("e"), _key_match("i", "e"), "left_anti").select(
         *[F.col(f"i.{k}").alias(k) for k in FLOW_KEY],
         *[F.lit(None).cast(t).alias(c) for c, t in zip(exp_cols, MEASURE_TYPES)],
         *[F.col(f"i.{c}") for c in imp_cols],
     )
-    return matched.unionByName(exports_only).unionByName(imports_only)
+    return with_imports.unionByName(imports_only)
 
 
 def _attach(left: DataFrame, flows: DataFrame, flow: str, suffix: str) -> DataFrame:

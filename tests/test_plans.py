@@ -40,3 +40,20 @@ def test_failure_counts_never_build_the_mirror_table(spark, small_dir):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+def test_mirror_table_scans_and_shuffles_each_report_side_once(spark, small_dir):
+    df = pn.mirror_table(read_reports(spark, f"{small_dir}/trade_reports.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.write.format("noop").mode("overwrite").save()
+        final = _plan(df).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    # Exports and imports for the left join, imports and export keys for the
+    # anti join, re-exports, re-imports; the mirror rows keep the partitioning
+    # of K, so the re-flow joins shuffle nothing else.
+    assert final.count("FileScan parquet") == 6
+    assert final.count("Exchange hashpartitioning") == 6
