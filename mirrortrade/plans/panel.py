@@ -207,6 +207,8 @@ def comparability_failures(reports: DataFrame, years: Iterable[int] = PANEL_YEAR
     )
     exploded = per_key.select("year", F.inline(stopped))
     counts = exploded.groupBy("year", "reason").agg(F.sum("n").alias("rows")).where(F.col("rows") > 0)
+    # The counts hold at most five rows per year, so the year totals are a
+    # window over that small table, not over the reports.
     totals = Window.partitionBy("year")
     return counts.select(
         F.col("year").cast("int"),
