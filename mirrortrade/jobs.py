@@ -479,9 +479,7 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the first broken rule; valid and rejected rows stored apart."""
     folder = fresh_folder(spark, "validated")
     qa.write_validated(qa.validate_reports(reports(spark, data_dir)), folder)
-    valid = spark.read.parquet(f"{folder}/valid").withColumn("reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(f"{folder}/quarantine")
-    return valid.unionByName(rejected).select(*REPORT_COLUMNS, "reason")
+    return spark.read.parquet(folder).select(*REPORT_COLUMNS, "reason")
 
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:

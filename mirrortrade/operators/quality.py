@@ -60,10 +60,22 @@ def validate_reports(reports: DataFrame) -> DataFrame:
     return reports.select(*REPORT_COLUMNS, rejection_reason().alias("reason"))
 
 
-def write_validated(validated: DataFrame, folder: str) -> None:
-    """Valid reports to ``folder/valid``, rejected ones with their reason to ``folder/quarantine``."""
-    validated.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{folder}/valid")
-    validated.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+VALID = "valid"
+QUARANTINE = "quarantine"
+
+
+def write_validated(validated: DataFrame, folder: str) -> tuple[str, str]:
+    """Valid reports and rejected ones with their reason, stored apart in one pass.
+
+    One write partitioned by status puts valid rows under
+    ``folder/status=valid`` and rejected rows under ``folder/status=quarantine``,
+    so the reports are read and checked once, not once per table.  Each status
+    folder is a table of its own (a status with no rows has no folder); the
+    valid table's ``reason`` is always NULL.  Returns the two table paths.
+    """
+    status = F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINE))
+    validated.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(folder)
+    return f"{folder}/status={VALID}", f"{folder}/status={QUARANTINE}"
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:

@@ -69,6 +69,23 @@ def test_validation_reasons_in_rule_order(spark):
     assert got == [None, "level", "flow", "reporter", "partner", None, "product", "unit", "value", None]
 
 
+def test_valid_and_rejected_reports_are_stored_apart(spark, scratch):
+    # Made-up reports: two valid, two rejected.
+    rows = [
+        report("export", "arg", "bra", 1.0, 1.0),
+        report("export", "arg", "bra", 2.0, 1.0),
+        report("transit", "arg", "bra", 1.0, 1.0),
+        report("export", "arg", "bra", -1.0, 1.0),
+    ]
+    valid, quarantine = qa.write_validated(qa.validate_reports(reports_df(spark, rows)), scratch)
+    assert sorted(r["trade_value_usd"] for r in spark.read.parquet(valid).collect()) == [1.0, 2.0]
+    assert spark.read.parquet(valid).where("reason IS NOT NULL").count() == 0
+    assert sorted(r["reason"] for r in spark.read.parquet(quarantine).collect()) == ["flow", "value"]
+    # Without rejected rows there is no quarantine folder; the valid table is complete.
+    valid, _ = qa.write_validated(qa.validate_reports(reports_df(spark, rows[:2])), scratch + "-clean")
+    assert spark.read.parquet(valid).count() == 2
+
+
 def test_latest_release_wins_and_copies_collapse(spark):
     early, late = dt.datetime(1996, 1, 1), dt.datetime(1999, 1, 1)
     rows = [
