@@ -13,6 +13,7 @@ Scale choices that the whole package relies on:
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -44,9 +45,24 @@ def local_session(cores: int = 8, app_name: str = "mirrortrade", extra: dict | N
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     apply_recommended_conf(spark)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once for each Spark context.
+
+    Python functions run on the executors import it there, also where it is not installed.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_mirrortrade_shipped", False):
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="mirrortrade-package-"), "mirrortrade")
+    context.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(here), os.path.basename(here)))
+    context._mirrortrade_shipped = True
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings this package relies on on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
