@@ -14,7 +14,11 @@ from mirrortrade.llm.decontamination import covered_words, find_matches
 from mirrortrade.llm.fingerprints import edit_check
 from mirrortrade.llm.langid import fit_languages, identify
 from mirrortrade.llm.mixing import copy_counts
+from mirrortrade.llm.near_duplicates import Shingling, near_duplicates
+from mirrortrade.llm.private_data import KINDS, find_spans, fit_spans, span_list
+from mirrortrade.llm.repeats import remove_repeats
 from mirrortrade.llm.sharding import assign_shards, stored_size
+from mirrortrade.llm.toxicity import fit_toxicity, score_documents
 from mirrortrade.llm.warc import read_archives, write_archives
 from mirrortrade.session import fresh_folder, ship_package
 
@@ -92,3 +96,30 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
         (F.size("matches") > 0).alias("contaminated"),
         "matches",
     )
+
+
+def private_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain cases, and all spans."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    counts = [F.expr(f"bigint(size(filter(plain, s -> s.kind = '{kind}')))").alias(f"n_{kind}") for kind in KINDS]
+    return find_spans(docs, fit_spans(docs)).select("doc_id", *counts, F.sha2(span_list("plain"), 256).alias("base_sha256"), span_list("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document keeps once passages seen earlier in the corpus are removed."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four of five folds."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _table(spark, tables, "labels").where(fold(5) != 0))
+    return score_documents(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near duplicates (four-word shingles, similarity 0.8) and whether it is kept."""
+    return near_duplicates(_table(spark, tables, "documents").select("doc_id", "text"), Shingling(words=4))

@@ -85,25 +85,33 @@ class Words:
         up, down = _power_tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_values(lower)[data] * up[: len(data)], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        self._sums, self._down = sums, down
+        self.hashes = self.pieces(self.starts, self.ends)
         self.first = np.searchsorted(self.starts, bounds)
 
     def __len__(self) -> int:
         return len(self.first) - 1
 
+    def pieces(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes between two positions."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
     @property
     def counts(self) -> np.ndarray:
         """Words of each document."""
         return np.diff(self.first)
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rolling hashes of every ``length`` consecutive words of one document, and their first words."""
+    def runs(self, length: int, base: int = _BASE) -> tuple[np.ndarray, np.ndarray]:
+        """Rolling hashes of every ``length`` consecutive words of one document, and their first words.
+
+        Hashes with different odd ``base`` are independent of each other.
+        """
         n = len(self.hashes)
         if n < length:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         rolling = np.zeros(n - length + 1, dtype=np.uint64)
         for k in range(length):
-            rolling *= np.uint64(_BASE)
+            rolling *= np.uint64(base)
             rolling += self.hashes[k : n - length + 1 + k]
         last = np.repeat(self.first[1:], self.counts)[: n - length + 1]
         at = np.flatnonzero(np.arange(n - length + 1) + length <= last)
@@ -128,7 +136,7 @@ def text_slices(texts: pa.Array, most_rows: int | None = None) -> Iterator[tuple
         begin = end
 
 
-def slices(texts: pa.Array, is_word: np.ndarray, lower: bool = False) -> Iterator[Words]:
+def slices(texts: pa.Array, is_word: np.ndarray, lower: bool = False, most_rows: int | None = None) -> Iterator[Words]:
     """Words of a text column, a few megabytes of text at a time.  NULL counts as empty."""
-    for data, bounds, rows in text_slices(texts):
+    for data, bounds, rows in text_slices(texts, most_rows):
         yield Words(data, bounds, rows, is_word, lower)
