@@ -173,7 +173,9 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     If two sets reach the threshold, each has at most (100 - percent) percent of
     its shingles outside the other, so among so many and one more of its rarest
-    there is a common one.
+    there is a common one.  What follows the rarest common one in either set
+    must still suffice for the overlap that the threshold asks for, which leaves
+    few pairs that are not similar.
     """
     unpack = F.arrow_udf(lambda packed: pa.array([np.frombuffer(x.as_buffer(), np.int64) for x in packed], pa.list_(pa.int64())), "array<long>")
     rows = sets.join(members, "id").select("id", "component", F.explode(unpack("shingles")).alias("shingle"))
@@ -181,12 +183,12 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     counts = rows.groupBy("shingle").agg(F.count("*").alias("copies"), F.min("component").alias("low"), F.max("component").alias("high"))
     order = F.array_sort(F.collect_list(F.struct("copies", "shingle", "shared")))
     ranked = rows.join(counts, "shingle").withColumn("shared", F.col("low") < F.col("high")).groupBy("id", "component").agg(order.alias("all"))
-    rare = ranked.select("id", "component", F.size("all").alias("n"), F.explode(F.expr(f"slice(all, 1, size(all) - int(ceil(size(all) * {percent} / 100.0)) + 1)")).alias("r"))
-    rare = rare.where("r.shared").select("id", "component", "n", "r.shingle")
-    one, two = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n")]) for x in "ab")
+    rare = ranked.select("id", "component", F.size("all").alias("n"), F.posexplode(F.expr(f"slice(all, 1, size(all) - int(ceil(size(all) * {percent} / 100.0)) + 1)")).alias("place", "r"))
+    rare = rare.where("r.shared").select("id", "component", "n", (F.col("n") - F.col("place")).alias("left"), "r.shingle")
+    one, two = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "left")]) for x in "ab")
     return (
         one.join(two, "shingle")
-        .where(f"component_a < component_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+        .where(f"component_a < component_b AND {100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)")
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     )
 
