@@ -28,7 +28,7 @@ INPUTS = 5
 class ToxicitySettings:
     """``sample`` documents of each label, of at most ``sample_bytes`` each, are used to fit."""
 
-    sample: int = 3000
+    sample: int = 2000
     sample_bytes: int = 32 << 10
     window: int = 48
     step: int = 36
@@ -94,19 +94,24 @@ def fit_network(texts: list[str], toxic: np.ndarray, settings: ToxicitySettings
     labelled: the window that stands for a toxic text is the most suspicious
     one, first by log-odds, then by the network itself.
     """
-    size, parts = 1 << settings.table_bits, [(_kinds(w, settings.table_bits), w.counts) for w in slices(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)]
+    size = 1 << settings.table_bits
+    fold = np.random.default_rng(settings.seed).permutation(len(texts)) % settings.folds
+    tallies = np.zeros((2, settings.folds, size), np.float32)  # texts of each label and fold that have a word or piece
+    parts, done = [], 0
+    for words in slices(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True):
+        found = _kinds(words, settings.table_bits)
+        seen = np.unique((np.repeat(np.arange(len(words)), words.counts)[:, None] * size + found).ravel())
+        document = done + seen // size
+        np.add.at(tallies, (toxic[document].astype(int), fold[document], seen % size), 1)
+        parts.append((found, words.counts))
+        done += len(words)
     parameters = new_parameters(INPUTS, settings.hidden, settings.seed)
     if not parts or toxic.min() == toxic.max():  # nothing to tell apart: every text is as likely as the label
         silent = {**parameters, "out": np.zeros_like(parameters["out"]), "bias": np.full(1, 4.0 if len(toxic) and toxic.max() else -4.0, np.float32)}
         return ToxicityModel(settings, np.zeros(size, np.float32), silent)
     kinds, counts = np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts])
     first = np.concatenate([[0], np.cumsum(counts)])[:-1]
-    fold = np.random.default_rng(settings.seed).permutation(len(texts)) % settings.folds
-    owner = np.repeat(np.arange(len(texts)), counts)
-    seen = np.unique((owner[:, None].astype(np.int64) * size + kinds).ravel())
-    document, kind = seen // size, seen % size
-    tallies = np.zeros((2, settings.folds, size), np.float32)
-    np.add.at(tallies, (toxic[document].astype(int), fold[document], kind), 1)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
 
     def ratios(left_out: int | None) -> np.ndarray:
         used = np.arange(settings.folds) != left_out
@@ -120,7 +125,7 @@ def fit_network(texts: list[str], toxic: np.ndarray, settings: ToxicitySettings
         rows = fold[owner] == f
         values[rows] = ratios(f)[kinds[rows]]
     text, starts, lengths = _windows(counts, first, settings)
-    steps = np.concatenate([[0], np.cumsum(np.sort(values, axis=1)[:, -2:].sum(axis=1).clip(0) ** 2)])
+    steps = np.concatenate([[0], np.cumsum(values.max(axis=1).clip(0) ** 2)])
     suspicion = steps[starts + lengths] - steps[starts]
     rng = np.random.default_rng(settings.seed)
     for stage in range(3):
@@ -131,7 +136,21 @@ def fit_network(texts: list[str], toxic: np.ndarray, settings: ToxicitySettings
         x, mask = _inputs(values, starts[rows], lengths[rows], settings.window)
         parameters = train(parameters, x, mask, toxic[text[rows]].astype(np.float32), settings.epochs, settings.seed + stage)
         suspicion = _scores(parameters, values, starts, lengths, settings.window)
-    return ToxicityModel(settings, ratios(None), parameters)
+    cut = _best_cut(_worst(text, suspicion, len(texts)), toxic)
+    return ToxicityModel(settings, ratios(None), {**parameters, "bias": parameters["bias"] - np.float32(cut)})
+
+
+def _best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that parts the texts of the two labels with the fewest errors, in the middle of its gap."""
+    known = np.isfinite(logits)
+    order = np.argsort(logits[known], kind="stable")
+    ranked, label = logits[known][order], toxic[known][order]
+    errors = np.cumsum(label) + (label == 0).sum() - np.cumsum(label == 0)  # with the cut after each text
+    best = np.flatnonzero(errors[:-1] == errors[:-1].min(initial=len(label)))
+    if not len(best):
+        return 0.0
+    widest = best[np.argmax(np.diff(ranked)[best])]
+    return float((ranked[widest] + ranked[widest + 1]) / 2)
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
