@@ -29,7 +29,7 @@ class LanguageSettings:
 
     dimensions: int = 4096
     centroids: int = 4
-    sample: int = 4000
+    sample: int = 1600
     sample_bytes: int = 32 << 10
     passes: int = 10
     seed: int = 7
@@ -109,12 +109,15 @@ def fit_languages(
         return LanguageModel([], np.empty(0, int), np.empty((0, settings.dimensions), np.float32), np.ones(settings.dimensions, np.float32), 1.0, 0.0)
     counts = np.concatenate([c for _, c in trigram_counts(pa.array(sample[text], pa.string()), settings.dimensions)])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors = _unit(np.sqrt(counts) * idf)
+    lengths = counts.sum(axis=1)
+    vectors = np.sqrt(counts, out=counts)
+    vectors *= idf
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     rng = np.random.default_rng(settings.seed)
     labels = np.array([languages.index(x) for x in sample[lang]])
     groups = [_cluster(vectors[labels == k], settings.centroids, settings.passes, rng) for k in range(len(languages))]
     centroids, owner = np.concatenate(groups), np.repeat(np.arange(len(groups)), [len(g) for g in groups])
-    best, lengths = (vectors @ centroids.T).max(axis=1), counts.sum(axis=1)
+    best = (vectors @ centroids.T).max(axis=1)
     seen = lengths > 0
     # Similarity rises with length like sqrt(n / (n + half)); longer texts fix the level, the rest fix ``half``.
     ratio = (1 / np.maximum(best[seen], 1e-3) ** 2 - 1) * lengths[seen]

@@ -221,8 +221,11 @@ def near_duplicates(docs: DataFrame, shingling: Shingling = Shingling(), key: st
     placed = members.select("band", "id").join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
     apart = stored(placed.join(mixed, "band", "left_semi").select("id", "component").distinct(), "apart")
-    rest = stored(_confirmed(_plausible(_rare_pairs(apart, sets, percent), classes, percent), sets, percent), "links")
-    parts = connected_components(links.unionAll(rest))
+    rest = _confirmed(_plausible(_rare_pairs(apart, sets, percent), classes, percent), sets, percent)
+    # Between components one link is as good as many.
+    of = lambda x: apart.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}"))
+    joints = rest.join(of("a"), "a").join(of("b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct()
+    parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(joints))
 
     linked = classes.select("digest", "n", "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
     linked = linked.select("digest", "n", F.coalesce("component", "id").alias("component_id"))
