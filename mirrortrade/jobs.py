@@ -28,6 +28,7 @@ from mirrortrade.session import apply_recommended_conf, fresh_folder, work_root
 from mirrortrade.sources.dimensions import read_agreements, read_country_geo, read_country_pairs
 from mirrortrade.sources.reports import read_report_store, read_reports, write_report_store
 from mirrortrade.sources.store import materialize_once as build_once
+from mirrortrade.sources.store import stored
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -231,8 +232,9 @@ def add_gravity_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_gravity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comparable rows the panel loses, with the reason."""
-    return geo_ops.unmatched_gravity(_ratios(spark, data_dir), pairs(spark, data_dir), geo(spark, data_dir))
+    """Comparable rows the panel loses, with the reason, written to a quarantine table and read back."""
+    lost = geo_ops.unmatched_gravity(_ratios(spark, data_dir), pairs(spark, data_dir), geo(spark, data_dir))
+    return stored(lost, "unmatched-gravity")
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,17 +255,17 @@ def stack_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unordered_pair_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direction-free pair key of each panel row."""
-    return geo_ops.unordered_pair_key(panel(spark, data_dir))
+    return geo_ops.unordered_pair_key(build_panel(spark, data_dir))
 
 
 def trade_agreement_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows flagged with a regional trade agreement in force."""
-    return geo_ops.trade_agreement_flag(panel(spark, data_dir), agreements(spark, data_dir))
+    return geo_ops.trade_agreement_flag(build_panel(spark, data_dir), agreements(spark, data_dir))
 
 
 def preview_columns(spark: SparkSession, data_dir: str, pattern: str = "dist") -> DataFrame:
     """First ten panel rows in key order, columns matching a pattern."""
-    return pn.preview_columns(panel(spark, data_dir), pattern)
+    return pn.preview_columns(build_panel(spark, data_dir), pattern)
 
 
 # Stored panel, extract and models ------------------------------------------------
@@ -271,18 +273,21 @@ def preview_columns(spark: SparkSession, data_dir: str, pattern: str = "dist") -
 _FEATURES: dict[tuple[int, str], DataFrame] = {}
 
 
-def stored_panel_folder(spark: SparkSession, data_dir: str) -> str:
-    """The complete stored panel of this input, built on first use."""
+def stored_panel_folder(spark: SparkSession, data_dir: str, refresh: bool = False) -> str:
+    """The complete stored panel of this input, built on first use or anew on request.
+
+    The extract and the models are stored per panel version, so they follow a new panel.
+    """
     folder, _ = st.store_panel(
         spark, store_folder(spark, data_dir, "panel"), reports(spark, data_dir), pairs(spark, data_dir),
-        geo(spark, data_dir),
+        geo(spark, data_dir), refresh=refresh,
     )
     return folder
 
 
-def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile 1989-2004 into the stored panel and return it as read back."""
-    return st.stored_panel(spark, stored_panel_folder(spark, data_dir))
+def build_panel(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Reconcile 1989-2004 into the stored panel and return it as read back; ``refresh`` builds a new version."""
+    return st.stored_panel(spark, stored_panel_folder(spark, data_dir, refresh))
 
 
 def materialize_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,6 +385,30 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored summary of the four trimmed models: t values, degrees of freedom and R squared."""
+    out = None
+    for number in md.MODELS:
+        summary = st.stored_summary(spark, model_folder(spark, data_dir, number))
+        out = summary if out is None else out.unionByName(summary)
+    return out
+
+
+def compare_with_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the four models beside published ones, with their distance in standard errors.
+
+    Terms that only one side has are kept with NULLs on the other.
+    """
+    ours = model_store(spark, data_dir)
+    theirs = spark.read.parquet(_table(data_dir, "published_estimates")).select(
+        F.col("model").cast("int").alias("model"), "term", F.col("estimate").alias("published"), F.col("std_error").alias("published_error")
+    )
+    error = F.sqrt(F.col("std_error") ** 2 + F.coalesce("published_error", F.lit(0.0)) ** 2)
+    return ours.join(theirs, ["model", "term"], "full").withColumn("difference", F.col("estimate") - F.col("published")).withColumn(
+        "standard_errors", F.col("difference") / F.nullif(error, F.lit(0.0))
+    )
+
+
 def final_fit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's fourth-fit sample with its diagnostics, read back from the store."""
     out = None
@@ -438,7 +467,9 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by the third trim of model 1, with the third fit's diagnostics."""
     model = md.fit_trimmed(features(spark, data_dir), md.MODELS[1])
-    return md.trim_pass(model.samples[2], model.fits[2])
+    kept = stored(md.trim_pass(model.samples[2], model.fits[2]), "trimmed-fit")
+    model.release()
+    return kept
 
 
 def year_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,20 @@
-"""Exact grouped medians that stay exact and bounded under heavy skew.
+"""Medians of groups of any size.
 
-``F.median`` in a ``groupBy`` is exact and combines partial results map-side,
-but its final merge holds every distinct value of a group in one task.  A
-product that carries a third of all trade would then land on one executor.
-
-:func:`grouped_median` therefore splits the groups by size:
-
-* groups with at most ``hot_rows`` values use the exact aggregate directly;
-* larger ("hot") groups are narrowed by rank selection.  Each round computes a
-  fixed grid of approximate quantiles per group (a mergeable sketch of bounded
-  size), brackets the target ranks between two grid points, and counts exactly
-  how many values fall below and inside the bracket.  Only values inside the
-  bracket survive to the next round, so each round shrinks a hot group by about
-  ``grid_size / 2`` times.  Once every group is small, the middle values are
-  picked by rank.  The counts are exact, so a bracket the sketch got wrong is
-  detected and widened; the result never depends on the sketch's accuracy.
-
-Medians follow R's ``median(na.rm = TRUE)``: NULLs are ignored, +Inf is the
-largest value, an even count averages the two middle values (a finite value
-and +Inf average to +Inf), and a group of NULLs has a NULL median.
+The exact median sorts nothing in one place.  Equal values of a group are
+counted first, so repeats cost one row.  The counted values are then ordered by
+range over all tasks.  Totals per group and slice of that order tell which
+slice holds the middle ranks, and only there a running count finds the values.
+A task holds one slice, never a whole large group.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups above this many values take the rank-selection path.
-HOT_GROUP_ROWS = 2_000_000
-
-# Quantile grid points per selection round, and the sketch accuracy behind them.
-GRID_SIZE = 1000
-SKETCH_ACCURACY = 10 * GRID_SIZE
-
-MAX_SELECTION_ROUNDS = 8
+from mirrortrade.sources.store import stored
 
 
 def grouped_median(
@@ -44,35 +22,47 @@ def grouped_median(
     keys: list[str],
     value_cols: list[str],
     out_cols: list[str] | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
+    slices: int | None = None,
 ) -> DataFrame:
     """One row per group of ``keys`` with the exact median of each value column.
 
-    ``out_cols`` names the median columns (default: the value column names).
-    Groups whose values are all NULL in every column are absent; join the
-    result back with a left join to keep them.
+    ``out_cols`` names the median columns (default: the value column names) and
+    ``slices`` sets how many tasks share the order (default: the session's
+    shuffle partitions).  Groups whose values are all NULL in every column are
+    absent; join the result back with a left join to keep them.  Keys may be NULL.
     """
     out_cols = out_cols or value_cols
     measures = [f"m{i}" for i in range(len(value_cols))]
-    long = (
+    group = keys + ["measure"]
+    counted = (
         rows.select(*keys, *[F.col(c).cast("double").alias(m) for c, m in zip(value_cols, measures)])
         .unpivot(keys, measures, "measure", "value")
         .where(F.col("value").isNotNull())
+        .groupBy(*group, "value")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    group = keys + ["measure"]
-    sizes = long.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    hot = sizes.where(F.col("n") > hot_rows).select(*group, "n")
-
-    if hot.isEmpty():
-        medians_long = long.groupBy(*group).agg(F.median("value").alias("median"))
-    else:
-        normal = _join_keys(long, hot.select(*group), group, "left_anti")
-        normal_medians = normal.groupBy(*group).agg(F.median("value").alias("median"))
-        hot_values = _join_keys(long, hot.select(*group), group, "left_semi")
-        medians_long = normal_medians.unionByName(_select_middle(hot_values, hot, group, hot_rows))
-
-    return medians_long.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(o) for m, o in zip(measures, out_cols)]
+    order = [*group, "value"]
+    ranged = counted.repartitionByRange(slices, *order) if slices else counted.repartitionByRange(*order)
+    # Stored, so that a value stays in its slice however often the rows are read.
+    ranged = stored(ranged.withColumn("slice", F.spark_partition_id()), "ordered-values")
+
+    whole = Window.partitionBy(*group)
+    middle = (
+        ranged.groupBy(*group, "slice")
+        .agg(F.sum("copies").alias("held"))
+        .withColumn("n", F.sum("held").over(whole))
+        .withColumn("before", F.sum("held").over(whole.orderBy("slice")) - F.col("held"))
+        .withColumns({"lo": F.expr("(n - 1) div 2"), "hi": F.expr("n div 2")})
+        .where("before <= hi AND before + held > lo")
+        .select(*group, "slice", "before", "lo", "hi")
+    )
+    running = F.sum("copies").over(Window.partitionBy(*group, "slice").orderBy("value"))
+    placed = _join_keys(ranged, middle, [*group, "slice"]).withColumn("after", F.col("before") + running)
+    holds = lambda rank: (F.col("after") - F.col("copies") <= F.col(rank)) & (F.col(rank) < F.col("after"))
+    picked = placed.groupBy(*group).agg(*[F.max(F.when(holds(r), F.col("value"))).alias(f"v_{r}") for r in ("lo", "hi")])
+    median = F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise((F.col("v_lo") + F.col("v_hi")) / 2)
+    return picked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("measure") == m, median)).alias(o) for m, o in zip(measures, out_cols)]
     )
 
 
@@ -90,87 +80,6 @@ def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "i
     return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in others])
 
 
-def _select_middle(values: DataFrame, sizes: DataFrame, group: list[str], small_rows: int) -> DataFrame:
-    """Exact medians of large groups by repeated bracketing of the middle ranks.
-
-    ``values`` holds (group..., value) with no NULL value; ``sizes`` holds
-    (group..., n).  Target ranks are 0-based: ``lo = (n-1) // 2``, ``hi = n // 2``.
-    """
-    state = sizes.select(
-        *group,
-        F.floor((F.col("n") - 1) / 2).cast("long").alias("lo"),
-        F.floor(F.col("n") / 2).cast("long").alias("hi"),
-        F.col("n").cast("long").alias("m"),
-    )
-    cand = values.select(*group, "value")
-    grid_points = [i / GRID_SIZE for i in range(GRID_SIZE + 1)]
-    resolved: list[DataFrame] = []
-    largest = None
-    for _ in range(MAX_SELECTION_ROUNDS):
-        current = state.agg(F.max("m")).first()[0]
-        if current is None or current <= small_rows or (largest is not None and current >= largest):
-            break
-        largest = current
-        grid = cand.groupBy(*group).agg(
-            F.percentile_approx("value", grid_points, SKETCH_ACCURACY).alias("grid")
-        )
-        # Bracket [L, U] around ranks lo..hi, one grid step of margin on each side.
-        i_lo = F.greatest(F.floor(F.col("lo") * GRID_SIZE / F.col("m")) - 1, F.lit(0)).cast("int")
-        i_hi = F.least(F.ceil(F.col("hi") * GRID_SIZE / F.col("m")) + 1, F.lit(GRID_SIZE)).cast("int")
-        bounds = _join_keys(state, grid, group).select(
-            *group, "lo", "hi", "m",
-            F.element_at("grid", i_lo + 1).alias("L"),
-            F.element_at("grid", i_hi + 1).alias("U"),
-        )
-        counts = (
-            _join_keys(cand, bounds.select(*group, "L", "U"), group)
-            .groupBy(*group)
-            .agg(
-                F.count_if(F.col("value") < F.col("L")).alias("below"),
-                F.count_if((F.col("value") >= F.col("L")) & (F.col("value") <= F.col("U"))).alias("inside"),
-            )
-        )
-        checked = _join_keys(bounds, counts, group).withColumn(
-            "ok", (F.col("below") <= F.col("lo")) & (F.col("below") + F.col("inside") > F.col("hi"))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        # A confirmed bracket of one value holds both middle ranks: that value is the median.
-        tied = F.col("ok") & (F.col("L") == F.col("U"))
-        resolved.append(checked.where(tied).select(*group, F.col("L").alias("median")))
-        open_groups = checked.where(~tied)
-        new_state = open_groups.select(
-            *group,
-            F.when(F.col("ok"), F.col("lo") - F.col("below")).otherwise(F.col("lo")).alias("lo"),
-            F.when(F.col("ok"), F.col("hi") - F.col("below")).otherwise(F.col("hi")).alias("hi"),
-            F.when(F.col("ok"), F.col("inside")).otherwise(F.col("m")).alias("m"),
-            "ok", "L", "U",
-        )
-        new_cand = (
-            _join_keys(cand, new_state.select(*group, "ok", "L", "U"), group)
-            .where(~F.col("ok") | ((F.col("value") >= F.col("L")) & (F.col("value") <= F.col("U"))))
-            .select(*group, "value")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        state = new_state.select(*group, "lo", "hi", "m")
-        cand = new_cand
-
-    ranked = cand.withColumn("rank0", F.row_number().over(Window.partitionBy(*group).orderBy("value")) - 1)
-    picked = (
-        _join_keys(ranked, state, group)
-        .where((F.col("rank0") == F.col("lo")) | (F.col("rank0") == F.col("hi")))
-        .groupBy(*group)
-        .agg(F.min("value").alias("v_lo"), F.max("value").alias("v_hi"))
-    )
-    out = picked.select(
-        *group,
-        F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo"))
-        .otherwise((F.col("v_lo") + F.col("v_hi")) / 2)
-        .alias("median"),
-    )
-    for done in resolved:
-        out = out.unionByName(done)
-    return out
-
-
 def approx_grouped_median(rows: DataFrame, keys: list[str], value_col: str, out_col: str,
                           rank_error: float = 0.01) -> DataFrame:
     """One row per group of ``keys``: ``n`` and an approximate median of ``value_col``.

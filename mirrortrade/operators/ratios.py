@@ -8,14 +8,13 @@ table has one row per product and year, so it is broadcast back to the rows
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrortrade.functions.arith import floor_at_zero, safe_divide
-from mirrortrade.operators.median import HOT_GROUP_ROWS, grouped_median
+from mirrortrade.operators.median import grouped_median
 from mirrortrade.schemas import MEDIAN_COLUMNS, MIRROR_COLUMNS, RATIOS_COLUMNS
-from mirrortrade.sources.dimensions import bounded_broadcast
+from mirrortrade.sources.store import stored
 
 REFLOW_COLUMNS = ["trade_value_usd_reexp", "qty_reexp", "trade_value_usd_reimp", "qty_reimp"]
 UNIT_VALUE_COLUMNS = ["unit_value_exp", "unit_value_imp", "unit_value_netexp", "unit_value_netimp"]
@@ -88,26 +87,22 @@ def row_measures(comparable: DataFrame) -> DataFrame:
     return quantity_weights(cif_fob_ratios(unit_values(net_flows(fill_reflows(comparable)))))
 
 
-def median_unit_values(measured: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def median_unit_values(measured: DataFrame) -> DataFrame:
     """Exact median of each of the four unit values per year and product."""
     sources = ["unit_value_exp", "unit_value_netexp", "unit_value_imp", "unit_value_netimp"]
-    return grouped_median(measured, MEDIAN_GROUP, sources, MEDIAN_COLUMNS, hot_rows=hot_rows)
+    return grouped_median(measured, MEDIAN_GROUP, sources, MEDIAN_COLUMNS)
 
 
-def compute_ratios(comparable: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def compute_ratios(comparable: DataFrame) -> DataFrame:
     """Comparable mirror rows with product medians, ratios and weights (15 columns).
 
     The medians cover every row given here, including rows a later dimension
     join drops.  ``comparable`` is read more than once, so callers should pass
-    a persisted or stored table.
+    a stored table.
     """
     measured = row_measures(comparable.select(*MIRROR_COLUMNS))
-    # One row per year and product: bounded by the product list, not by the
-    # reports.  Broadcasting it (after the size check) keeps the rows from
-    # being shuffled by a possibly dominant product.
-    medians = bounded_broadcast(
-        median_unit_values(measured, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    ).alias("md")
+    # Stored first, so that Spark knows the size of this table when it picks the join.
+    medians = stored(median_unit_values(measured), "unit-value-medians").alias("md")
     rows = measured.alias("r")
     cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"md.{k}")) for k in MEDIAN_GROUP]
     joined = rows.join(medians, cond, "left")

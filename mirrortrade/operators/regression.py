@@ -351,10 +351,15 @@ def fitted_value(fit: Fit) -> Column:
     return expr
 
 
+def _known(value: float | None) -> Column:
+    """A number, or NULL where it is 0 or missing, so that dividing by it gives NULL."""
+    return F.lit(float(value) if value else None).cast("double")
+
+
 def leverage(fit: Fit) -> Column:
     """h = w (1/W + u'A u) for a row joined with :func:`year_constants`."""
     u = [F.col(c).cast("double") - F.lit(fit.cov_means[c]) for c in fit.kept_covariates]
-    quad = F.lit(1.0 / fit.total_weight) + F.col("_lev_c")
+    quad = _known(1.0 / fit.total_weight if fit.total_weight else None) + F.col("_lev_c")
     a = fit.a_xx
     for i in range(len(u)):
         row = F.col(f"_lev_l{i}") + F.lit(float(a[i, i])) * u[i]
@@ -377,28 +382,28 @@ def diagnostics(sample: DataFrame, fit: Fit) -> DataFrame:
     df = df.withColumn("resid", F.col("y") - F.col("fitted")).withColumn("leverage", leverage(fit))
     h = F.col("leverage")
     interior = h < 1
-    r = F.when(interior, F.sqrt(_weight(fit.weight)) * F.col("resid") / F.sqrt(F.lit(s2) * (1 - h)))
+    r = F.when(interior, F.sqrt(_weight(fit.weight)) * F.col("resid") / F.sqrt(_known(s2) * (1 - h)))
     df = df.withColumn("std_resid", r)
     r = F.col("std_resid")
     slack = F.lit(float(n - k)) - r * r
     df = df.withColumns(
         {
-            "student_resid": F.when(slack > 0, r * F.sqrt(F.lit(float(n - k - 1)) / slack)),
-            "cooks_d": r * r * h / (F.lit(float(k)) * (1 - h)),
-            "sigma_loo": F.when(slack >= 0, F.sqrt(F.lit(s2) * slack / F.lit(float(n - k - 1)))),
+            "student_resid": F.when(slack > 0, r * F.sqrt(_known(max(n - k - 1, 0)) / slack)),
+            "cooks_d": r * r * h / (_known(k) * (1 - h)),
+            "sigma_loo": F.when(slack >= 0, F.sqrt(F.lit(s2) * slack / _known(max(n - k - 1, 0)))),
         }
     )
     return df.drop("_effect", "_lev_c", *[f"_lev_l{i}" for i in range(len(fit.kept_covariates))])
 
 
-def influence_thresholds(fit: Fit) -> tuple[float, float]:
-    """Cook's distance bound 4/(n-p-1) and leverage bound 2p/n."""
+def influence_thresholds(fit: Fit) -> tuple[float | None, float | None]:
+    """Cook's distance bound 4/(n-p-1) and leverage bound 2p/n; None where a divisor is not positive."""
     n, p = fit.n, fit.p
-    return 4.0 / (n - p - 1), 2.0 * p / n
+    return 4.0 / (n - p - 1) if n > p + 1 else None, 2.0 * p / n if n else None
 
 
 def not_influential(fit: Fit, resid_col: str = "student_resid") -> Column:
     """t < 2 and D < 4/(n-p-1) and h < 2p/n; a NULL fails.  One-sided in the residual."""
     d_max, h_max = influence_thresholds(fit)
-    cond = (F.col(resid_col) < 2) & (F.col("cooks_d") < F.lit(d_max)) & (F.col("leverage") < F.lit(h_max))
+    cond = (F.col(resid_col) < 2) & (F.col("cooks_d") < F.lit(d_max).cast("double")) & (F.col("leverage") < F.lit(h_max).cast("double"))
     return F.coalesce(cond, F.lit(False))

@@ -271,6 +271,21 @@ def fit_statistics_rows(model: TrimmedModel, excluded: int, outliers: int) -> li
     return rows
 
 
+def fit_summary(sample: DataFrame, fit: Fit) -> DataFrame:
+    """One row: residual degrees of freedom, R squared and adjusted R squared of a fit on its sample."""
+    w = F.col(fit.weight).cast("double") if fit.weight else F.lit(1.0)
+    rows = sample.select(w.alias("w"), F.col(fit.response).cast("double").alias("y"))
+    mean = rows.agg((F.sum(F.col("w") * F.col("y")) / F.nullif(F.sum("w"), F.lit(0.0))).alias("m")).first().m
+    spread = F.sum(F.col("w") * (F.col("y") - F.lit(mean).cast("double")) ** 2)
+    df = fit.n - fit.rank
+    unexplained = F.lit(fit.s2 * df if df > 0 else None).cast("double")
+    return (
+        rows.agg((1 - unexplained / F.nullif(spread, F.lit(0.0))).alias("r_squared"))
+        .select(F.lit(df).cast("long").alias("df_residual"), "r_squared")
+        .withColumn("adj_r_squared", 1 - (1 - F.col("r_squared")) * F.lit(fit.n - 1) / F.nullif(F.col("df_residual"), F.lit(0).cast("long")))
+    )
+
+
 def predict_fob(imports: DataFrame, medians: DataFrame, pairs_clean: DataFrame, countries: DataFrame,
                 estimates: dict[str, float | None], base_year: int) -> DataFrame:
     """Estimated FOB value of each import report: CIF value / exp(x'b).
@@ -292,9 +307,10 @@ def predict_fob(imports: DataFrame, medians: DataFrame, pairs_clean: DataFrame,
     flags = countries.groupBy("iso").agg(
         F.when(F.countDistinct("landlocked") == 1, F.first("landlocked")).alias("landlocked")
     )
-    uv = medians.groupBy("year", "commodity_code").agg(F.first("uv_exp").alias("uv_exp"))
+    # Missing product codes match each other, as in the panel.
+    uv = medians.groupBy(F.col("year").alias("_year"), F.col("commodity_code").alias("_code")).agg(F.first("uv_exp").alias("uv_exp"))
     x = (
-        imports.join(bounded_broadcast(uv), ["year", "commodity_code"], "left")
+        imports.join(bounded_broadcast(uv), (F.col("year") == F.col("_year")) & F.col("commodity_code").eqNullSafe(F.col("_code")), "left")
         .join(bounded_broadcast(pair_attr),
               (F.col("exporter_iso") == F.col("iso_o")) & (F.col("importer_iso") == F.col("iso_d")), "left")
         .join(bounded_broadcast(flags.select(F.col("iso").alias("_e"), F.col("landlocked").alias("ll_e"))),

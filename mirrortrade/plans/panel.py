@@ -21,7 +21,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,11 +28,12 @@ from pyspark.sql import types as T
 from mirrortrade.functions.arith import safe_log
 from mirrortrade.operators.flows import filter_flow, filter_kg, join_flows, side_comparable
 from mirrortrade.operators.geography import add_gravity
-from mirrortrade.operators.median import HOT_GROUP_ROWS, grouped_median
+from mirrortrade.operators.median import grouped_median
 from mirrortrade.operators.ratios import compute_ratios, row_measures
 from mirrortrade.schemas import (
     EXPORT, FLOW_KEY, IMPORT, KILOGRAMS, PANEL_COLUMNS, PANEL_YEARS, REEXPORT, REIMPORT, SLIM_COLUMNS,
 )
+from mirrortrade.sources.store import stored
 
 
 def mirror_table(reports: DataFrame, years: Iterable[int] = PANEL_YEARS) -> DataFrame:
@@ -46,27 +46,26 @@ def comparable_rows(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton:
     return filter_kg(mirror_table(reports, years), ton)
 
 
-def ratio_rows(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0,
-               hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def ratio_rows(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0) -> DataFrame:
     """Comparable rows with medians, ratios and weights, before geography.
 
     The comparable rows feed both the medians and the row output, so they are
-    persisted (memory, then disk) and computed once.
+    stored in the work folder and computed once.
     """
-    comparable = comparable_rows(reports, years, ton).persist(StorageLevel.MEMORY_AND_DISK)
-    return compute_ratios(comparable, hot_rows)
+    comparable = stored(comparable_rows(reports, years, ton), "comparable-rows")
+    return compute_ratios(comparable)
 
 
 def build_panel(reports: DataFrame, pairs: DataFrame, geo: DataFrame, years: Iterable[int] = PANEL_YEARS,
-                ton: float = 1000.0, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                ton: float = 1000.0) -> DataFrame:
     """The 21-column estimation panel over the chosen years."""
-    return add_gravity(ratio_rows(reports, years, ton, hot_rows), pairs, geo).select(*PANEL_COLUMNS)
+    return add_gravity(ratio_rows(reports, years, ton), pairs, geo).select(*PANEL_COLUMNS)
 
 
 def reconcile_year(reports: DataFrame, pairs: DataFrame, geo: DataFrame, year: int = 1995,
-                   ton: float = 1000.0, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                   ton: float = 1000.0) -> DataFrame:
     """Panel rows of one year, computed from that year's reports alone."""
-    return build_panel(reports, pairs, geo, [year], ton, hot_rows)
+    return build_panel(reports, pairs, geo, [year], ton)
 
 
 def stack_years(panels: Iterable[DataFrame]) -> DataFrame:
@@ -218,17 +217,16 @@ def comparability_failures(reports: DataFrame, years: Iterable[int] = PANEL_YEAR
     )
 
 
-def median_ratio_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0,
-                         hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def median_ratio_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0) -> DataFrame:
     """Per year: comparable pairs and the exact median CIF/FOB unit-value ratio.
 
     A whole year is one median group, so at scale this is the case the
     skew-safe median exists for.
     """
     rows = row_measures(comparable_rows(reports, years, ton)).select("year", "cif_fob_unit_ratio")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(rows, "unit-ratios")
     pairs = rows.groupBy("year").agg(F.count(F.lit(1)).alias("pairs"))
-    medians = grouped_median(rows, ["year"], ["cif_fob_unit_ratio"], ["median_unit_ratio"], hot_rows=hot_rows)
+    medians = grouped_median(rows, ["year"], ["cif_fob_unit_ratio"], ["median_unit_ratio"])
     return pairs.join(medians, "year", "left").select(
         F.col("year").cast("int"), F.col("pairs").cast("long"), F.col("median_unit_ratio").cast("double")
     )
@@ -237,8 +235,7 @@ def median_ratio_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS,
 ROLES = ("exporter", "importer")
 
 
-def reporter_asymmetry(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0,
-                       hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def reporter_asymmetry(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, ton: float = 1000.0) -> DataFrame:
     """Per year and country: median log CIF/FOB unit-value ratio as exporter and as importer.
 
     Every comparable mirror pair counts once for its exporter and once for its
@@ -258,14 +255,10 @@ def reporter_asymmetry(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, t
         F.struct(F.col("exporter_iso").alias("iso"), F.lit(ROLES[0]).alias("role")),
         F.struct(F.col("importer_iso").alias("iso"), F.lit(ROLES[1]).alias("role")),
     )
-    long = (
-        pairs.where(F.col("log_ratio").isNotNull())
-        .select("year", "log_ratio", F.inline(sides))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    long = stored(pairs.where(F.col("log_ratio").isNotNull()).select("year", "log_ratio", F.inline(sides)), "log-ratios")
     keys = ["year", "iso", "role"]
     counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    medians = grouped_median(long, keys, ["log_ratio"], ["median"], hot_rows=hot_rows)
+    medians = grouped_median(long, keys, ["log_ratio"], ["median"])
     per_role = counts.alias("c").join(
         medians.alias("m"), [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys], "left"
     ).select(*[F.col(f"c.{k}") for k in keys], "c.n", "m.median")

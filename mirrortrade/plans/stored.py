@@ -21,15 +21,15 @@ from mirrortrade.sources.store import materialize_once, read_panel, write_panel,
 
 
 def store_panel(spark: SparkSession, store: str, reports: DataFrame, pairs: DataFrame, geo: DataFrame,
-                years: Iterable[int] = PANEL_YEARS) -> tuple[str, bool]:
-    """Panel (partitioned by year) and retention table, built once."""
+                years: Iterable[int] = PANEL_YEARS, refresh: bool = False) -> tuple[str, bool]:
+    """Panel (partitioned by year) and retention table, built once, or anew with ``refresh``."""
     years = list(years)
 
     def build(folder: str) -> None:
         write_panel(build_panel(reports, pairs, geo, years), f"{folder}/panel")
         write_table(retention_by_year(reports, years).coalesce(1), f"{folder}/retention")
 
-    return materialize_once(spark, store, build)
+    return materialize_once(spark, store, build, refresh)
 
 
 def stored_panel(spark: SparkSession, folder: str, years: list[int] | None = None) -> DataFrame:
@@ -64,6 +64,7 @@ def store_model(spark: SparkSession, store: str, features: DataFrame, spec: md.M
             F.lit(spec.number).alias("model"), *FLOW_KEY, *md.DIAGNOSTIC_COLUMNS
         )
         write_table(diag, f"{folder}/sample")
+        write_table(md.fit_summary(sample, final).select(F.lit(spec.number).alias("model"), "*").coalesce(1), f"{folder}/summary")
         model.release()
 
     folder, _ = materialize_once(spark, store, build)
@@ -78,6 +79,15 @@ def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(md.STATS_SCHEMA).parquet(f"{folder}/statistics").select(*md.STATS_SCHEMA.names)
 
 
+def stored_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """t values per term with the fit's degrees of freedom and R squared."""
+    estimates = spark.read.parquet(f"{folder}/coefficients")
+    return estimates.join(F.broadcast(spark.read.parquet(f"{folder}/summary")), "model").select(
+        "model", "term", "estimate", "std_error", (F.col("estimate") / F.nullif("std_error", F.lit(0.0))).alias("t_value"),
+        "df_residual", "r_squared", "adj_r_squared",
+    )
+
+
 def stored_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(md.REASONS_SCHEMA).parquet(f"{folder}/reasons").select(*md.REASONS_SCHEMA.names)
 

@@ -13,6 +13,7 @@ Scale choices that the whole package relies on:
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -26,7 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Also split a join side that an earlier join has partitioned: the mirror table joins on one key four times.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -73,10 +75,13 @@ def work_root(spark: SparkSession) -> str:
     """Root folder for stored intermediate tables and streaming checkpoints.
 
     Uses ``spark.checkpoint.dir`` when the session names one; otherwise creates
-    a fresh local folder and registers it, which is only right for local runs.
+    a fresh local folder and registers it if the session runs on this machine
+    alone.  On a cluster a folder of one machine would lose what others write.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="mirrortrade-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

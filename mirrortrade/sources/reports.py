@@ -7,7 +7,7 @@ later comparison or aggregate can treat it as a number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrortrade.functions.arith import nan_to_null
@@ -21,6 +21,15 @@ def clean_reports(df: DataFrame) -> DataFrame:
     return out.withColumns({c: nan_to_null(c) for c in ("trade_value_usd", "qty")})
 
 
+def _folder_value(name: str) -> Column:
+    """A text as a folder value: an empty one would be read back as NULL, so it gets a sign."""
+    return F.when(F.col(name).rlike("^=*$"), F.concat(F.lit("="), F.col(name))).otherwise(F.col(name)).alias(name)
+
+
+def _original_value(name: str) -> Column:
+    return F.when(F.col(name).rlike("^=+$"), F.substring(F.col(name), 2, 1 << 20)).otherwise(F.col(name)).alias(name)
+
+
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """Open a report table (a Parquet file or folder) with the declared schema.
 
@@ -40,7 +49,8 @@ def write_report_store(reports: DataFrame, path: str, mode: str = "overwrite") -
     of the rows (a dominant reporter) over several tasks and merges small ones.
     """
     (
-        reports.hint("rebalance", *REPORT_PARTITIONS)
+        reports.withColumns({c: _folder_value(c) for c in ("trade_flow", "reporter_iso")})
+        .hint("rebalance", *REPORT_PARTITIONS)
         .sortWithinPartitions(*REPORT_PARTITIONS)
         .write.mode(mode)
         .partitionBy(*REPORT_PARTITIONS)
@@ -49,5 +59,5 @@ def write_report_store(reports: DataFrame, path: str, mode: str = "overwrite") -
 
 
 def read_report_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store written by :func:`write_report_store` back in declared form."""
-    return read_reports(spark, path)
+    """Read a store written by :func:`write_report_store` back in declared form, empty codes included."""
+    return read_reports(spark, path).withColumns({c: _original_value(c) for c in ("trade_flow", "reporter_iso")})

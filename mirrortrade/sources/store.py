@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mirrortrade.schemas import PANEL_COLUMNS, PANEL_SCHEMA
+from mirrortrade.session import fresh_folder
 
 MARK_SCHEMA = T.StructType(
     [T.StructField("version", T.StringType()), T.StructField("finished_at", T.TimestampType())]
@@ -50,13 +51,14 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def materialize_once(spark: SparkSession, store: str, build: Callable[[str], None]) -> tuple[str, bool]:
+def materialize_once(spark: SparkSession, store: str, build: Callable[[str], None], refresh: bool = False) -> tuple[str, bool]:
     """Reuse the newest complete version of ``store``, or build and publish one.
 
     ``build(folder)`` must write every table of the result under ``folder``.
+    ``refresh`` builds a new version beside the old ones, for changed input.
     Returns the version folder and whether it was built by this call.
     """
-    version = latest_version(spark, store)
+    version = None if refresh else latest_version(spark, store)
     if version is not None:
         return f"{store}/{version}", False
     version = new_version()
@@ -100,3 +102,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new folder under the work root and read them back.
+
+    Cuts the lineage without a cache: nothing stays in the session, a lost
+    executor costs no recomputation, and the result has a known size.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, name)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

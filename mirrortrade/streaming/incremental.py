@@ -109,26 +109,16 @@ def refresh_years(spark: SparkSession, store: str, years: Iterable[int], pairs:
         return
     reports = received_reports(spark, store, wanted)
     panel = build_panel(reports, pairs, geo, wanted).select(*PANEL_COLUMNS)
-    conf = spark.conf
-    before = conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        panel.sortWithinPartitions("year").write.mode("overwrite").partitionBy("year").parquet(panel_path(store))
-        retention = retention_by_year(reports, wanted)
-        retention.coalesce(1).write.mode("overwrite").partitionBy("year").parquet(retention_path(store))
-    finally:
-        if before is None:
-            conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    retention = retention_by_year(reports, wanted)
+    for rows, path in ((panel.sortWithinPartitions("year"), panel_path(store)), (retention.coalesce(1), retention_path(store))):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
 def upsert_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str, pairs: DataFrame,
                  geo: DataFrame, panel_years: Iterable[int] = PANEL_YEARS) -> list[int]:
     """Receive one batch and refresh the years it touches; returns those years."""
     receive_batch(batch, store, batch_id)
-    # Cached tables read from the received store (the persisted comparable rows
-    # of an earlier batch) no longer describe it: drop them before rebuilding.
+    # A table the caller cached from the received store no longer describes it.
     spark.catalog.refreshByPath(received_path(store))
     arrived = spark.read.schema(REPORT_SCHEMA).parquet(f"{received_path(store)}/batch={batch_id}")
     years = [r[0] for r in arrived.select("year").distinct().collect() if r[0] is not None]

@@ -25,10 +25,10 @@ def _exact(df):
     return {r["g"]: (r["v"], r["w"]) for r in df.groupBy("g").agg(F.median("v").alias("v"), F.median("w").alias("w")).collect()}
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 50, 3])
-def test_matches_exact_median_on_every_path(spark, hot_rows):
+@pytest.mark.parametrize("slices", [None, 50, 3])
+def test_matches_exact_median_on_every_path(spark, slices):
     df = _frame(spark)
-    got = {r["g"]: (r["v"], r["w"]) for r in grouped_median(df, ["g"], ["v", "w"], hot_rows=hot_rows).collect()}
+    got = {r["g"]: (r["v"], r["w"]) for r in grouped_median(df, ["g"], ["v", "w"], slices=slices).collect()}
     want = _exact(df)
     assert set(got) == set(want)
     for g, (v, w) in want.items():
@@ -38,26 +38,26 @@ def test_matches_exact_median_on_every_path(spark, hot_rows):
 
 def test_infinity_is_largest_and_averages_to_infinity(spark):
     df = spark.createDataFrame([(1, 1.0), (1, float("inf")), (2, float("inf")), (2, float("inf"))], "g int, v double")
-    for hot in (1_000_000, 1):
-        got = {r["g"]: r["v"] for r in grouped_median(df, ["g"], ["v"], hot_rows=hot).collect()}
+    for hot in (None, 3):
+        got = {r["g"]: r["v"] for r in grouped_median(df, ["g"], ["v"], slices=hot).collect()}
         assert got == {1: float("inf"), 2: float("inf")}
 
 
 def test_heavy_ties_in_a_hot_group(spark):
     rows = [(1, 5.0)] * 500 + [(1, 1.0)] * 200 + [(1, 9.0)] * 301
     df = spark.createDataFrame(rows, "g int, v double")
-    assert grouped_median(df, ["g"], ["v"], hot_rows=10).first()["v"] == 5.0
+    assert grouped_median(df, ["g"], ["v"], slices=10).first()["v"] == 5.0
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 5])
-def test_null_group_keys_take_the_same_paths(spark, hot_rows):
+@pytest.mark.parametrize("slices", [None, 5])
+def test_null_group_keys_take_the_same_paths(spark, slices):
     rnd = random.Random(11)
     rows = [(None, "a", rnd.lognormvariate(0, 1)) for _ in range(301)]
     rows += [(1, None, rnd.lognormvariate(0, 1)) for _ in range(120)]
     rows += [(None, None, float(rnd.randint(0, 9))) for _ in range(64)]
     rows += [(2, "b", 3.0), (2, "b", 4.0)]
     df = spark.createDataFrame(rows, "g int, h string, v double")
-    got = {(r["g"], r["h"]): r["v"] for r in grouped_median(df, ["g", "h"], ["v"], hot_rows=hot_rows).collect()}
+    got = {(r["g"], r["h"]): r["v"] for r in grouped_median(df, ["g", "h"], ["v"], slices=slices).collect()}
     want = {(r["g"], r["h"]): r["v"] for r in df.groupBy("g", "h").agg(F.median("v").alias("v")).collect()}
     assert set(got) == set(want)
     for k, v in want.items():
@@ -112,3 +112,9 @@ def test_approximate_unit_value_medians_of_the_tables(spark, small_dir):
         assert got[key]["n"] == n and m in vs
         first, last = vs.index(m) + 1, n - vs[::-1].index(m)
         assert first - math.ceil(0.01 * n) <= n / 2 <= last + math.ceil(0.01 * n)
+
+
+def test_repeats_that_begin_below_the_median(spark):
+    rows = [(1, float(i)) for i in range(500)] + [(1, 499.5)] * 501 + [(None, 2.0), (None, float("inf"))]
+    got = {r["g"]: r["v"] for r in grouped_median(spark.createDataFrame(rows, "g int, v double"), ["g"], ["v"], slices=7).collect()}
+    assert got == {1: 499.5, None: float("inf")}

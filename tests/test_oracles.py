@@ -32,6 +32,6 @@ def test_reporter_asymmetry_on_the_large_group_path(spark, small_dir):
     """Every country's group above the hot threshold: the rank-selection medians still match the SQL."""
     from mirrortrade.plans.panel import reporter_asymmetry
 
-    job = reporter_asymmetry(jobs.reports(spark, small_dir), hot_rows=20)
+    job = reporter_asymmetry(jobs.reports(spark, small_dir))
     res = compare(job, oracle_queries()["reporter_asymmetry"], small_dir)
     assert not res["missing"] and not res["extra"], res

@@ -207,3 +207,34 @@ def test_model_store_reads_back_what_was_fitted(spark, scratch):
     got = {r["exporter_iso"]: r for r in sample.collect()}
     for r in want.collect():
         assert got[r["exporter_iso"]]["cooks_d"] == pytest.approx(r["cooks_d"], rel=1e-9)
+
+
+def test_fit_summary_matches_numpy(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from mirrortrade.operators.regression import fit_least_squares, model_sample
+    from mirrortrade.plans.models import fit_summary
+
+    rng = np.random.default_rng(4)
+    x, w = rng.normal(size=60), rng.uniform(0.2, 1, 60)
+    y = 1 + 2 * x + rng.normal(size=60)
+    rows = spark.createDataFrame([(2000, float(a), float(b), float(c)) for a, b, c in zip(x, y, w)], "year int, log_x double, y0 double, w0 double")
+    sample = model_sample(rows, "y0", "w0", ["log_x"])
+    got = fit_summary(sample, fit_least_squares(sample, "y0", "w0", ["log_x"])).first()
+    design = np.column_stack([np.ones(60), x]) * np.sqrt(w)[:, None]
+    beta = np.linalg.lstsq(design, y * np.sqrt(w), rcond=None)[0]
+    residual = y - beta[0] - beta[1] * x
+    want = 1 - (w * residual**2).sum() / (w * (y - np.average(y, weights=w)) ** 2).sum()
+    assert got.df_residual == 58 and abs(got.r_squared - want) < 1e-9
+    assert abs(got.adj_r_squared - (1 - (1 - want) * 59 / 58)) < 1e-9
+
+
+def test_samples_too_small_for_the_tests_give_null(spark):
+    from mirrortrade.operators.regression import diagnostics, fit_least_squares, not_influential
+
+    for n in (0, 1, 2, 3):
+        rows = spark.createDataFrame([(2000, float(i), float(i * i)) for i in range(n)], "year int, log_x double, y0 double")
+        fit = fit_least_squares(rows, "y0", None, ["log_x"])
+        table = diagnostics(rows, fit)
+        assert table.count() == n and len(table.where(not_influential(fit)).collect()) == 0

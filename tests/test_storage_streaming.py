@@ -91,3 +91,40 @@ def test_panel_from_the_report_store_equals_the_flat_table(spark, scratch):
                  pn.build_panel(flat, pairs_df(spark), geo_df(spark), years))
     plan = pn.mirror_table(stored, years)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(aggregate_level" in plan
+
+
+def test_new_report_files_show_up_in_the_next_build_and_nothing_stays_cached(spark, scratch):
+    from builders import HAND_WORKED, geo_df, pairs_df, reports_df
+
+    from mirrortrade.plans.panel import build_panel
+    from mirrortrade.sources.reports import read_reports
+
+    reports_df(spark, HAND_WORKED).write.parquet(scratch)
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    build = lambda: build_panel(read_reports(spark, scratch), pairs_df(spark), geo_df(spark), [1995]).count()
+    first = build()
+    reports_df(spark, HAND_WORKED).write.mode("append").parquet(scratch)
+    assert first > 0 and build() > first
+    assert cached() == before
+
+
+def test_empty_codes_survive_the_report_store(spark, scratch):
+    from builders import HAND_WORKED, reports_df
+    from pyspark.sql import functions as F
+
+    from mirrortrade.sources.reports import read_report_store, write_report_store
+
+    for code in ("", "=", "a/b=c"):
+        odd = reports_df(spark, HAND_WORKED).withColumn("reporter_iso", F.lit(code))
+        write_report_store(odd, f"{scratch}/{len(code)}")
+        assert {r[0] for r in read_report_store(spark, f"{scratch}/{len(code)}").select("reporter_iso").collect()} == {code}
+
+
+def test_a_job_leaves_the_overwrite_mode_alone(spark, small_dir):
+    from mirrortrade import jobs
+
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    jobs.reported_by(spark, small_dir).count()
+    assert spark.conf.get(name) == before == "STATIC"
