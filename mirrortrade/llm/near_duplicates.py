@@ -8,7 +8,7 @@ corrected for chance agreement, sorts most false ones out, and the full shingle
 sets confirm the rest.
 
 Groups of copies stay cheap.  Equal sets are one class from the start.  In each
-band group every class is first compared with one centre only.  What these links
+band group every class is first compared with one central class only.  What these links
 leave apart is joined by rare shingles: two sets above the threshold must share
 one of their rarest ones, and sets that are mostly unique have none to share.
 """
@@ -207,11 +207,13 @@ def near_duplicates(docs: DataFrame, shingling: Shingling = Shingling(), key: st
     classes = stored(found.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id"), F.min_by("registers", "id").alias("registers")), "classes")
     bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * BAND + 1, F.lit(BAND)))))
     banded = classes.select("id", bands.alias("band"))
-    centre = F.min(F.struct(F.xxhash64("id").alias("order"), "id")).id
-    groups = banded.groupBy("band").agg(F.count("*").alias("size"), centre.alias("centre")).where("size > 1")
-    members = stored(banded.join(groups, "band").select("band", "id", "centre"), "band-members")
+    groups = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(banded.join(groups, "band").select("band", "id", "size"), "band-members")
+    # The class that meets most others is nearest to the text that the copies come from.
+    met = members.groupBy("id").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "id").groupBy("band").agg(F.max(F.struct("met", "id")).id.alias("centre"))
 
-    stars = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    stars = members.join(centres, "band").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     stars = stored(_plausible(stars, classes, percent), "pairs")
     ids = members.select("id").distinct()
     sets = stored(_full_sets(docs.select(key, text), ids, shingling, key, text), "shingle-sets")
