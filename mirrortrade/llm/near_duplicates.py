@@ -237,6 +237,10 @@ def near_duplicates(docs: DataFrame, shingling: Shingling = Shingling(), key: st
 
 
 def deduplicate(docs: DataFrame, shingling: Shingling = Shingling(), key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, with its own columns.  A repeated key is kept once."""
-    kept = near_duplicates(docs, shingling, key, text).where("kept").select(key)
-    return docs.join(kept, key, "left_semi").dropDuplicates([key])
+    """One document of each group of near duplicates, with its own columns.
+
+    Rows that repeat both key and text are kept once.  Rows without a key are
+    not known to be copies of others and stay.
+    """
+    named = near_duplicates(docs, shingling, key, text).groupBy(key).agg(F.max("kept").alias("kept"))
+    return docs.join(named.where("NOT kept").select(key), key, "left_anti").dropDuplicates([key, text]).select(*docs.columns)
