@@ -6,13 +6,15 @@ order are repeats.  Each bucket answers with the places of its repeats, and the
 windows they mark are merged into the longest removal intervals.
 
 The documents are shuffled once, into contiguous key ranges, and both passes
-over the text read that shuffle.  A range sends its hashes of one bucket as one
-packed row.  A very frequent passage adds only its hashes to one bucket.
+over the text read that shuffle.  A range settles repeats among its own windows
+itself and sends each distinct hash once, all of one bucket as one packed row.
+So a passage that fills a third of the corpus adds one hash per range to its
+bucket, however often it is copied.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrortrade.llm.ranges import range_edges, range_of, ranges_for
-from mirrortrade.llm.words import SPACED, Words, slices
+from mirrortrade.llm.words import SPACED, slices
 
 #: Bytes of text handled as one range, and as one bucket of hashes.
 RANGE_BYTES = 16 << 20
@@ -28,17 +30,39 @@ RANGE_BYTES = 16 << 20
 _OTHER_BASE = 0xD1342543DE82EF95
 
 
-def _windows(texts: pa.Array, length: int, buckets: int) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each slice of a range: its words, and its windows in bucket order (hash, first word, bucket bounds).
+@dataclass(frozen=True)
+class Windows:
+    """The windows of one range of documents, numbered in corpus order."""
+
+    counts: np.ndarray  # words of each document
+    starts: np.ndarray  # first word of each window
+    again: np.ndarray  # whether an earlier window of the range is equal
+    distinct: np.ndarray  # the other windows, by bucket and hash
+    hashes: np.ndarray  # their hashes
+    bounds: np.ndarray  # where each bucket begins among them
+
+
+def find_windows(texts: pa.ChunkedArray, length: int, buckets: int) -> Windows:
+    """Hash every ``length`` consecutive words of each text.
 
     The bucket comes from a second hash, so its number adds to the bits that tell windows apart.
     """
+    counts, starts, hashes, bucket, done = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int32)], 0
     for words in slices(texts, SPACED):
-        hashes, at = words.runs(length)
-        second, _ = words.runs(length, _OTHER_BASE)
-        bucket = (second % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        yield words, hashes[order], at[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        found, at = words.runs(length)
+        hashes.append(found)
+        bucket.append((words.runs(length, _OTHER_BASE)[0] % np.uint64(buckets)).astype(np.int32))
+        starts.append(at + done)
+        counts.append(words.counts)
+        done += len(words.hashes)
+    value, part = np.concatenate(hashes), np.concatenate(bucket)
+    order = np.lexsort((value, part))  # equal windows stay in corpus order
+    value, part = value[order], part[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (value[1:] != value[:-1]) | (part[1:] != part[:-1])
+    again = np.zeros(len(order), dtype=bool)
+    again[order[~new]] = True
+    return Windows(np.concatenate(counts), np.concatenate(starts), again, order[new], value[new], np.searchsorted(part[new], np.arange(buckets + 1)))
 
 
 def _in_order(table: pa.Table, key: str, text: str) -> pa.Table:
@@ -63,15 +87,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
 
     def send(table: pa.Table) -> pa.Table:
         place = table.column("_range")[0].as_py()
-        rows = []
-        for part, (_, hashes, _, bounds) in enumerate(_windows(_in_order(table, key, text).column(text), window, count)):
-            rows += [(b, place, part, hashes[bounds[b] : bounds[b + 1]].tobytes()) for b in np.flatnonzero(np.diff(bounds))]
-        names = ["bucket", "place", "part", "hashes"]
-        types = [pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-        return pa.table([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 4, types)], names=names)
+        found = find_windows(_in_order(table, key, text).column(text), window, count)
+        filled = np.flatnonzero(np.diff(found.bounds))
+        packed = [found.hashes[found.bounds[b] : found.bounds[b + 1]].tobytes() for b in filled]
+        return pa.table({"bucket": pa.array(filled, pa.int32()), "place": pa.array([place] * len(filled), pa.int32()), "hashes": pa.array(packed, pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("place", "ascending"), ("part", "ascending")])
+        table = table.sort_by("place")
         packed = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]
         hashes = np.concatenate(packed)
         order = np.argsort(hashes, kind="stable")  # equal hashes stay in corpus order
@@ -81,47 +103,43 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
         ends = np.cumsum([len(x) for x in packed])
         marks = [np.packbits(repeated[end - len(x) : end]) for x, end in zip(packed, ends)]
         some = np.array([m.any() for m in marks])
-        answer = table.select(["place", "part", "bucket"]).append_column("marks", pa.array([m.tobytes() for m in marks], pa.binary()))
+        answer = table.select(["place", "bucket"]).append_column("marks", pa.array([m.tobytes() for m in marks], pa.binary()))
         return answer.filter(pa.array(some))
 
     columns = [c for c in docs.columns]
 
     def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
-        marks = {(p, b): m for p, b, m in zip(*(answers.column(c).to_pylist() for c in ("part", "bucket", "marks")))}
         table = _in_order(table, key, text)
-        kept, n_words, n_removed, removed = [], [], [], []
-        for part, (words, _, at, bounds) in enumerate(_windows(table.column(text), window, count)):
-            change = np.zeros(len(words.hashes) + 1, dtype=np.int32)
-            for b in np.flatnonzero(np.diff(bounds)):
-                if packed := marks.get((part, int(b))):
-                    hit = np.unpackbits(np.frombuffer(packed, np.uint8), count=bounds[b + 1] - bounds[b]).astype(bool)
-                    starts = at[bounds[b] : bounds[b + 1]][hit]
-                    change[starts] += 1  # windows start at different words
-                    np.add.at(change, starts + window, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            data = words.data.tobytes()
-            for d in range(len(words)):
-                own = gone[words.first[d] : words.first[d + 1]]
-                tokens = data[words.bounds[d] : words.bounds[d + 1]].split()
-                n_words.append(len(own))
-                if own.any():
-                    edges = np.flatnonzero(np.diff(np.concatenate([[0], own.view(np.int8), [0]])))
-                    removed.append([{"first": int(a), "after": int(z)} for a, z in edges.reshape(-1, 2)])
-                    tokens = [t for t, out in zip(tokens, own.tolist()) if not out]
-                else:
-                    removed.append([])
-                n_removed.append(int(own.sum()))
-                kept.append(b" ".join(tokens))
+        found = find_windows(table.column(text), window, count)
+        again = found.again.copy()
+        for b, packed in zip(answers.column("bucket").to_pylist(), answers.column("marks").to_pylist()):
+            own = found.distinct[found.bounds[b] : found.bounds[b + 1]]
+            again[own[np.unpackbits(np.frombuffer(packed, np.uint8), count=len(own)).astype(bool)]] = True
+        after = np.concatenate([[0], np.cumsum(found.counts)])
+        change = np.zeros(after[-1] + 1, dtype=np.int32)
+        change[found.starts[again]] += 1  # windows start, and end, at different words
+        change[found.starts[again] + window] -= 1
+        gone = np.cumsum(change[:-1]) > 0
+        kept, n_removed, removed = [], [], []
+        for d, content in enumerate(table.column(text).cast(pa.large_binary())):
+            own = gone[after[d] : after[d + 1]]
+            tokens = content.as_py().split()
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], own.view(np.int8), [0]]))) if own.any() else np.empty(0, int)
+            if len(edges):
+                tokens = [t for t, out in zip(tokens, own.tolist()) if not out]
+            removed.append([{"first": int(a), "after": int(z)} for a, z in edges.reshape(-1, 2)])
+            n_removed.append(int(own.sum()))
+            kept.append(b" ".join(tokens))
         intervals = pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())]))
         out = {c: table.column(c) for c in columns}
         out[text] = pa.array(kept, pa.binary()).cast(pa.string())
-        return pa.table({**out, "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "removed": pa.array(removed, intervals)})
+        return pa.table({**out, "n_words": pa.array(found.counts, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "removed": pa.array(removed, intervals)})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     hashes = ranged.select(key, text, "_range") if set(columns) != {key, text} else ranged
     answers = (
-        hashes.groupBy("_range").applyInArrow(send, "bucket int, place int, part int, hashes binary")
-        .groupBy("bucket").applyInArrow(compare, "place int, part int, bucket int, marks binary")
+        hashes.groupBy("_range").applyInArrow(send, "bucket int, place int, hashes binary")
+        .groupBy("bucket").applyInArrow(compare, "place int, bucket int, marks binary")
     )
     return ranged.groupBy("_range").cogroup(answers.groupBy("place")).applyInArrow(
         apply, f"{schema}, n_words long, n_removed long, removed array<struct<first:int, after:int>>"
