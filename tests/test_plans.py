@@ -1,6 +1,7 @@
 """The physical plans have the shape the design relies on."""
 
-from builders import HAND_WORKED, geo_df, pairs_df, reports_df
+from builders import HAND_WORKED, geo_df, pairs_df, report, reports_df
+from pyspark.sql import functions as F
 
 from mirrortrade.operators import flows as fl
 from mirrortrade.plans import panel as pn
@@ -57,3 +58,26 @@ def test_mirror_table_scans_and_shuffles_each_report_side_once(spark, small_dir)
     # of K, so the re-flow joins shuffle nothing else.
     assert final.count("FileScan parquet") == 6
     assert final.count("Exchange hashpartitioning") == 6
+
+
+def test_a_dominant_key_is_split_over_several_tasks(spark):
+    one_of_each = [report("import", "bra", "arg", 11.0, 4.0), report("re-export", "arg", "bra", 1.0, 5.0), report("re-import", "bra", "arg", 2.0, 1.0)]
+    others = [report("export", "arg", "bra", 5.0, 5.0, product=f"{i:06d}") for i in range(50)]
+    copies = reports_df(spark, [report("export", "arg", "bra", 0.0, 5000.0)]).crossJoin(spark.range(0, 40_000, 1, 8))
+    hot = copies.withColumn("trade_value_usd", F.rand(1)).drop("id")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        df = fl.join_flows(hot.unionByName(reports_df(spark, one_of_each + others)))
+        assert len(df.collect()) == 40_050
+        final = _plan(df).split("== Initial Plan ==")[0]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert final.count("skew=true") >= 3
