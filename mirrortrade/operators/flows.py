@@ -9,9 +9,11 @@ NULL-safe equality, so missing key parts match each other and repeated reports
 multiply, exactly as an R ``full_join``/``left_join`` would.
 
 All joins are shuffle joins on K.  K is fine-grained (a country pair, product
-and year), so the hot reporter of the data spreads over many keys; repeated
-copies of one report are the only source of key skew.  Every join is a left or
-anti join, the kinds whose skewed partitions adaptive execution splits.
+and year), so the hot reporter of the data spreads over many keys.  Key skew comes
+from repeated copies of one report and from reports without a product code,
+which share a key per country pair and year.  Every join is a left or anti join,
+the kinds whose skewed partitions adaptive execution splits; the session settings
+let it do so also where a later join reuses the partitioning.
 """
 
 from __future__ import annotations
