@@ -10,6 +10,8 @@ derived from the input folder so that different inputs never share a store.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from mirrortrade.operators import geography as geo_ops
 from mirrortrade.operators import quality as qa
 from mirrortrade.operators import ratios as rt
 from mirrortrade.operators.median import approx_grouped_median
+from mirrortrade.plans import fob
 from mirrortrade.plans import models as md
 from mirrortrade.plans import panel as pn
 from mirrortrade.plans import stored as st
@@ -358,40 +361,38 @@ def model_4(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_coefficients(spark, data_dir, 4)
 
 
+def _of_all_models(spark: SparkSession, data_dir: str, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [read(spark, model_folder(spark, data_dir, number)) for number in md.MODELS])
+
+
 def model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of every round of the four models."""
-    out = None
-    for number in md.MODELS:
-        stats = st.stored_statistics(spark, model_folder(spark, data_dir, number))
-        out = stats if out is None else out.unionByName(stats)
-    return out
+    return _of_all_models(spark, data_dir, st.stored_statistics)
 
 
 def trimming_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and trimming round, rows removed by each influence test, read back from the store."""
-    out = None
-    for number in md.MODELS:
-        reasons = st.stored_reasons(spark, model_folder(spark, data_dir, number))
-        out = reasons if out is None else out.unionByName(reasons)
-    return out
+    return _of_all_models(spark, data_dir, st.stored_reasons)
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored coefficients of the four models, read back."""
-    out = None
-    for number in md.MODELS:
-        coef = st.stored_coefficients(spark, model_folder(spark, data_dir, number))
-        out = coef if out is None else out.unionByName(coef)
-    return out
+    return _of_all_models(spark, data_dir, st.stored_coefficients)
 
 
 def fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored summary of the four trimmed models: t values, degrees of freedom and R squared."""
-    out = None
-    for number in md.MODELS:
-        summary = st.stored_summary(spark, model_folder(spark, data_dir, number))
-        out = summary if out is None else out.unionByName(summary)
-    return out
+    return _of_all_models(spark, data_dir, st.stored_summary)
+
+
+def coefficient_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored covariance matrix of each trimmed model's coefficients, one row per ordered pair of terms."""
+    return _of_all_models(spark, data_dir, st.stored_covariance)
+
+
+def clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the four trimmed models with standard errors clustered by directed country pair."""
+    return _of_all_models(spark, data_dir, st.stored_clustered_errors)
 
 
 def compare_with_published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,11 +412,7 @@ def compare_with_published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_fit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's fourth-fit sample with its diagnostics, read back from the store."""
-    out = None
-    for number in md.MODELS:
-        sample = st.stored_sample(spark, model_folder(spark, data_dir, number))
-        out = sample if out is None else out.unionByName(sample)
-    return out
+    return _of_all_models(spark, data_dir, st.stored_sample)
 
 
 def _first_fit(spark: SparkSession, data_dir: str, number: int = 1):
@@ -465,11 +462,8 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept by the third trim of model 1, with the third fit's diagnostics."""
-    model = md.fit_trimmed(features(spark, data_dir), md.MODELS[1])
-    kept = stored(md.trim_pass(model.samples[2], model.fits[2]), "trimmed-fit")
-    model.release()
-    return kept
+    """Rows kept by the third trim of model 1, with the third fit's diagnostics, read back from the store."""
+    return st.stored_trimmed(spark, model_folder(spark, data_dir, 1))
 
 
 def year_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,20 +481,43 @@ def count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model int, n bigint, outliers bigint")
 
 
+# Estimated FOB values ---------------------------------------------------------------
+
+
+def _margin(spark: SparkSession, data_dir: str, number: int = 1) -> tuple[dict[str, float | None], int | None]:
+    """A stored model's coefficients by term, and its baseline year."""
+    folder = model_folder(spark, data_dir, number)
+    estimates = {r["term"]: r["estimate"] for r in st.stored_coefficients(spark, folder).collect()}
+    return estimates, st.stored_sample(spark, folder).agg(F.min("year")).first()[0]
+
+
+def _dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return geo_ops.country_pairs_clean(pairs(spark, data_dir)), geo_ops.distinct_countries(geo(spark, data_dir))
+
+
 def predict_fob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import reports with FOB values estimated from model 1's trimmed coefficients."""
-    folder = model_folder(spark, data_dir, 1)
-    estimates = {r["term"]: r["estimate"] for r in st.stored_coefficients(spark, folder).collect()}
-    base_year = st.stored_sample(spark, folder).agg(F.min("year")).first()[0]
     imports = fl.flow_role(fl.filter_flow(reports(spark, data_dir)), IMPORT, "imp").select(
         *FLOW_KEY, F.col("trade_value_usd_imp").alias("trade_value_usd")
     )
     panel = st.stored_panel(spark, stored_panel_folder(spark, data_dir))
-    medians = panel.select("year", "commodity_code", "uv_exp").distinct()
-    return md.predict_fob(
-        imports, medians, geo_ops.country_pairs_clean(pairs(spark, data_dir)),
-        geo_ops.distinct_countries(geo(spark, data_dir)), estimates, base_year,
+    medians = stored(panel.select("year", "commodity_code", "uv_exp").distinct(), "panel-medians")
+    return fob.predict_fob(imports, medians, *_dimensions(spark, data_dir), *_margin(spark, data_dir))
+
+
+def reconciled_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One FOB value per trade flow from both sides' latest reports, stored by year and read back."""
+    medians = stored(median_unit_values(spark, data_dir), "unit-value-medians")
+    flows = fob.reconcile_values(
+        fob.latest_values(reports(spark, data_dir)), medians, *_dimensions(spark, data_dir), *_margin(spark, data_dir)
     )
+    return fob.write_reconciled(flows, fresh_folder(spark, "reconciled-trade"))
+
+
+def fob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and year, the median log gap between both sides' values before and after taking out the margin."""
+    panel = st.stored_panel(spark, stored_panel_folder(spark, data_dir))
+    return fob.fob_accuracy(panel, {number: _margin(spark, data_dir, number) for number in md.MODELS})
 
 
 # Report quality and the partitioned report store ---------------------------------

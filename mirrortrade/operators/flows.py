@@ -68,14 +68,15 @@ def drop_pseudo_countries(reports: DataFrame) -> DataFrame:
     return reports.where(_real_country("reporter_iso") & _real_country("partner_iso"))
 
 
-def filter_flow(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, level: int = PRODUCT_LEVEL) -> DataFrame:
+def filter_flow(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, level: int = PRODUCT_LEVEL,
+                extra: Iterable[str] = ()) -> DataFrame:
     """Product-level reports of the panel years between real countries.
 
     Keeps every flow label (the mirror join picks the four it knows) and only
-    the columns the mirror join needs, so the scan reads nothing else.
+    the columns the mirror join needs and ``extra`` ones, so the scan reads nothing else.
     """
     sliced = reports.where((F.col("aggregate_level") == level) & F.col("year").isin(list(years)))
-    return drop_pseudo_countries(sliced).select(*FILTER_FLOW_COLUMNS)
+    return drop_pseudo_countries(sliced).select(*FILTER_FLOW_COLUMNS, *extra)
 
 
 def flow_role(flows: DataFrame, flow: str, suffix: str) -> DataFrame:

@@ -6,9 +6,9 @@ code finds no dimension row.  Dimension rows are not de-duplicated beyond what
 R's ``distinct()`` did: a repeated country pair, or a country with two
 landlocked flags, multiplies the matching panel rows.
 
-The dimensions have one row per country or pair, so they are broadcast after a
-row-count check (:func:`mirrortrade.sources.dimensions.bounded_broadcast`) and
-the large side is never shuffled for these joins.
+The dimensions have one row per country or pair.  Spark broadcasts them while
+their size is below the session's threshold, and then the large side is not
+shuffled for these joins.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from mirrortrade.functions.codes import report_form, unordered_pair
 from mirrortrade.schemas import FLOW_KEY, PAIR_ATTRIBUTES, PANEL_COLUMNS, RATIOS_COLUMNS
-from mirrortrade.sources.dimensions import bounded_broadcast
 
 
 def country_pairs_clean(pairs: DataFrame) -> DataFrame:
@@ -48,14 +47,14 @@ def code_mapping(pairs: DataFrame, geo: DataFrame) -> DataFrame:
 
 def pair_attributes_join(rows: DataFrame, pairs: DataFrame, how: str = "inner") -> DataFrame:
     """Attach distance, contiguity, colony and language to rows by (exporter, importer)."""
-    dim = bounded_broadcast(country_pairs_clean(pairs)).alias("p")
+    dim = country_pairs_clean(pairs).alias("p")
     cond = [F.col("x.exporter_iso") == F.col("p.iso_o"), F.col("x.importer_iso") == F.col("p.iso_d")]
     return rows.alias("x").join(dim, cond, how).select("x.*", *[F.col(f"p.{c}") for c in PAIR_ATTRIBUTES])
 
 
 def landlocked_join(rows: DataFrame, geo: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the exporter's and the importer's landlocked flags."""
-    countries = bounded_broadcast(distinct_countries(geo))
+    countries = distinct_countries(geo)
     rep = countries.select(F.col("iso").alias("_iso_r"), F.col("landlocked").alias("landlocked_reporter"))
     par = countries.select(F.col("iso").alias("_iso_p"), F.col("landlocked").alias("landlocked_partner"))
     out = rows.join(rep, F.col("exporter_iso") == F.col("_iso_r"), how).drop("_iso_r")
@@ -80,8 +79,8 @@ def unmatched_gravity(rows: DataFrame, pairs: DataFrame, geo: DataFrame) -> Data
     The membership tests are semi-joins against de-duplicated code lists, so
     the rows are never multiplied here.
     """
-    pair_keys = bounded_broadcast(country_pairs_clean(pairs).select("iso_o", "iso_d").distinct())
-    codes = bounded_broadcast(distinct_countries(geo).select("iso").distinct())
+    pair_keys = country_pairs_clean(pairs).select("iso_o", "iso_d").distinct()
+    codes = distinct_countries(geo).select("iso").distinct()
     flagged = (
         rows.select(*FLOW_KEY)
         .join(pair_keys.withColumn("_pair", F.lit(True)),
@@ -108,14 +107,11 @@ def unordered_pair_key(panel: DataFrame) -> DataFrame:
 def trade_agreement_flag(panel: DataFrame, agreements: DataFrame) -> DataFrame:
     """Keys, pair key and rta: 1 when an agreement links the pair that year, else 0.
 
-    The agreement table holds one row per year and pair, so it is broadcast
-    after a size check; its rows are reduced to distinct keys first so that a
-    repeated agreement row can never multiply panel rows.
+    Agreements are reduced to distinct keys first, so that a repeated agreement
+    row can never multiply panel rows.
     """
     keyed = unordered_pair_key(panel)
-    rta = bounded_broadcast(
-        agreements.groupBy("year", "country1", "country2").agg(F.max("rta").alias("rta"))
-    ).alias("a")
+    rta = agreements.groupBy("year", "country1", "country2").agg(F.max("rta").alias("rta")).alias("a")
     joined = keyed.alias("k").join(
         rta,
         (F.col("k.year") == F.col("a.year"))

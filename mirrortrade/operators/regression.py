@@ -73,6 +73,9 @@ class Fit:
     rank: int
     s2: float
     total_weight: float
+    # (X'WX)^-1 over the terms that are not aliased.
+    kept_terms: list[str] = field(default_factory=list)
+    inverse: np.ndarray | None = None
     # Diagnostics constants.
     kept_covariates: list[str] = field(default_factory=list)
     cov_means: dict[str, float] = field(default_factory=dict)
@@ -93,6 +96,14 @@ class Fit:
 
         return [(t, plain(self.estimate[t]), plain(self.std_error[t])) for t in self.terms]
 
+    def covariance_rows(self) -> list[tuple[str, str, float | None]]:
+        """Covariance of every ordered pair of coefficients; NULL with an aliased term or without residual freedom."""
+        at = {t: i for i, t in enumerate(self.kept_terms)} if self.n > self.rank else {}
+        return [
+            (a, b, float(self.s2 * self.inverse[at[a], at[b]]) if a in at and b in at else None)
+            for a in self.terms for b in self.terms
+        ]
+
 
 def model_sample(panel_features: DataFrame, response: str, weight: str | None = None,
                  covariates: list[str] = COVARIATES) -> DataFrame:
@@ -271,6 +282,9 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
     est[INTERCEPT] = float(b0)
     var_b0 = 1.0 / W + float(cbar @ A @ cbar)
     se[INTERCEPT] = float(np.sqrt(s2 * var_b0)) if dof > 0 else None
+    inverse = np.empty((k, k))
+    inverse[0, 0], inverse[1:, 1:] = var_b0, A
+    inverse[0, 1:] = inverse[1:, 0] = -(cbar @ A)
     for pos, j in enumerate(kept):
         t = terms[1 + j]
         est[t] = float(beta[pos])
@@ -294,6 +308,7 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
     return Fit(
         response=response, weight=weight, covariates=list(covariates), years=years, terms=terms,
         estimate=est, std_error=se, n=n, p=p, rank=k, s2=s2, total_weight=W,
+        kept_terms=[INTERCEPT] + [terms[1 + j] for j in kept], inverse=inverse,
         kept_covariates=[covariates[j] for j in kept_cov],
         cov_means={covariates[j]: float(grand[j]) for j in kept_cov},
         a_xx=a_xx, year_linear=year_linear, year_constant=year_constant, year_effect=year_effect,
@@ -407,3 +422,42 @@ def not_influential(fit: Fit, resid_col: str = "student_resid") -> Column:
     d_max, h_max = influence_thresholds(fit)
     cond = (F.col(resid_col) < 2) & (F.col("cooks_d") < F.lit(d_max).cast("double")) & (F.col("leverage") < F.lit(h_max).cast("double"))
     return F.coalesce(cond, F.lit(False))
+
+
+def clustered_errors(sample: DataFrame, fit: Fit, cluster: list[str]) -> tuple[dict[str, float], int]:
+    """Standard errors that allow for correlated errors within clusters, and the number of clusters.
+
+    With ``s`` the sum of w e x over a cluster, the variance of coefficient j is
+    the sum over clusters of (row j of A times s) squared, times
+    ``G/(G-1) (n-1)/(n-k)`` for ``G`` clusters.  Rows are first reduced to one
+    ``s`` per cluster, so only these are multiplied by A, and one number per
+    term reaches the driver.  Aliased terms are absent; with one cluster or
+    ``n = k`` all are.
+    """
+    if not fit.n:
+        return {}, 0
+    year_of = {year_term(y): y for y in fit.years}
+    value = {INTERCEPT: F.lit(1.0), **{c: F.col(c).cast("double") for c in fit.kept_covariates}}
+    value |= {t: (F.col("year") == year_of[t]).cast("double") for t in fit.kept_terms if t in year_of}
+    error = _weight(fit.weight) * (F.col(fit.response).cast("double") - fitted_value(fit))
+    scores = (
+        sample.join(year_constants(sample.sparkSession, fit), "year").withColumn("_we", error)
+        .groupBy(*cluster)
+        .agg(*[F.sum(F.col("_we") * value[t]).alias(f"_s{i}") for i, t in enumerate(fit.kept_terms)])
+    )
+    rows = F.array(*[
+        F.struct(F.lit(t).alias("term"), F.array(*[F.lit(float(v)) for v in fit.inverse[i]]).alias("row"))
+        for i, t in enumerate(fit.kept_terms)
+    ])
+    shift = F.aggregate(F.zip_with("score", "t.row", lambda s, a: s * a), F.lit(0.0), lambda total, v: total + v)
+    sums = (
+        scores.select(F.array(*[f"_s{i}" for i in range(fit.rank)]).alias("score"), F.explode(rows).alias("t"))
+        .select("t.term", shift.alias("shift"))
+        .groupBy("term").agg(F.sum(F.col("shift") * F.col("shift")).alias("v"), F.count("*").alias("clusters"))
+        .collect()
+    )
+    n, k, groups = fit.n, fit.rank, sums[0].clusters
+    if groups == 1 or n <= k:
+        return {}, groups
+    scale = groups / (groups - 1) * (n - 1) / (n - k)
+    return {r.term: float(np.sqrt(scale * r.v)) for r in sums}, groups

@@ -21,23 +21,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mirrortrade.functions.arith import safe_divide, safe_log
+from mirrortrade.functions.arith import safe_log
 from mirrortrade.operators.regression import (
     COVARIATES,
     Fit,
+    clustered_errors,
     diagnostics,
     fit_least_squares,
     influence_thresholds,
     model_sample,
     not_influential,
-    year_term,
 )
 from mirrortrade.schemas import FLOW_KEY
-from mirrortrade.sources.dimensions import bounded_broadcast
 
 FEATURE_COLUMNS = FLOW_KEY + ["log_unit_ratio", "log_value_ratio", "log_dist", "log_dist_sq", "log_uv_exp"]
 DIAGNOSTIC_COLUMNS = ["y", "fitted", "resid", "leverage", "std_resid", "student_resid", "cooks_d"]
 
+# What a trimming pass keeps of a row's diagnostics.
+TRIM_COLUMNS = ["y", "leverage", "student_resid", "cooks_d"]
+
 TRIM_ROUNDS = 3
 
 
@@ -104,6 +106,8 @@ class TrimmedModel:
     # reasons[r]: rows, removed, by_residual, by_cooks_distance, by_leverage and
     # by_several of trimming round r + 1 (see :func:`trimming_reasons`).
     reasons: list[tuple[int, ...]] = field(default_factory=list)
+    # Rows kept by the last trim, with the diagnostics that kept them.
+    trimmed: DataFrame | None = None
     # Round tables still cached; :meth:`release` frees them.
     cached: list[DataFrame] = field(default_factory=list)
 
@@ -146,7 +150,7 @@ def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS)
     samples: list[DataFrame] = []
     reasons: list[tuple[int, ...]] = []
     cached: list[DataFrame] = []
-    shift = None
+    trimmed = shift = None
     for r in range(rounds + 1):
         fit = fit_least_squares(sample, spec.response, spec.weight, COVARIATES, shift)
         fits.append(fit)
@@ -160,16 +164,17 @@ def fit_trimmed(features: DataFrame, spec: ModelSpec, rounds: int = TRIM_ROUNDS)
         tests = influence_tests(fit)
         flagged = (
             diagnostics(sample, fit)
-            .select(*base_cols, *[t.alias(name) for name, t in tests.items()])
+            .select(*base_cols, *TRIM_COLUMNS, *[t.alias(name) for name, t in tests.items()])
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         reasons.append(_round_counts(flagged))
         for done in cached:
             done.unpersist()
         cached = [flagged]
-        sample = flagged.where(F.col(TEST_FLAGS[0]) & F.col(TEST_FLAGS[1]) & F.col(TEST_FLAGS[2])).drop(*TEST_FLAGS)
-        shift = fit.means
-    return TrimmedModel(spec, fits, samples, reasons, cached)
+        kept = flagged.where(F.col(TEST_FLAGS[0]) & F.col(TEST_FLAGS[1]) & F.col(TEST_FLAGS[2]))
+        trimmed, sample = kept.select(*FLOW_KEY, *TRIM_COLUMNS), kept.select(*base_cols)
+        shift = fit.means or None  # an empty sample has none
+    return TrimmedModel(spec, fits, samples, reasons, trimmed, cached)
 
 
 REASONS_SCHEMA = T.StructType(
@@ -217,6 +222,20 @@ def coefficients(spark: SparkSession, fit: Fit) -> DataFrame:
     return spark.createDataFrame(fit.coefficient_rows(), COEFFICIENT_SCHEMA)
 
 
+def coefficient_covariance(spark: SparkSession, fit: Fit) -> DataFrame:
+    """Covariance of every ordered pair of terms; NULL with an aliased term."""
+    return spark.createDataFrame(fit.covariance_rows(), "term_1 string, term_2 string, covariance double")
+
+
+def pair_clustered_errors(sample: DataFrame, fit: Fit) -> DataFrame:
+    """Coefficients with standard errors clustered by directed country pair, and the number of pairs."""
+    errors, pairs = clustered_errors(sample, fit, ["exporter_iso", "importer_iso"])
+    rows = [(*row, errors.get(row[0]), pairs) for row in fit.coefficient_rows()]
+    return sample.sparkSession.createDataFrame(
+        rows, "term string, estimate double, std_error double, clustered_std_error double, clusters long"
+    )
+
+
 def diagnostics_table(sample: DataFrame, fit: Fit) -> DataFrame:
     """Keys plus y, fitted, resid, leverage, sigma_loo, cooks_d, std_resid, student_resid."""
     return diagnostics(sample, fit).select(
@@ -226,9 +245,7 @@ def diagnostics_table(sample: DataFrame, fit: Fit) -> DataFrame:
 
 def trim_pass(sample: DataFrame, fit: Fit) -> DataFrame:
     """Rows kept by one trimming pass, with the diagnostics that kept them."""
-    return diagnostics(sample, fit).where(not_influential(fit)).select(
-        *FLOW_KEY, "y", "leverage", "student_resid", "cooks_d"
-    )
+    return diagnostics(sample, fit).where(not_influential(fit)).select(*FLOW_KEY, *TRIM_COLUMNS)
 
 
 def count_outliers(sample: DataFrame, fit: Fit) -> int:
@@ -284,64 +301,3 @@ def fit_summary(sample: DataFrame, fit: Fit) -> DataFrame:
         .select(F.lit(df).cast("long").alias("df_residual"), "r_squared")
         .withColumn("adj_r_squared", 1 - (1 - F.col("r_squared")) * F.lit(fit.n - 1) / F.nullif(F.col("df_residual"), F.lit(0).cast("long")))
     )
-
-
-def predict_fob(imports: DataFrame, medians: DataFrame, pairs_clean: DataFrame, countries: DataFrame,
-                estimates: dict[str, float | None], base_year: int) -> DataFrame:
-    """Estimated FOB value of each import report: CIF value / exp(x'b).
-
-    ``imports`` holds (year, exporter_iso, importer_iso, commodity_code,
-    trade_value_usd); ``medians`` one uv_exp per (year, commodity_code);
-    ``pairs_clean`` and ``countries`` the recoded dimensions; ``estimates``
-    the coefficients by term and ``base_year`` the fit's baseline year.  A
-    covariate with more than one value for a row (a repeated pair with
-    different figures, or a country with two flags) is ambiguous and gives
-    NULL, as does any missing part of x or b.  The dimension and median tables
-    are reduced to one row per key before the joins, so no report is ever
-    multiplied.
-    """
-    pair_attr = pairs_clean.groupBy("iso_o", "iso_d").agg(
-        F.when(F.countDistinct("dist") == 1, F.first("dist")).alias("dist"),
-        F.when(F.countDistinct("contig") == 1, F.first("contig")).alias("contig"),
-    )
-    flags = countries.groupBy("iso").agg(
-        F.when(F.countDistinct("landlocked") == 1, F.first("landlocked")).alias("landlocked")
-    )
-    # Missing product codes match each other, as in the panel.
-    uv = medians.groupBy(F.col("year").alias("_year"), F.col("commodity_code").alias("_code")).agg(F.first("uv_exp").alias("uv_exp"))
-    x = (
-        imports.join(bounded_broadcast(uv), (F.col("year") == F.col("_year")) & F.col("commodity_code").eqNullSafe(F.col("_code")), "left")
-        .join(bounded_broadcast(pair_attr),
-              (F.col("exporter_iso") == F.col("iso_o")) & (F.col("importer_iso") == F.col("iso_d")), "left")
-        .join(bounded_broadcast(flags.select(F.col("iso").alias("_e"), F.col("landlocked").alias("ll_e"))),
-              F.col("exporter_iso") == F.col("_e"), "left")
-        .join(bounded_broadcast(flags.select(F.col("iso").alias("_i"), F.col("landlocked").alias("ll_i"))),
-              F.col("importer_iso") == F.col("_i"), "left")
-    )
-    log_dist = safe_log("dist")
-    values = {
-        "log_dist": log_dist,
-        "log_dist_sq": log_dist * log_dist,
-        "log_uv_exp": safe_log("uv_exp"),
-        "contig": F.col("contig").cast("double"),
-        "landlocked_reporter": F.col("ll_e").cast("double"),
-        "landlocked_partner": F.col("ll_i").cast("double"),
-    }
-    null = F.lit(None).cast("double")
-    b0 = estimates.get("(Intercept)")
-    xb = F.lit(b0) if b0 is not None else null
-    for c in COVARIATES:
-        b = estimates.get(c)
-        xb = xb + (values[c] * F.lit(b) if b is not None else null)
-    # The year term: 0 for the baseline year, the dummy's estimate for the
-    # others, NULL for a year without a coefficient.
-    year_expr = F.when(F.col("year") == base_year, F.lit(0.0))
-    for term, est in estimates.items():
-        if term.startswith("year") and est is not None:
-            year_expr = year_expr.when(F.col("year") == int(term[4:]), F.lit(est))
-    xb = xb + year_expr
-    return x.select(
-        *FLOW_KEY,
-        F.col("trade_value_usd"),
-        safe_divide(F.col("trade_value_usd"), F.exp(xb)).alias("fob_value_usd"),
-    )

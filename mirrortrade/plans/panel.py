@@ -83,7 +83,7 @@ def years_frame(spark: SparkSession, years: Iterable[int]) -> DataFrame:
     return spark.createDataFrame([(int(y),) for y in years], schema)
 
 
-def _flow_keyed(flows: DataFrame, *extra: Column) -> DataFrame:
+def flow_keyed(flows: DataFrame, *extra: Column) -> DataFrame:
     """Reports of :func:`filter_flow` keyed by K, with their flow label as ``flow``."""
     flow = F.col("trade_flow")
     exporter_side = flow.isin(EXPORT, REEXPORT)
@@ -113,7 +113,7 @@ def retention_by_year(reports: DataFrame, years: Iterable[int] = PANEL_YEARS, to
     repeated.
     """
     years = list(years)
-    keyed = _flow_keyed(filter_flow(reports, years), F.coalesce(side_comparable(ton), F.lit(False)).alias("passes"))
+    keyed = flow_keyed(filter_flow(reports, years), F.coalesce(side_comparable(ton), F.lit(False)).alias("passes"))
     per_key = keyed.groupBy(*FLOW_KEY).agg(
         F.count_if(F.col("flow") == EXPORT).alias("ne"),
         F.count_if(F.col("flow") == IMPORT).alias("ni"),
@@ -177,7 +177,7 @@ def comparability_failures(reports: DataFrame, years: Iterable[int] = PANEL_YEAR
     by one side only stops every row at the first test.  One aggregation per
     key, combined map-side, whatever the number of repeated reports.
     """
-    keyed = _flow_keyed(filter_flow(reports, years), first_failed_test(ton).alias("stage"))
+    keyed = flow_keyed(filter_flow(reports, years), first_failed_test(ton).alias("stage"))
     flow, stage = F.col("flow"), F.col("stage")
     stages = range(1, len(COMPARABILITY_TESTS) + 1)
     per_key = keyed.groupBy(*FLOW_KEY).agg(

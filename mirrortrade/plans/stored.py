@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mirrortrade.plans import models as md
 from mirrortrade.plans.panel import build_panel, retention_by_year, slim_extract
 from mirrortrade.schemas import FLOW_KEY, PANEL_YEARS, RETENTION_SCHEMA
-from mirrortrade.sources.store import materialize_once, read_panel, write_panel, write_table
+from mirrortrade.sources.store import complete_versions, materialize_once, read_panel, write_panel, write_table
 
 
 def store_panel(spark: SparkSession, store: str, reports: DataFrame, pairs: DataFrame, geo: DataFrame,
@@ -46,31 +46,68 @@ def store_slim_extract(spark: SparkSession, store: str, panel: DataFrame) -> str
     return folder
 
 
+def write_model(folder: str, features: DataFrame, spec: md.ModelSpec) -> None:
+    """Fit one trimmed model and write its coefficients, statistics and final sample under ``folder``."""
+    spark = features.sparkSession
+    model = md.fit_trimmed(features, spec)
+    final, sample = model.final, model.samples[-1]
+    excluded = features.count() - model.fits[0].n
+    outliers = md.count_outliers(sample, final)
+    tables = {
+        "coefficients": md.coefficients(spark, final),
+        "summary": md.fit_summary(sample, final),
+        "covariance": md.coefficient_covariance(spark, final),
+        "clustered": md.pair_clustered_errors(sample, final),
+    }
+    for name, table in tables.items():
+        write_table(table.select(F.lit(spec.number).alias("model"), "*").coalesce(1), f"{folder}/{name}")
+    stats = spark.createDataFrame(md.fit_statistics_rows(model, excluded, outliers), md.STATS_SCHEMA)
+    write_table(stats.coalesce(1), f"{folder}/statistics")
+    write_table(md.trimming_reasons(spark, model).coalesce(1), f"{folder}/reasons")
+    diag = md.diagnostics(sample, final).select(F.lit(spec.number).alias("model"), *FLOW_KEY, *md.DIAGNOSTIC_COLUMNS)
+    write_table(diag, f"{folder}/sample")
+    write_table(model.trimmed, f"{folder}/trimmed")
+    model.release()
+
+
 def store_model(spark: SparkSession, store: str, features: DataFrame, spec: md.ModelSpec) -> str:
-    """Fit one trimmed model and store coefficients, fit statistics and the final sample."""
+    """The complete store of one trimmed model, fitted if there is none."""
+    folder, _ = materialize_once(spark, store, lambda f: write_model(f, features, spec))
+    return folder
+
+
+def store_release(spark: SparkSession, store: str, panel: DataFrame, retention: DataFrame) -> str:
+    """A new version of all results that follow from a panel, beside the earlier ones.
+
+    Writes the panel, its retention table, the slim extract and the four models
+    fitted on the panel as stored, and marks the version complete last.  The
+    panel may come from a full build or from a store kept current by batches or
+    a stream.
+    """
 
     def build(folder: str) -> None:
-        model = md.fit_trimmed(features, spec)
-        final = model.final
-        sample = model.samples[-1]
-        excluded = features.count() - model.fits[0].n
-        outliers = md.count_outliers(sample, final)
-        coef = md.coefficients(spark, final).select(F.lit(spec.number).alias("model"), "*")
-        write_table(coef.coalesce(1), f"{folder}/coefficients")
-        stats = spark.createDataFrame(md.fit_statistics_rows(model, excluded, outliers), md.STATS_SCHEMA)
-        write_table(stats.coalesce(1), f"{folder}/statistics")
-        write_table(md.trimming_reasons(spark, model).coalesce(1), f"{folder}/reasons")
-        diag = md.diagnostics(sample, final).select(
-            F.lit(spec.number).alias("model"), *FLOW_KEY, *md.DIAGNOSTIC_COLUMNS
-        )
-        write_table(diag, f"{folder}/sample")
-        write_table(md.fit_summary(sample, final).select(F.lit(spec.number).alias("model"), "*").coalesce(1), f"{folder}/summary")
-        model.release()
-
-    folder, _ = materialize_once(spark, store, build)
+        write_panel(panel, f"{folder}/panel")
+        write_table(retention.coalesce(1), f"{folder}/retention")
+        kept = stored_panel(spark, folder)
+        write_table(slim_extract(kept), f"{folder}/extract")
+        features = md.model_features(kept)
+        for number, spec in md.MODELS.items():
+            write_model(f"{folder}/model-{number}", features, spec)
+        features.unpersist()
+
+    folder, _ = materialize_once(spark, store, build, refresh=True)
     return folder
 
 
+def released_coefficients(spark: SparkSession, store: str) -> DataFrame:
+    """Coefficients of the four models in every complete version of a release store, numbered from 1 by age."""
+    out = spark.createDataFrame([], "version int, model int, term string, estimate double, std_error double")
+    for number, version in enumerate(complete_versions(spark, store), start=1):
+        found = spark.read.parquet(*[f"{store}/{version}/model-{m}/coefficients" for m in md.MODELS])
+        out = out.unionByName(found.select(F.lit(number).alias("version"), "model", "term", "estimate", "std_error"))
+    return out
+
+
 def stored_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/coefficients").select("model", "term", "estimate", "std_error")
 
@@ -94,3 +131,16 @@ def stored_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_sample(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sample").select("model", *FLOW_KEY, *md.DIAGNOSTIC_COLUMNS)
+
+
+def stored_trimmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept by a model's last trim, with the diagnostics that kept them."""
+    return spark.read.parquet(f"{folder}/trimmed").select(*FLOW_KEY, *md.TRIM_COLUMNS)
+
+
+def stored_covariance(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/covariance").select("model", "term_1", "term_2", "covariance")
+
+
+def stored_clustered_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/clustered").select("model", "term", "estimate", "std_error", "clustered_std_error", "clusters")

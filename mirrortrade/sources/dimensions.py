@@ -1,8 +1,8 @@
 """Country dimensions: pair attributes, landlocked status and trade agreements.
 
 These tables have one row per country or country pair, so their size is fixed
-by the number of countries, not by the volume of reports.  Joins against them
-are broadcast only after :func:`bounded_broadcast` has checked the row count.
+by the number of countries, not by the volume of reports.  Spark knows that
+size from the files and broadcasts them while it is below the session's threshold.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from mirrortrade.schemas import AGREEMENTS_SCHEMA, COUNTRY_GEO_SCHEMA, COUNTRY_PAIRS_SCHEMA
 
-# Largest dimension that may be broadcast to every executor.  Every country
-# pair of the world is well under 100,000 rows.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def _declared(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -31,15 +27,3 @@ def read_country_geo(spark: SparkSession, path: str) -> DataFrame:
 
 def read_agreements(spark: SparkSession, path: str) -> DataFrame:
     return _declared(spark.read.parquet(path), AGREEMENTS_SCHEMA)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast if it holds at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unmarked and joins by shuffle, with adaptive execution still free to
-    choose a broadcast at runtime.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

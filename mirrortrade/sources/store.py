@@ -31,14 +31,18 @@ MARK_SCHEMA = T.StructType(
 )
 
 
-def latest_version(spark: SparkSession, store: str) -> str | None:
-    """The newest version of ``store`` marked complete, or None."""
+def complete_versions(spark: SparkSession, store: str) -> list[str]:
+    """The versions of ``store`` marked complete, oldest first."""
     try:
         marks = spark.read.schema(MARK_SCHEMA).parquet(f"{store}/marks")
-        row = marks.orderBy(F.col("finished_at").desc(), F.col("version").desc()).select("version").first()
+        return [r.version for r in marks.orderBy("finished_at", "version").collect()]  # one row per build
     except AnalysisException:
-        return None
-    return row[0] if row else None
+        return []
+
+
+def latest_version(spark: SparkSession, store: str) -> str | None:
+    """The newest version of ``store`` marked complete, or None."""
+    return next(reversed(complete_versions(spark, store)), None)
 
 
 def mark_complete(spark: SparkSession, store: str, version: str) -> None:

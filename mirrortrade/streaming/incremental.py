@@ -101,22 +101,26 @@ def stored_panel(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], PANEL_SCHEMA)
 
 
-def refresh_years(spark: SparkSession, store: str, years: Iterable[int], pairs: DataFrame, geo: DataFrame,
+def refresh_years(spark: SparkSession, store: str, years: Iterable[int], pairs: DataFrame | None, geo: DataFrame | None,
                   panel_years: Iterable[int] = PANEL_YEARS) -> None:
-    """Rebuild the given years of the panel and retention table from all received reports."""
+    """Rebuild the given years of the panel and retention table from all received reports.
+
+    Without the dimensions ``pairs`` and ``geo`` only the retention table is kept.
+    """
     wanted = sorted({int(y) for y in years} & {int(y) for y in panel_years})
     if not wanted:
         return
     reports = received_reports(spark, store, wanted)
-    panel = build_panel(reports, pairs, geo, wanted).select(*PANEL_COLUMNS)
-    retention = retention_by_year(reports, wanted)
-    for rows, path in ((panel.sortWithinPartitions("year"), panel_path(store)), (retention.coalesce(1), retention_path(store))):
+    tables = {retention_path(store): retention_by_year(reports, wanted).coalesce(1)}
+    if pairs is not None and geo is not None:
+        tables[panel_path(store)] = build_panel(reports, pairs, geo, wanted).select(*PANEL_COLUMNS).hint("rebalance", "year")
+    for path, rows in tables.items():
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
-def upsert_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str, pairs: DataFrame,
-                 geo: DataFrame, panel_years: Iterable[int] = PANEL_YEARS) -> list[int]:
-    """Receive one batch and refresh the years it touches; returns those years."""
+def upsert_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str, pairs: DataFrame | None = None,
+                 geo: DataFrame | None = None, panel_years: Iterable[int] = PANEL_YEARS) -> list[int]:
+    """Receive one batch and refresh the years it touches (see :func:`refresh_years`); returns those years."""
     receive_batch(batch, store, batch_id)
     # A table the caller cached from the received store no longer describes it.
     spark.catalog.refreshByPath(received_path(store))
@@ -126,8 +130,8 @@ def upsert_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: st
     return sorted(years)
 
 
-def start_panel_stream(spark: SparkSession, source: str, store: str, checkpoint: str, pairs: DataFrame,
-                       geo: DataFrame, files_per_batch: int = 1, available_now: bool = True,
+def start_panel_stream(spark: SparkSession, source: str, store: str, checkpoint: str, pairs: DataFrame | None = None,
+                       geo: DataFrame | None = None, files_per_batch: int = 1, available_now: bool = True,
                        panel_years: Iterable[int] = PANEL_YEARS) -> StreamingQuery:
     """Stream report files from ``source`` into the stored panel and retention table.
 

@@ -210,7 +210,7 @@ def test_comparability_failures_count_what_the_mirror_table_holds(spark, hand):
 
 
 def test_fob_prediction_rules(spark):
-    from mirrortrade.plans.models import predict_fob
+    from mirrortrade.plans.fob import predict_fob
 
     # Made-up coefficients and reports.
     estimates = {"(Intercept)": 0.1, "log_dist": 0.02, "log_dist_sq": 0.001, "log_uv_exp": -0.01, "contig": None,

@@ -238,3 +238,33 @@ def test_samples_too_small_for_the_tests_give_null(spark):
         fit = fit_least_squares(rows, "y0", None, ["log_x"])
         table = diagnostics(rows, fit)
         assert table.count() == n and len(table.where(not_influential(fit)).collect()) == 0
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_covariance_and_clustered_errors_match_numpy(spark, weighted):
+    from mirrortrade.operators.regression import clustered_errors
+
+    rows = [(*r[:1], f"e{i % 9}", f"i{i % 4}", *r[3:]) for i, r in enumerate(_data(np.random.default_rng(11), contig_zero=True))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    fit = fit_least_squares(df, "y", "w" if weighted else None)
+    b, _, _, covs = _numpy_fit(rows, weighted)
+    years = sorted({r[0] for r in rows})
+    X = np.array([[1.0] + [r[5 + c] for c in covs] + [float(r[0] == y) for y in years[1:]] for r in rows])
+    w = np.array([r[11] for r in rows]) if weighted else np.ones(len(rows))
+    e = np.array([r[4] for r in rows]) - X @ b
+    A = np.linalg.inv(X.T @ (X * w[:, None]))
+    n, k = X.shape
+    kept = [t for t in fit.terms if fit.estimate[t] is not None]
+    got = {(a, b): v for a, b, v in fit.covariance_rows()}
+    want = (w * e * e).sum() / (n - k) * A
+    assert np.allclose([[got[a, b] for b in kept] for a in kept], want, rtol=1e-6, atol=1e-12)
+    assert len(got) == len(fit.terms) ** 2 and got["contig", "log_dist"] is None is got["contig", "contig"]
+
+    names = [r[1:3] for r in rows]
+    M = sum(np.outer(s, s) for c in set(names) for s in [(X * (w * e)[:, None])[[x == c for x in names]].sum(axis=0)])
+    groups = len(set(names))
+    errors, found = clustered_errors(df, fit, ["exporter_iso", "importer_iso"])
+    want = np.sqrt(np.diag(A @ M @ A) * groups / (groups - 1) * (n - 1) / (n - k))
+    assert found == groups == 36 and set(errors) == set(kept)
+    assert np.allclose([errors[t] for t in kept], want, rtol=1e-6)
+    assert clustered_errors(df, fit, ["commodity_code"]) == ({}, 1)

@@ -128,3 +128,26 @@ def test_a_job_leaves_the_overwrite_mode_alone(spark, small_dir):
     before = spark.conf.get(name)
     jobs.reported_by(spark, small_dir).count()
     assert spark.conf.get(name) == before == "STATIC"
+
+
+def test_releases_keep_earlier_versions(spark, scratch):
+    """Models fitted on a panel that batches keep current; a new version leaves the one before as it was."""
+    from mirrortrade.plans.stored import released_coefficients, store_release, stored_panel
+
+    p, g, folders = pairs_df(spark), geo_df(spark), []
+    received, store = f"{scratch}/received", f"{scratch}/releases"
+    later = [report(r[1], r[3], r[4], r[6], r[8], year=1996) for r in HAND_WORKED]
+    first = None
+    for name, rows in (("a", HAND_WORKED), ("b", later)):
+        inc.upsert_batch(spark, received, reports_df(spark, rows), name, p, g)
+        folders.append(store_release(spark, store, inc.stored_panel(spark, received), inc.stored_retention(spark, received)))
+        got = released_coefficients(spark, store).toPandas()
+        first = got if first is None else first
+    assert len(got[got["version"] == 1]) == len(first) and set(got["version"]) == {1, 2} and set(got["model"]) == {1, 2, 3, 4}
+    assert 0 < 2 * stored_panel(spark, folders[0]).count() == stored_panel(spark, folders[1]).count()
+
+
+def test_retention_alone_needs_no_dimensions(spark, scratch):
+    inc.upsert_batch(spark, scratch, reports_df(spark, HAND_WORKED), "0")
+    kept = {r.year: r.rows_after for r in inc.stored_retention(spark, scratch).collect()}
+    assert kept[1995] == 4 and not os.path.exists(local_path(inc.panel_path(scratch)))
