@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,34 +21,46 @@ from mirrortrade.llm.ranges import range_edges, range_of, ranges_for
 from mirrortrade.llm.words import SPACED, mix, slices
 
 SAMPLES = 64
-#: Terms are hashed to so many kinds, each with its own random draws.
-TERM_KINDS = 1 << 16
+#: Terms whose random draws are held at once.
+BLOCK = 1 << 10
 #: Bytes of text in one key range.
 RANGE_BYTES = 16 << 20
 
 
-@lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """r and c from Gamma(2, 1) and beta from [0, 1) for each kind of term and sample, and the value at weight 1."""
-    rng = np.random.default_rng(20_11)
-    shape = (TERM_KINDS, SAMPLES)
-    r, c = (rng.standard_gamma(2, shape, dtype=np.float32) + np.float32(1e-6) for _ in range(2))
-    beta = rng.random(shape, dtype=np.float32)
-    return r, c, beta, np.log(c) + r * (beta - 1)
+#: Odd multipliers of four sets of draws; a product's two halves serve two samples.
+_MULTIPLIERS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64).reshape(4, SAMPLES // 2)) | np.uint64(1)
 
 
-def _sample_values(kinds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logarithm of the sampling value of each term; the least one of a text is its sample.
+def _uniform(terms: np.ndarray, draw: int) -> np.ndarray:
+    """A draw from (0, 1] for each term and sample, from all 64 bits of the term's hash."""
+    bits = terms[:, None] * _MULTIPLIERS[draw]
+    bits ^= bits >> np.uint64(32)
+    bits *= np.uint64(0xD6E8FEB86659FD93)
+    uniform = bits.view(np.uint32).astype(np.float32)
+    uniform += np.float32(0.5)
+    uniform *= np.float32(2**-32)
+    return uniform
 
-    With weight w and t = floor(log(w) / r + beta) it is log(c) - r (t - beta) - r.
+
+def _sample_values(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sampling value of each term; the least one of a text is its sample.
+
+    With r and c from Gamma(2, 1), beta from [0, 1), weight w and
+    t = floor(log(w) / r + beta) it is c exp(-r (t - beta) - r).  For uniform u
+    and v, r = -log(u v) and beta = log(u) / log(u v) are such draws and
+    independent, which makes the value c v exp(-r t), and c v at weight 1.
     """
-    r, c, beta, single = _draws()
-    values = single[kinds]
+    v = _uniform(terms, 0)
+    values = _uniform(terms, 1)
+    values *= _uniform(terms, 2)
+    np.log(values, out=values)
+    values *= -v
     heavy = np.flatnonzero(weights > 1)
     if len(heavy):
-        k = kinds[heavy]
-        steps = np.floor(np.log(weights[heavy], dtype=np.float32)[:, None] / r[k] + beta[k])
-        values[heavy] = np.where(steps == 0, values[heavy], np.log(c[k]) - r[k] * (steps - beta[k] + 1))
+        begin = -np.log(_uniform(terms[heavy], 3))
+        r = begin - np.log(v[heavy])
+        steps = np.floor((np.log(weights[heavy], dtype=np.float32)[:, None] + begin) / r)
+        values[heavy] *= np.exp(-r * steps)
     return values
 
 
@@ -60,14 +71,17 @@ def signatures(texts: pa.Array) -> np.ndarray:
         pairs, at = words.runs(2)
         lone = np.flatnonzero(words.counts == 1)  # a single word stands for itself
         terms = np.concatenate([pairs, words.hashes[words.first[lone]]])
-        owner = np.concatenate([np.searchsorted(words.first, at, side="right") - 1, lone]).astype(np.uint64)
-        found, weights = np.unique(owner * np.uint64(TERM_KINDS) + terms % np.uint64(TERM_KINDS), return_counts=True)
-        kinds, owner = (found % np.uint64(TERM_KINDS)).astype(np.int64), (found // np.uint64(TERM_KINDS)).astype(np.int64)
+        owner = np.concatenate([np.searchsorted(words.first, at, side="right") - 1, lone])
+        order = np.lexsort((terms, owner))
+        terms, owner = terms[order], owner[order]
+        begins = np.flatnonzero(np.concatenate([[True], (np.diff(terms) != 0) | (np.diff(owner) != 0)])[: len(terms)])
+        weights = np.diff(begins, append=len(terms))
+        terms, owner = terms[begins], owner[begins]
         least = np.full((len(words), SAMPLES), np.inf, dtype=np.float32)
-        for begin in range(0, len(kinds), 1 << 15):
-            part = slice(begin, begin + (1 << 15))
+        for begin in range(0, len(terms), BLOCK):
+            part = slice(begin, begin + BLOCK)
             documents, starts = np.unique(owner[part], return_index=True)
-            low = np.minimum.reduceat(_sample_values(kinds[part], weights[part]), starts, axis=0)
+            low = np.minimum.reduceat(_sample_values(terms[part], weights[part]), starts, axis=0)
             least[documents] = np.minimum(least[documents], low)
         samples = (mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
         samples[words.counts == 0] = 0xFFFF
