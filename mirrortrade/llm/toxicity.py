@@ -1,7 +1,9 @@
 """Score documents for toxicity with a recurrent network over words and characters.
 
 Each word enters as five numbers: how much more often the word itself, and its
-character pieces, occur in toxic than in other labelled documents.  A
+character pieces, occur in toxic than in other labelled documents.  A long word,
+or a run of text in a script without spaces, enters as several overlapping units
+that together hold its pieces at every position.  A
 bidirectional gated recurrent network with attention pooling reads overlapping
 windows of words.  A document's score is that of its worst window, so a single
 passage in a long text is found.
@@ -21,6 +23,8 @@ from mirrortrade.llm.words import ALPHANUMERIC, Words, slices
 
 #: Bytes of a character piece.
 PIECE = 4
+#: Bytes of a unit, and from one unit's start to the next; four pieces then cover every position.
+UNIT, UNIT_STEP = 7, 4
 INPUTS = 5
 
 
@@ -46,13 +50,18 @@ class ToxicityModel:
     parameters: Parameters
 
 
-def _kinds(words: Words, bits: int) -> np.ndarray:
-    """Table places of each word, its three first pieces and its last piece."""
-    starts, ends = words.starts, words.ends
-    columns = [words.hashes]
-    for begin in (starts, np.minimum(starts + 1, ends), np.minimum(starts + 2, ends), np.maximum(starts, ends - PIECE)):
+def _units(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Table places of each unit's word and four pieces, and the number of units of each document."""
+    number = 1 + np.maximum(0, -(-(words.ends - words.starts - UNIT) // UNIT_STEP))
+    before = np.concatenate([[0], np.cumsum(number)])
+    word = np.repeat(np.arange(len(number)), number)
+    starts = words.starts[word] + (np.arange(len(word)) - before[word]) * UNIT_STEP
+    ends = np.minimum(starts + UNIT, words.ends[word])
+    columns = [words.hashes[word]]
+    for shift in range(UNIT_STEP):
+        begin = np.minimum(starts + shift, np.maximum(starts, ends - PIECE))
         columns.append(words.pieces(begin, np.minimum(begin + PIECE, ends)) ^ np.uint64(0x5555))
-    return (np.stack(columns, axis=1) >> np.uint64(64 - bits)).astype(np.int32)
+    return (np.stack(columns, axis=1) >> np.uint64(64 - bits)).astype(np.int32), np.diff(before[words.first])
 
 
 def _windows(counts: np.ndarray, first: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,11 +108,11 @@ def fit_network(texts: list[str], toxic: np.ndarray, settings: ToxicitySettings
     tallies = np.zeros((2, settings.folds, size), np.float32)  # texts of each label and fold that have a word or piece
     parts, done = [], 0
     for words in slices(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True):
-        found = _kinds(words, settings.table_bits)
-        seen = np.unique((np.repeat(np.arange(len(words)), words.counts)[:, None] * size + found).ravel())
+        found, units = _units(words, settings.table_bits)
+        seen = np.unique((np.repeat(np.arange(len(words)), units)[:, None] * size + found).ravel())
         document = done + seen // size
         np.add.at(tallies, (toxic[document].astype(int), fold[document], seen % size), 1)
-        parts.append((found, words.counts))
+        parts.append((found, units))
         done += len(words)
     parameters = new_parameters(INPUTS, settings.hidden, settings.seed)
     if not parts or toxic.min() == toxic.max():  # nothing to tell apart: every text is as likely as the label
@@ -159,8 +168,9 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     for words in slices(texts, ALPHANUMERIC, lower=True):
         worst = np.full(len(words), -np.inf, np.float32)
         if len(words.hashes):
-            owner, starts, lengths = _windows(words.counts, words.first[:-1], model.settings)
-            values = model.ratios[_kinds(words, model.settings.table_bits)]
+            kinds, units = _units(words, model.settings.table_bits)
+            owner, starts, lengths = _windows(units, np.cumsum(units) - units, model.settings)
+            values = model.ratios[kinds]
             worst = _worst(owner, _scores(model.parameters, values, starts, lengths, model.settings.window), len(words))
         out.append(1 / (1 + np.exp(-worst.astype(np.float64).clip(-700))) * (words.counts > 0))
     return np.concatenate(out) if out else np.empty(0)
