@@ -30,12 +30,15 @@ INPUTS = 5
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``sample`` documents of each label, of at most ``sample_bytes`` each, are used to fit."""
+    """``sample`` documents of each label, of at most ``sample_bytes`` each, are used to fit.
+
+    With a ``step`` of half a ``window``, a passage of up to half a window lies whole in one.
+    """
 
     sample: int = 2000
     sample_bytes: int = 32 << 10
     window: int = 48
-    step: int = 36
+    step: int = 24
     hidden: int = 8
     table_bits: int = 20
     folds: int = 4
