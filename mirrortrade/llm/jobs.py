@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirrortrade.llm.conversations import repair, summarise
 from mirrortrade.llm.decontamination import covered_words, find_matches
 from mirrortrade.llm.fingerprints import edit_check
 from mirrortrade.llm.langid import fit_languages, identify
 from mirrortrade.llm.mixing import copy_counts
 from mirrortrade.llm.near_duplicates import Shingling, near_duplicates
 from mirrortrade.llm.private_data import KINDS, find_spans, fit_spans, span_list
+from mirrortrade.llm.quality import fit_quality, score_quality
 from mirrortrade.llm.repeats import remove_repeats
 from mirrortrade.llm.sharding import assign_shards, stored_size
 from mirrortrade.llm.toxicity import fit_toxicity, score_documents
 from mirrortrade.llm.warc import read_archives, write_archives
+from mirrortrade.llm.whitening import fit_whitening, whiten
 from mirrortrade.session import fresh_folder, ship_package
 
 #: Shards of a training run's input.
@@ -123,3 +126,41 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of near duplicates (four-word shingles, similarity 0.8) and whether it is kept."""
     return near_duplicates(_table(spark, tables, "documents").select("doc_id", "text"), Shingling(words=4))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two of three folds."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    model = fit_quality(docs, _table(spark, tables, "labels").where(fold(3) != 1))
+    return score_quality(docs, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired text of every conversation in a table of turns."""
+    ship_package(turns.sparkSession)
+    return summarise(repair(turns))
+
+
+def whitened_components(rows: DataFrame, vector: str) -> DataFrame:
+    """Whitened value of every row and component, for vectors of whole numbers.
+
+    ``deviation`` is the squared distance of the row's vector from the mean of
+    the ``n`` distinct ones, times the square of ``n``: a whole number without
+    rounding, or NULL where it does not fit 64 bits.
+    """
+    ship_package(rows.sparkSession)
+    model, error = fit_whitening(rows, vector=vector)
+    n = F.lit(model.count).cast("long")
+    gaps = F.zip_with(vector, F.lit(model.sums).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    explained = F.lit([float(v) for v in model.explained]).cast("array<double>")
+    return (
+        whiten(rows, model, vector)
+        .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+            F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+        )
+    )
