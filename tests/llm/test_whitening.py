@@ -31,7 +31,7 @@ def test_rows_are_whitened_whatever_their_offset(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.standard_normal((400, 6)) @ rng.standard_normal((6, 6)) * 50) + 1e6
     rows = [(i, [float(x) for x in v], "x", "x") for i, v in enumerate(vectors)] + [(400 + i, [float(x) for x in vectors[0]], "x", "x") for i in range(300)]
-    odd = [(900, None, "x", "x"), (901, [1.0, None, 1, 1, 1, 1], "x", "x"), (902, [float("nan")] * 6, "x", "x"), (903, [1.0], "x", "x"), (904, [], "x", "x"), (905, [float("inf")] * 6, "x", "x")]
+    odd = [(900, None, "x", "x"), (901, [1.0, None, 1.0, 1.0, 1.0, 1.0], "x", "x"), (902, [float("nan")] * 6, "x", "x"), (903, [1.0], "x", "x"), (904, [], "x", "x"), (905, [float("inf")] * 6, "x", "x")]
     table = spark.createDataFrame(rows + odd, SCHEMA)
     model, error = fit_whitening(table, components=4)
     distinct = np.unique(vectors, axis=0)
