@@ -24,14 +24,18 @@ from mirrortrade.operators import ratios as rt
 from mirrortrade.operators.median import approx_grouped_median
 from mirrortrade.plans import fob
 from mirrortrade.plans import models as md
+from mirrortrade.plans import origins as og
 from mirrortrade.plans import panel as pn
+from mirrortrade.plans import quantities as qt
+from mirrortrade.plans import reliability as rl
 from mirrortrade.plans import stored as st
+from mirrortrade.plans import vintages as vt
 from mirrortrade.schemas import FLOW_KEY, IMPORT, PANEL_YEARS, REPORT_COLUMNS, SLIM_COLUMNS
-from mirrortrade.session import apply_recommended_conf, fresh_folder, work_root
+from mirrortrade.session import apply_recommended_conf, fresh_folder, ship_package, work_root
+from mirrortrade.sources.deliveries import follow_source, source_state
 from mirrortrade.sources.dimensions import read_agreements, read_country_geo, read_country_pairs
-from mirrortrade.sources.reports import read_report_store, read_reports, write_report_store
-from mirrortrade.sources.store import materialize_once as build_once
-from mirrortrade.sources.store import stored
+from mirrortrade.sources.reports import read_reports
+from mirrortrade.sources.store import stored, write_by_year
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -514,6 +518,43 @@ def reconciled_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     return fob.write_reconciled(flows, fresh_folder(spark, "reconciled-trade"))
 
 
+def reporter_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and role, how far and how erratically its declared values differ from its partners'."""
+    return rl.reporter_quality(reconciled_trade(spark, data_dir))
+
+
+def quantities_in_kg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' quantities of every flow in kilograms."""
+    return qt.quantities_in_kg(reports(spark, data_dir))
+
+
+def harmonised_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One value and one weight per flow, by how reliably each side reports; stored by year and read back."""
+    flows = reconciled_trade(spark, data_dir)
+    folder = fresh_folder(spark, "harmonised-trade")
+    write_by_year(rl.harmonise(flows, quantities_in_kg(spark, data_dir), rl.reporter_quality(flows)), folder)
+    names = [field.split()[0] for field in rl.HARMONISED_SCHEMA.split(", ")]
+    return spark.read.schema(rl.HARMONISED_SCHEMA).parquet(folder).select(*names)
+
+
+def unit_value_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series of reports, the year in which the price per kilogram shifts most."""
+    return qt.unit_value_breaks(reports(spark, data_dir))
+
+
+def trade_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and import totals of every country as they were known at each New Year from 1990 to 2010."""
+    spans = stored(vt.figure_spans(reports(spark, data_dir)), "figure-spans")
+    return vt.totals_as_of(spans)
+
+
+def reexport_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every country's imports were made, re-exported goods followed back to their origin."""
+    rows = reports(spark, data_dir)
+    ship_package(spark)
+    return og.reexport_origins(rows)
+
+
 def fob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and year, the median log gap between both sides' values before and after taking out the margin."""
     panel = st.stored_panel(spark, stored_panel_folder(spark, data_dir))
@@ -536,9 +577,9 @@ def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports ingested into a store partitioned by level, flow, year and reporter, read back."""
-    store = store_folder(spark, data_dir, "reports")
-    folder, _ = build_once(
-        spark, store, lambda f: write_report_store(reports(spark, data_dir), f"{f}/reports")
-    )
-    return read_report_store(spark, f"{folder}/reports")
+    """Reports ingested into a store partitioned by level, flow, year and reporter, read back.
+
+    Files that changed since the last run are taken in as a new delivery.
+    """
+    path = _table(data_dir, "trade_reports")
+    return follow_source(spark, store_folder(spark, data_dir, "report-deliveries"), reports(spark, data_dir), source_state(spark, path))

@@ -411,6 +411,74 @@ VALIDATE_REPORTS_SQL = _with(REPORTS_CTE) + f"""
        WHEN trade_value_usd < 0 THEN 'value' END AS reason
 FROM reports"""
 
+# The last released report of each flow, year, reporter, partner and product.
+CHOSEN_CTE = """
+chosen AS (
+  SELECT trade_flow, year, reporter_iso, partner_iso, commodity_code, trade_value_usd, qty_unit, qty,
+         CASE WHEN trade_flow = 'export' THEN reporter_iso ELSE partner_iso END AS exporter_iso,
+         CASE WHEN trade_flow = 'export' THEN partner_iso ELSE reporter_iso END AS importer_iso
+  FROM reports
+  WHERE aggregate_level = 6 AND year BETWEEN 1989 AND 2004 AND trade_flow IN ('export', 'import')
+    AND (reporter_iso IS NULL OR reporter_iso NOT IN ('wld', '0-unspecified'))
+    AND (partner_iso IS NULL OR partner_iso NOT IN ('wld', '0-unspecified'))
+  QUALIFY row_number() OVER (
+    PARTITION BY trade_flow, year, reporter_iso, partner_iso, commodity_code
+    ORDER BY released_at DESC NULLS LAST, trade_value_usd DESC NULLS LAST, qty DESC NULLS LAST, qty_unit NULLS LAST) = 1
+)"""
+
+QUANTITIES_IN_KG_SQL = _with(REPORTS_CTE, CHOSEN_CTE) + f""",
+sides AS (
+  SELECT e.year AS ey, i.year AS iy, e.commodity_code AS ec, i.commodity_code AS ic, e.exporter_iso AS ee, i.exporter_iso AS ie,
+         e.importer_iso AS ei, i.importer_iso AS ii, e.qty AS qe, e.qty_unit AS ue, i.qty AS qi, i.qty_unit AS ui,
+         e.trade_flow IS NOT NULL AS exported
+  FROM (SELECT * FROM chosen WHERE trade_flow = 'export') e
+  FULL JOIN (SELECT * FROM chosen WHERE trade_flow = 'import') i ON {_same_key('e', 'i')}
+), flows_kg AS (
+  SELECT CASE WHEN exported THEN ey ELSE iy END AS year, CASE WHEN exported THEN ee ELSE ie END AS exporter_iso,
+         CASE WHEN exported THEN ei ELSE ii END AS importer_iso, CASE WHEN exported THEN ec ELSE ic END AS commodity_code, qe, ue, qi, ui
+  FROM sides
+), factors AS (
+  SELECT commodity_code AS code, unit, median(f) AS factor FROM (
+    SELECT commodity_code, ui AS unit, qe / qi AS f, qe, qi FROM flows_kg WHERE ue = 'weight in kilograms'
+    UNION ALL SELECT commodity_code, ue, qi / qe, qe, qi FROM flows_kg WHERE ui = 'weight in kilograms')
+  WHERE isfinite(qe) AND isfinite(qi) AND qe > 0 AND qi > 0 AND unit NOT IN ('no quantity', 'weight in kilograms') AND commodity_code IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT year, exporter_iso, importer_iso, commodity_code,
+       CASE WHEN isfinite(qe) AND qe > 0 THEN CASE WHEN ue = 'weight in kilograms' THEN qe ELSE qe * x.factor END END AS exporter_kg,
+       CASE WHEN isfinite(qi) AND qi > 0 THEN CASE WHEN ui = 'weight in kilograms' THEN qi ELSE qi * m.factor END END AS importer_kg
+FROM flows_kg LEFT JOIN factors x ON x.code = commodity_code AND x.unit = ue LEFT JOIN factors m ON m.code = commodity_code AND m.unit = ui"""
+
+UNIT_VALUE_BREAKS_SQL = _with(REPORTS_CTE, CHOSEN_CTE) + """,
+prices AS (
+  SELECT trade_flow, reporter_iso, partner_iso, commodity_code, year, ln(trade_value_usd / qty) AS u
+  FROM chosen
+  WHERE qty_unit = 'weight in kilograms' AND isfinite(trade_value_usd) AND isfinite(qty) AND trade_value_usd > 0 AND qty > 0
+    AND partner_iso IS NOT NULL AND commodity_code IS NOT NULL
+), splits AS (
+  SELECT a.trade_flow, a.reporter_iso, a.partner_iso, a.commodity_code, a.year AS b,
+         count(*) AS n, var_pop(p.u) * count(*) AS total, min(p.u) = max(p.u) AS flat,
+         count(*) FILTER (p.year < a.year) AS k, avg(p.u) FILTER (p.year < a.year) AS m1, avg(p.u) FILTER (p.year >= a.year) AS m2,
+         coalesce(var_pop(p.u) FILTER (p.year < a.year) * count(*) FILTER (p.year < a.year), 0)
+           + var_pop(p.u) FILTER (p.year >= a.year) * count(*) FILTER (p.year >= a.year) AS s
+  FROM prices a JOIN prices p USING (trade_flow, reporter_iso, partner_iso, commodity_code) GROUP BY ALL
+)
+SELECT trade_flow, reporter_iso, partner_iso, commodity_code, n AS years, CASE WHEN NOT flat THEN b END AS break_year,
+       CASE WHEN NOT flat THEN m2 - m1 END AS shift, CASE WHEN NOT flat THEN 1 - s / total END AS explained
+FROM splits WHERE n >= 4 AND k >= 2 AND n - k >= 2
+QUALIFY row_number() OVER (PARTITION BY trade_flow, reporter_iso, partner_iso, commodity_code ORDER BY round(s / nullif(total, 0), 11), b) = 1"""
+
+TRADE_VINTAGES_SQL = _with(REPORTS_CTE) + """,
+known AS (
+  SELECT d.as_of, trade_flow, year, reporter_iso, partner_iso, commodity_code,
+         first(trade_value_usd ORDER BY released_at DESC, trade_value_usd DESC NULLS LAST) AS v
+  FROM reports, (SELECT make_date(y, 1, 1) AS as_of FROM range(1990, 2011) t(y)) d
+  WHERE released_at < d.as_of AND aggregate_level = 6 AND year BETWEEN 1989 AND 2004 AND trade_flow IN ('export', 'import')
+    AND reporter_iso NOT IN ('wld', '0-unspecified') AND (partner_iso IS NULL OR partner_iso NOT IN ('wld', '0-unspecified'))
+  GROUP BY ALL
+)
+SELECT as_of, trade_flow, year, reporter_iso, count(*) AS reports, sum(v) AS value_usd FROM known GROUP BY ALL"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -461,4 +529,7 @@ def oracle_queries() -> dict[str, str]:
         "log_features": LOG_FEATURES_SQL,
         "year_fixed_effects": YEAR_FIXED_EFFECTS_SQL,
         "validate_reports": VALIDATE_REPORTS_SQL,
+        "quantities_in_kg": QUANTITIES_IN_KG_SQL,
+        "unit_value_breaks": UNIT_VALUE_BREAKS_SQL,
+        "trade_vintages": TRADE_VINTAGES_SQL,
     }

@@ -30,6 +30,18 @@ def _original_value(name: str) -> Column:
     return F.when(F.col(name).rlike("^=+$"), F.substring(F.col(name), 2, 1 << 20)).otherwise(F.col(name)).alias(name)
 
 
+_TEXT_FOLDERS = ("trade_flow", "reporter_iso")
+
+
+def folder_values(rows: DataFrame) -> DataFrame:
+    """Text partition columns as they are named in the store's folders."""
+    return rows.withColumns({c: _folder_value(c) for c in _TEXT_FOLDERS})
+
+
+def original_values(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({c: _original_value(c) for c in _TEXT_FOLDERS})
+
+
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """Open a report table (a Parquet file or folder) with the declared schema.
 
@@ -49,7 +61,7 @@ def write_report_store(reports: DataFrame, path: str, mode: str = "overwrite") -
     of the rows (a dominant reporter) over several tasks and merges small ones.
     """
     (
-        reports.withColumns({c: _folder_value(c) for c in ("trade_flow", "reporter_iso")})
+        folder_values(reports)
         .hint("rebalance", *REPORT_PARTITIONS)
         .sortWithinPartitions(*REPORT_PARTITIONS)
         .write.mode(mode)
@@ -60,4 +72,4 @@ def write_report_store(reports: DataFrame, path: str, mode: str = "overwrite") -
 
 def read_report_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a store written by :func:`write_report_store` back in declared form, empty codes included."""
-    return read_reports(spark, path).withColumns({c: _original_value(c) for c in ("trade_flow", "reporter_iso")})
+    return original_values(read_reports(spark, path))

@@ -100,6 +100,11 @@ def read_panel(spark: SparkSession, path: str, years: list[int] | None = None) -
     return df.select(*PANEL_COLUMNS)
 
 
+def write_by_year(rows: DataFrame, path: str) -> None:
+    """Write a new table with one folder per year, each written by few tasks."""
+    rows.hint("rebalance", "year").write.partitionBy("year").parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

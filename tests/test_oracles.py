@@ -2,6 +2,7 @@
 
 import pytest
 from oracle_compare import compare
+from pyspark.sql import functions as F
 
 from mirrortrade import jobs
 from mirrortrade.oracles import oracle_queries
@@ -17,6 +18,7 @@ CHECKED = [
     "pair_attributes_join", "landlocked_join", "add_gravity", "add_gravity_left", "unmatched_gravity",
     "unordered_pair_key", "trade_agreement_flag", "reconcile_year", "slim_extract", "preview_columns",
     "log_features", "year_fixed_effects", "validate_reports", "build_panel", "read_panel",
+    "quantities_in_kg", "unit_value_breaks",
 ]
 
 
@@ -35,3 +37,12 @@ def test_reporter_asymmetry_on_the_large_group_path(spark, small_dir):
     job = reporter_asymmetry(jobs.reports(spark, small_dir))
     res = compare(job, oracle_queries()["reporter_asymmetry"], small_dir)
     assert not res["missing"] and not res["extra"], res
+
+
+def test_vintages_match_reference_sql(spark, small_dir):
+    """Totals in whole cents: sums of many values differ in their last digits with the order of adding."""
+    job = jobs.trade_vintages(spark, small_dir).withColumn("value_usd", F.round("value_usd", 2))
+    sql = f"SELECT * REPLACE (round(value_usd, 2) AS value_usd) FROM ({oracle_queries()['trade_vintages']})"
+    res = compare(job, sql, small_dir)
+    assert res["spark_columns"] == res["sql_columns"]
+    assert not res["missing"] and not res["extra"], res
