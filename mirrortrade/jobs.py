@@ -22,7 +22,9 @@ from mirrortrade.operators import geography as geo_ops
 from mirrortrade.operators import quality as qa
 from mirrortrade.operators import ratios as rt
 from mirrortrade.operators.median import approx_grouped_median
+from mirrortrade.plans import estimates as es
 from mirrortrade.plans import fob
+from mirrortrade.plans import gravity as gv
 from mirrortrade.plans import models as md
 from mirrortrade.plans import origins as og
 from mirrortrade.plans import panel as pn
@@ -35,7 +37,7 @@ from mirrortrade.session import apply_recommended_conf, fresh_folder, ship_packa
 from mirrortrade.sources.deliveries import follow_source, source_state
 from mirrortrade.sources.dimensions import read_agreements, read_country_geo, read_country_pairs
 from mirrortrade.sources.reports import read_reports
-from mirrortrade.sources.store import stored, write_by_year
+from mirrortrade.sources.store import stored, write_by_year, write_table
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -419,6 +421,18 @@ def final_fit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_all_models(spark, data_dir, st.stored_sample)
 
 
+def median_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four models fitted to the median on their untrimmed samples."""
+    ship_package(spark)
+    return md.median_models(features(spark, data_dir))
+
+
+def bootstrap_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard errors of the four trimmed models over resampled country pairs."""
+    ship_package(spark)
+    return md.bootstrap_errors(features(spark, data_dir))
+
+
 def _first_fit(spark: SparkSession, data_dir: str, number: int = 1):
     return md.first_fit(features(spark, data_dir), md.MODELS[number])
 
@@ -555,6 +569,27 @@ def reexport_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return og.reexport_origins(rows)
 
 
+def mirror_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each side of every flow would have declared, judged by the other; stored with the error of flows left out of the fit."""
+    folder = fresh_folder(spark, "mirror-estimates")
+    write_table(es.mirror_estimates(reconciled_trade(spark, data_dir)), f"{folder}/estimates")
+    found = spark.read.parquet(f"{folder}/estimates")
+    write_table(es.estimate_errors(found).coalesce(1), f"{folder}/errors")
+    return found
+
+
+def estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the estimates of both sides, per year."""
+    return es.estimate_errors(mirror_estimates(spark, data_dir))
+
+
+def agreement_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much trade agreements, distance, borders and shared history change trade between two countries."""
+    flows, links = reconciled_trade(spark, data_dir), geo_ops.country_pairs_clean(pairs(spark, data_dir))
+    ship_package(spark)
+    return gv.agreement_effect(gv.trade_by_pair(flows, links, agreements(spark, data_dir)))
+
+
 def fob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and year, the median log gap between both sides' values before and after taking out the margin."""
     panel = st.stored_panel(spark, stored_panel_folder(spark, data_dir))

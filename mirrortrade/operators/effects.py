@@ -8,6 +8,7 @@ as countries squared, however many rows the table has.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,6 +92,16 @@ def two_way_effects(pairs: PairMoments) -> tuple[np.ndarray, np.ndarray]:
     return effects[:left], effects[left:]
 
 
+def effects_of_sums(left: Iterable, right: Iterable, n: Iterable, mean: Iterable) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """For the left and then the right side of pairs given by count and mean: codes, effects and numbers of rows."""
+    lefts, i = np.unique(np.asarray(left, dtype=object), return_inverse=True)
+    rights, j = np.unique(np.asarray(right, dtype=object), return_inverse=True)
+    n = np.asarray(n, dtype=float)
+    pairs = PairMoments(list(lefts), list(rights), i, j, n, np.asarray(mean, dtype=float), np.zeros(len(n)))
+    for codes, at, effects in zip((pairs.left, pairs.right), (i, j), two_way_effects(pairs)):
+        yield codes, effects, np.bincount(at, weights=n, minlength=len(codes))
+
+
 def squared_residuals(pairs: PairMoments, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Sum of squared residuals of each pair's rows."""
     return pairs.spread + pairs.n * (pairs.mean - left[pairs.i] - right[pairs.j]) ** 2

@@ -247,7 +247,3 @@ def distinct_units(reports: DataFrame, years: Iterable[int] = range(1988, 2020),
         (F.col("aggregate_level") == level) & (F.col("trade_flow") == flow) & F.col("year").isin(list(years))
     )
     return sliced.groupBy("qty_unit").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def select_reports(df: DataFrame) -> DataFrame:
-    return df.select(*REPORT_COLUMNS)

@@ -123,7 +123,3 @@ def trade_agreement_flag(panel: DataFrame, agreements: DataFrame) -> DataFrame:
         *[F.col(f"k.{c}") for c in FLOW_KEY + ["country1", "country2"]],
         F.coalesce(F.col("a.rta"), F.lit(0)).cast("int").alias("rta"),
     )
-
-
-def ratios_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RATIOS_COLUMNS)

@@ -73,6 +73,9 @@ class Fit:
     rank: int
     s2: float
     total_weight: float
+    # Weighted sums of squares: left over by the fit, and around the mean response.
+    residual_squares: float = float("nan")
+    total_squares: float = float("nan")
     # (X'WX)^-1 over the terms that are not aliased.
     kept_terms: list[str] = field(default_factory=list)
     inverse: np.ndarray | None = None
@@ -87,8 +90,9 @@ class Fit:
     means: list[float] = field(default_factory=list)
 
     @property
-    def sigma(self) -> float:
-        return float(np.sqrt(self.s2)) if self.s2 is not None and self.s2 >= 0 else float("nan")
+    def sigma(self) -> float | None:
+        """Residual standard error; None where the fit has no residual degrees of freedom."""
+        return float(np.sqrt(self.s2)) if self.s2 >= 0 else None
 
     def coefficient_rows(self) -> list[tuple[str, float | None, float | None]]:
         def plain(v):
@@ -200,7 +204,7 @@ def _collect_wide_aggregate(agg: DataFrame) -> list:
             conf.set(_FAST_HASH_MAP, before)
 
 
-def _centre(mom: dict[int, dict]) -> dict[int, dict]:
+def centred_moments(mom: dict[int, dict]) -> dict[int, dict]:
     """Year means and centred cross-products from shifted moments."""
     out = {}
     for yr, m in mom.items():
@@ -225,7 +229,7 @@ def fit_least_squares(sample: DataFrame, response: str, weight: str | None = Non
     """
     if shift is None:
         shift = column_means(sample, list(covariates) + [response], weight)
-    stats = _centre(_moments(sample, response, weight, covariates, shift))
+    stats = centred_moments(_moments(sample, response, weight, covariates, shift))
     return solve_fit(stats, response, weight, covariates)
 
 
@@ -265,7 +269,7 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
     # the raw values is constant over the sample; the dummies are exact.
     noise = np.zeros(q)
     noise[:ncov] = CONSTANT_TOLERANCE * sum(stats[y]["scale"][:ncov] for y in years)
-    kept = _pivot_in_order(G, noise)
+    kept = kept_in_order(G, noise)
     est = {t: None for t in terms}
     se = {t: None for t in terms}
     k = 1 + len(kept)
@@ -307,7 +311,7 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
         year_effect[y] = effect if effect is not None else 0.0
     return Fit(
         response=response, weight=weight, covariates=list(covariates), years=years, terms=terms,
-        estimate=est, std_error=se, n=n, p=p, rank=k, s2=s2, total_weight=W,
+        estimate=est, std_error=se, n=n, p=p, rank=k, s2=s2, total_weight=W, residual_squares=float(rss), total_squares=float(syy),
         kept_terms=[INTERCEPT] + [terms[1 + j] for j in kept], inverse=inverse,
         kept_covariates=[covariates[j] for j in kept_cov],
         cov_means={covariates[j]: float(grand[j]) for j in kept_cov},
@@ -317,7 +321,7 @@ def solve_fit(stats: dict[int, dict], response: str, weight: str | None, covaria
     )
 
 
-def _pivot_in_order(G: np.ndarray, noise: np.ndarray) -> list[int]:
+def kept_in_order(G: np.ndarray, noise: np.ndarray) -> list[int]:
     """Indices of terms kept when aliased terms are dropped in formula order."""
     kept: list[int] = []
     L = np.zeros((0, 0))

@@ -16,12 +16,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mirrortrade.functions.arith import safe_log
+from mirrortrade.operators.bootstrap import bootstrap_trimmed
+from mirrortrade.operators.median_regression import fit_median
 from mirrortrade.operators.regression import (
     COVARIATES,
     Fit,
@@ -288,16 +291,37 @@ def fit_statistics_rows(model: TrimmedModel, excluded: int, outliers: int) -> li
     return rows
 
 
-def fit_summary(sample: DataFrame, fit: Fit) -> DataFrame:
-    """One row: residual degrees of freedom, R squared and adjusted R squared of a fit on its sample."""
-    w = F.col(fit.weight).cast("double") if fit.weight else F.lit(1.0)
-    rows = sample.select(w.alias("w"), F.col(fit.response).cast("double").alias("y"))
-    mean = rows.agg((F.sum(F.col("w") * F.col("y")) / F.nullif(F.sum("w"), F.lit(0.0))).alias("m")).first().m
-    spread = F.sum(F.col("w") * (F.col("y") - F.lit(mean).cast("double")) ** 2)
-    df = fit.n - fit.rank
-    unexplained = F.lit(fit.s2 * df if df > 0 else None).cast("double")
-    return (
-        rows.agg((1 - unexplained / F.nullif(spread, F.lit(0.0))).alias("r_squared"))
-        .select(F.lit(df).cast("long").alias("df_residual"), "r_squared")
-        .withColumn("adj_r_squared", 1 - (1 - F.col("r_squared")) * F.lit(fit.n - 1) / F.nullif(F.col("df_residual"), F.lit(0).cast("long")))
-    )
+def fit_summary(spark: SparkSession, fit: Fit) -> DataFrame:
+    """One row: residual degrees of freedom, R squared and adjusted R squared, from the sums that the fit has made.
+
+    R squared is NULL where the response does not vary, and the adjusted one
+    also where no degrees of freedom are left.
+    """
+    df = max(fit.n - fit.rank, 0)
+    r_squared = 1 - fit.residual_squares / fit.total_squares if fit.total_squares > 0 else None
+    adjusted = 1 - (1 - r_squared) * (fit.n - 1) / df if df and r_squared is not None else None
+    return spark.createDataFrame([(df, r_squared, adjusted)], "df_residual long, r_squared double, adj_r_squared double")
+
+
+def median_models(features: DataFrame) -> DataFrame:
+    """Every model fitted to the median of its untrimmed sample: estimates, and the absolute residuals they leave."""
+    rows = []
+    for number, spec in MODELS.items():
+        estimates, loss = fit_median(model_sample(features, spec.response, spec.weight), spec.response, spec.weight, COVARIATES)
+        rows += [(number, term, estimate, loss) for term, estimate in estimates.items()]
+    return features.sparkSession.createDataFrame(rows, "model int, term string, estimate double, loss double")
+
+
+def bootstrap_errors(features: DataFrame, resamples: int = 400) -> DataFrame:
+    """Standard deviation of every covariate's coefficient when pairs of countries are drawn anew and the model is trimmed anew.
+
+    NULL where the model itself gives no estimate.
+    """
+    rows = []
+    for number, spec in MODELS.items():
+        sample = model_sample(features, spec.response, spec.weight)
+        own, fits = bootstrap_trimmed(sample, spec.response, spec.weight, COVARIATES, ["exporter_iso", "importer_iso"], TRIM_ROUNDS, resamples)
+        for term in COVARIATES:
+            found = [fit.estimate[term] for fit in fits if fit.estimate[term] is not None]
+            rows.append((number, term, float(np.std(found)) if found and own.estimate[term] is not None else None))
+    return features.sparkSession.createDataFrame(rows, "model int, term string, bootstrap_std_error double")

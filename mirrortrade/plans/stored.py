@@ -55,7 +55,7 @@ def write_model(folder: str, features: DataFrame, spec: md.ModelSpec) -> None:
     outliers = md.count_outliers(sample, final)
     tables = {
         "coefficients": md.coefficients(spark, final),
-        "summary": md.fit_summary(sample, final),
+        "summary": md.fit_summary(spark, final),
         "covariance": md.coefficient_covariance(spark, final),
         "clustered": md.pair_clustered_errors(sample, final),
     }

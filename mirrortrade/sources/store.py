@@ -109,9 +109,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to a new folder under the work root and read them back.

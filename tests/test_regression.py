@@ -221,7 +221,7 @@ def test_fit_summary_matches_numpy(spark):
     y = 1 + 2 * x + rng.normal(size=60)
     rows = spark.createDataFrame([(2000, float(a), float(b), float(c)) for a, b, c in zip(x, y, w)], "year int, log_x double, y0 double, w0 double")
     sample = model_sample(rows, "y0", "w0", ["log_x"])
-    got = fit_summary(sample, fit_least_squares(sample, "y0", "w0", ["log_x"])).first()
+    got = fit_summary(spark, fit_least_squares(sample, "y0", "w0", ["log_x"])).first()
     design = np.column_stack([np.ones(60), x]) * np.sqrt(w)[:, None]
     beta = np.linalg.lstsq(design, y * np.sqrt(w), rcond=None)[0]
     residual = y - beta[0] - beta[1] * x
