@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrortrade.session import fresh_folder
+from mirrortrade.llm.components import stored
 
+#: Draws tried for each source; the one whose words come nearest to the target is taken.
+DRAWS = 16
 #: Words are separated by white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -66,31 +68,33 @@ def copy_counts(
 
     A source's rate is its target over its size.  Each document is taken
     floor(rate) times, and once more with the probability of the fraction,
-    drawn from a hash of its key and ``seed``: reruns agree, and rows that repeat
-    a key are taken alike.  Documents without words are taken at the same rate;
-    a source without any word has target 0 and is not taken.
+    drawn from a hash of its key and a seed: reruns agree, and rows that repeat
+    a key are taken alike.  Small sources could miss their target by chance, so
+    the totals of ``DRAWS`` seeds are added up and each source takes its best.
+    NULL text and text without words count as no words; such documents are taken
+    at the same rate, and a source without any word has target 0 and is not taken.
+    An empty table gives an empty one.
     """
-    docs = docs.drop("source_size", "target", "copies").withColumn("size", word_count(text))
-    spark = docs.sparkSession
-    sizes = docs.groupBy(source).agg(F.sum("size").alias("source_size"))
-    folder = fresh_folder(spark, "source-targets")
-    # Stored first, so that Spark knows the size of this table when it picks the join.
-    source_targets(sizes, source, weights, share, most).withColumnRenamed(source, "_source").write.parquet(folder)
-    targets = spark.read.parquet(folder)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return (
-        docs.join(targets, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")).cast("int"))
-        .select(*docs.columns, "source_size", "target", "copies")
-    )
+    own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    name, size = F.col(f"doc.{source}"), F.col("doc.size")
+    docs = docs.select(*own, word_count(text).alias("size"))
+    # Stored, so that Spark knows the size of these tables when it picks the join.
+    targets = stored(source_targets(docs.groupBy(source).agg(F.sum("size").alias("source_size")), source, weights, share, most), "source-targets")
+    rate = F.when(F.col("of.source_size") > 0, F.col("of.target") / F.col("of.source_size")).otherwise(F.lit(0.0))
+    again = lambda draw: F.shiftrightunsigned(F.xxhash64(F.col(f"doc.{key}"), draw), 11) < (rate - F.floor(rate)) * F.lit(float(1 << 53))
+    joined = lambda table: docs.alias("doc").join(table.alias("of"), name.eqNullSafe(F.col(f"of.{source}")))
 
+    extra = [F.sum(F.when(again(F.lit(seed + i)), size).otherwise(0)).alias(f"draw{i}") for i in range(DRAWS)]
+    totals = joined(targets).groupBy(F.col(f"of.{source}").alias(source)).agg(F.max("of.source_size").alias("source_size"), F.max("of.target").alias("target"), *extra)
+    wanted = F.when(F.col("source_size") > 0, F.col("target") - F.floor(F.col("target") / F.col("source_size")) * F.col("source_size")).otherwise(F.lit(0.0))
+    best = F.least(*[F.struct(F.abs(F.col(f"draw{i}") - wanted).alias("miss"), F.lit(seed + i).alias("draw")) for i in range(DRAWS)])
+    chosen = stored(totals.select(source, "source_size", "target", best.draw.alias("draw")), "source-draws")
+    copies = (F.floor(rate) + again(F.col("of.draw")).cast("long")).cast("int")
+    return joined(chosen).select("doc.*", "of.source_size", "of.target", copies.alias("copies"))
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: every document as often as ``copy_counts`` says, with its own columns."""
-    return (
-        copy_counts(docs, **options)
-        .where("copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*docs.columns)
-    )
+
+def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
+    """The mixed corpus: every document as often as ``copy_counts`` says, with its own columns, whatever their names."""
+    whole = docs.select(F.struct("*").alias("document"), F.col(key).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"))
+    taken = copy_counts(whole, **options).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("document.*")

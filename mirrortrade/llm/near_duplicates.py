@@ -175,7 +175,10 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     its shingles outside the other, so among so many and one more of its rarest
     there is a common one.  What follows the rarest common one in either set
     must still suffice for the overlap that the threshold asks for, which leaves
-    few pairs that are not similar.
+    few pairs that are not similar.  A row is strong if what follows would suffice
+    for a partner of its own size.  Of two similar sets the smaller one's row is
+    strong, so weak rows never meet each other: pages of one template that are
+    just not alike enough cost nothing, however many there are.
     """
     unpack = F.arrow_udf(lambda packed: pa.array([np.frombuffer(x.as_buffer(), np.int64) for x in packed], pa.list_(pa.int64())), "array<long>")
     rows = sets.join(members, "id").select("id", "component", F.explode(unpack("shingles")).alias("shingle"))
@@ -185,10 +188,11 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ranked = rows.join(counts, "shingle").withColumn("shared", F.col("low") < F.col("high")).groupBy("id", "component").agg(order.alias("all"))
     rare = ranked.select("id", "component", F.size("all").alias("n"), F.posexplode(F.expr(f"slice(all, 1, size(all) - int(ceil(size(all) * {percent} / 100.0)) + 1)")).alias("place", "r"))
     rare = rare.where("r.shared").select("id", "component", "n", (F.col("n") - F.col("place")).alias("left"), "r.shingle")
-    one, two = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "left")]) for x in "ab")
+    rare = rare.withColumn("strong", F.expr(f"{100 + percent} * left >= {2 * percent} * n"))
+    one, two = (rare.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "left", "strong")]) for x in "ab")
     return (
-        one.join(two, "shingle")
-        .where(f"component_a < component_b AND {100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)")
+        one.where("strong_a").join(two, "shingle")
+        .where(f"component_a <> component_b AND (component_a < component_b OR NOT strong_b) AND {100 + percent} * least(left_a, left_b) >= {percent} * (n_a + n_b)")
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     )
 

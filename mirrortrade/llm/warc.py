@@ -9,6 +9,7 @@ they can lie in any store that Spark reaches.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from mirrortrade.session import fresh_folder
 
 VERSION = b"WARC/1.1\r\n"
+#: What the version line of records of all 1.x versions begins with.
+OPENING = b"WARC/1."
+#: How a revisit record says that its payload is equal to that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = b"\r\n\r\n"
 #: Largest block of one record; longer blocks continue in further records.
 SEGMENT_BYTES = 32 << 10
@@ -58,14 +63,15 @@ def _clean(value: object) -> str:
     return " ".join(str(value or "").split())
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, first: int | None) -> Iterator[bytes]:
-    """WARC records of one page: a revisit of page ``first``, or a response in one or more segments."""
+def page_records(page_id: int, url: str | None, payload: bytes, first: int | None, date: str) -> Iterator[bytes]:
+    """WARC records of one page, dated ``date``: a revisit of page ``first``, or a response in one or more segments."""
     name = f"<urn:page:{page_id}>"
     digest = f"sha256:{hashlib.sha256(payload).hexdigest()}"
-    fields = [("WARC-Record-ID", name), ("WARC-Target-URI", _clean(url)), ("WARC-Payload-Digest", digest)]
+    http = [("WARC-Date", date), ("Content-Type", "application/http; msgtype=response")]
+    fields = [("WARC-Record-ID", name), ("WARC-Target-URI", _clean(url)), ("WARC-Payload-Digest", digest), *http]
     if first is not None and first != page_id:
         block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record([("WARC-Type", "revisit"), *fields, ("WARC-Refers-To", f"<urn:page:{first}>")], block)
+        yield _record([("WARC-Type", "revisit"), *fields, ("WARC-Profile", SAME_PAYLOAD), ("WARC-Refers-To", f"<urn:page:{first}>")], block)
         return
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     if len(block) <= SEGMENT_BYTES:
@@ -75,7 +81,7 @@ def page_records(page_id: int, url: str | None, payload: bytes, first: int | Non
     yield _record([("WARC-Type", "response"), *fields, ("WARC-Segment-Number", 1)], block[:SEGMENT_BYTES])
     for number, at in enumerate(starts[1:], start=2):
         last = [("WARC-Segment-Total-Length", len(block))] * (at == starts[-1])
-        own = [("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:page:{page_id}:{number}>"), ("WARC-Segment-Origin-ID", name)]
+        own = [("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:page:{page_id}:{number}>"), ("WARC-Segment-Origin-ID", name), ("WARC-Date", date)]
         yield _record([*own, ("WARC-Segment-Number", number), *last], block[at : at + SEGMENT_BYTES])
 
 
@@ -98,11 +104,13 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     repeated.write.parquet(stored)
     joined = pages.withColumn("digest", digest).join(spark.read.parquet(stored), "digest", "left").select("key", "url", "payload", "first")
 
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")  # one for all, so that a repeated task writes the same
+
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, held = [], 0
             for page_id, address, payload, first in zip(*(column.to_pylist() for column in batch.columns)):
-                for record in page_records(page_id, address, payload, first):
+                for record in page_records(page_id, address, payload, first, date):
                     found.append(record)
                     held += len(record)
                 if held > 8 << 20:
@@ -126,13 +134,13 @@ def _parse(data: bytes) -> dict | None:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the gzip WARC files in ``folder``, one row each.
+    """Every record of the gzip WARC files of version 1.x in ``folder``, one row each.
 
-    Lines are cut at the version line that opens a record.  Where a block holds
-    that line itself, its pieces are joined again by the declared length.
+    Lines are cut where a version line opens a record.  Where a block holds
+    such a line itself, its pieces are joined again by the declared length.
     A record cut off at the end of its file is returned with a NULL block.
     """
-    lines = spark.read.option("lineSep", VERSION.decode()).text(folder)
+    lines = spark.read.option("lineSep", OPENING.decode()).text(folder)
     lines = lines.select(F.col("value").cast("binary"), F.xxhash64(F.input_file_name()).alias("file"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +169,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     open_parts, open_file = [], file
                     if not value:
                         continue  # what stands before the first version line
-                open_parts.append(value if not open_parts else VERSION + value)
+                open_parts.append(value if not open_parts else OPENING + value)
                 if found := _parse(open_parts[0] if len(open_parts) == 1 else b"".join(open_parts)):
                     rows.append(row(found))
                     open_parts = []
@@ -172,6 +180,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return lines.mapInArrow(parse, _PARTS)
 
 
+def _joined(segments: pa.Array) -> pa.Array:
+    return pa.array([b"".join(part or b"" for part in parts) for parts in segments.to_pylist()], pa.binary())
+
+
 def reassemble(records: DataFrame) -> DataFrame:
     """Whole records: continuations joined to the record they continue.
 
@@ -188,7 +200,7 @@ def reassemble(records: DataFrame) -> DataFrame:
         .groupBy("origin")
         .agg(first("type"), first("refers_to"), first("target"), first("digest"), F.max("segment").alias("last"), F.max("total").alias("total"), F.count("block").alias("parts"),
              F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("segments"))
-        .withColumn("block", F.expr("aggregate(segments, X'', (whole, part) -> concat(whole, part.block))"))
+        .withColumn("block", F.arrow_udf(_joined, "binary")(F.col("segments.block")))
         .select(F.col("origin").alias("record_id"), *columns[1:], F.coalesce((F.col("parts") == F.col("last")) & (F.length("block") == F.col("total")), F.lit(False)).alias("complete"))
     )
     return whole.unionByName(joined)
