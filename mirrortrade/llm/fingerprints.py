@@ -110,7 +110,7 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     The table is shuffled once.  After the last range comes the first again.
     """
     narrow = docs.select(key, F.octet_length(text).alias("bytes"))
-    edges = range_edges(narrow, key, ranges_for(narrow.agg(F.sum("bytes")).first()[0], RANGE_BYTES))
+    edges = range_edges(narrow, key, "bytes", ranges_for(narrow.agg(F.sum("bytes")).first()[0], RANGE_BYTES))
     ranged = docs.withColumn("_range", range_of(F.col(key), edges))
     heads = sorted((r._range, r.head) for r in ranged.groupBy("_range").agg(F.max(key).alias("head")).collect())
     follows = [(head, heads[(i + 1) % len(heads)][0]) for i, (_, head) in enumerate(heads)]

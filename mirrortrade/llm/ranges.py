@@ -14,21 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def range_edges(keys: DataFrame, key: str, ranges: int) -> list[int]:
-    """Values that cut the integer column ``key`` into about ``ranges`` parts of equal row count."""
+def range_edges(keys: DataFrame, key: str, size: str, ranges: int) -> list[int]:
+    """Values that cut the integer column ``key`` into about ``ranges`` parts of equal ``size``.
+
+    Quantiles count rows, so a row counts once and once more for each average
+    size it holds.  That is at most two for each row in all, and keeps a part
+    from holding more than about twice its share and one row, wherever long
+    texts lie.
+    """
     if ranges < 2:
         return []
+    mean = keys.agg(F.avg(size)).first()[0] or 1.0
+    times = 1 + F.floor(F.coalesce(size, F.lit(0)) / F.lit(float(mean))).cast("int")
     marks = [i / ranges for i in range(1, ranges)]
-    found = keys.agg(F.percentile_approx(key, marks, max(10_000, 20 * ranges)).alias("edges")).first().edges
+    counted = keys.select(F.explode(F.array_repeat(F.col(key), times)).alias(key))
+    found = counted.agg(F.percentile_approx(key, marks, max(10_000, 20 * ranges)).alias("edges")).first().edges
     return sorted(set(found or []))
 
 
 def range_of(column: Column, edges: list[int]) -> Column:
     """Number of the range that holds a key: how many edges are at or below it.  NULL keys are in range 0."""
-    if not edges:
-        return F.lit(0)
-    if len(edges) <= 64:
-        return F.coalesce(F.size(F.filter(F.lit(edges), lambda edge: edge <= column)), F.lit(0))
     cuts = np.array(edges, dtype=np.int64)
 
     @F.pandas_udf("int")

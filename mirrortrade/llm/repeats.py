@@ -83,7 +83,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
     docs = docs.drop("n_words", "n_removed", "removed").withColumn(text, F.coalesce(text, F.lit("")))
     narrow = docs.select(key, F.octet_length(text).alias("bytes"))
     count = ranges_for(narrow.agg(F.sum("bytes")).first()[0], RANGE_BYTES)
-    ranged = docs.withColumn("_range", range_of(F.col(key), range_edges(narrow, key, count))).repartition("_range")
+    ranged = docs.withColumn("_range", range_of(F.col(key), range_edges(narrow, key, "bytes", count))).repartition("_range")
 
     def send(table: pa.Table) -> pa.Table:
         place = table.column("_range")[0].as_py()

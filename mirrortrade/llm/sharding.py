@@ -36,7 +36,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     docs = docs.drop("shard", "slot").withColumn("size", stored_size(text) if size is None else size)
     narrow = docs.select(key, "size")
     total = narrow.agg(F.sum("size").alias("bytes")).first().bytes or 0
-    edges = range_edges(narrow, key, ranges_for(total, RANGE_BYTES))
+    edges = range_edges(narrow, key, "size", ranges_for(total, RANGE_BYTES))
     sums = {r._range: r.bytes for r in narrow.groupBy(range_of(F.col(key), edges).alias("_range")).agg(F.sum("size").alias("bytes")).collect()}
     starts = [0, *accumulate(sums.get(i, 0) for i in range(len(edges) + 1))]
     spark = docs.sparkSession
