@@ -34,6 +34,7 @@ from mirrortrade.plans import stored as st
 from mirrortrade.plans import vintages as vt
 from mirrortrade.schemas import FLOW_KEY, IMPORT, PANEL_YEARS, REPORT_COLUMNS, SLIM_COLUMNS
 from mirrortrade.session import apply_recommended_conf, fresh_folder, ship_package, work_root
+from mirrortrade.sources.buckets import join_flow_buckets, open_flow_buckets, write_flow_buckets
 from mirrortrade.sources.deliveries import follow_source, source_state
 from mirrortrade.sources.dimensions import read_agreements, read_country_geo, read_country_pairs
 from mirrortrade.sources.reports import read_reports
@@ -119,6 +120,13 @@ def join_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.mirror_table(reports(spark, data_dir))
 
 
+def bucketed_mirror_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirror table of ``join_flows`` from reports stored in buckets by flow, joined without a shuffle."""
+    folder = fresh_folder(spark, "flow-buckets")
+    write_flow_buckets(reports(spark, data_dir), folder, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return join_flow_buckets(open_flow_buckets(spark, folder))
+
+
 def reported_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror rows per year and reporting status."""
     return fl.reported_by_counts(fl.filter_flow(reports(spark, data_dir)))

@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 from mirrortrade.sources.store import stored
 
 
+def value_counts(rows: DataFrame, keys: list[str], value_cols: list[str], names: list[str] | None = None) -> DataFrame:
+    """How often each group has each value: ``keys``, ``measure`` (from ``names``), ``value``, ``copies``; NULLs do not count.
+
+    Counts of separate sets of rows add up to those of all rows, so they can be kept and updated.
+    """
+    names = names or value_cols
+    return (
+        rows.select(*keys, *[F.col(c).cast("double").alias(m) for c, m in zip(value_cols, names)])
+        .unpivot(keys, names, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(*keys, "measure", "value")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
 def grouped_median(
     rows: DataFrame,
     keys: list[str],
@@ -31,16 +46,13 @@ def grouped_median(
     shuffle partitions).  Groups whose values are all NULL in every column are
     absent; join the result back with a left join to keep them.  Keys may be NULL.
     """
-    out_cols = out_cols or value_cols
     measures = [f"m{i}" for i in range(len(value_cols))]
+    return median_of_counts(value_counts(rows, keys, value_cols, measures), keys, measures, out_cols or value_cols, slices)
+
+
+def median_of_counts(counted: DataFrame, keys: list[str], measures: list[str], out_cols: list[str], slices: int | None = None) -> DataFrame:
+    """The medians of :func:`grouped_median` from the counts of :func:`value_counts`, each value once per group."""
     group = keys + ["measure"]
-    counted = (
-        rows.select(*keys, *[F.col(c).cast("double").alias(m) for c, m in zip(value_cols, measures)])
-        .unpivot(keys, measures, "measure", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy(*group, "value")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
     order = [*group, "value"]
     ranged = counted.repartitionByRange(slices, *order) if slices else counted.repartitionByRange(*order)
     # Stored, so that a value stays in its slice however often the rows are read.

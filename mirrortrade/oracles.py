@@ -491,6 +491,7 @@ def oracle_queries() -> dict[str, str]:
         "reexport_join": REEXPORT_JOIN_SQL,
         "reimport_join": REIMPORT_JOIN_SQL,
         "join_flows": JOIN_FLOWS_SQL,
+        "bucketed_mirror_table": JOIN_FLOWS_SQL,
         "reported_by": REPORTED_BY_SQL,
         "filter_kg": FILTER_KG_SQL,
         "distinct_units": DISTINCT_UNITS_SQL,
@@ -524,6 +525,7 @@ def oracle_queries() -> dict[str, str]:
         "panel_upsert": BUILD_PANEL_SQL,
         "streaming_panel": BUILD_PANEL_SQL,
         "streaming_retention": RETENTION_BY_YEAR_SQL,
+        "streaming_medians": MEDIAN_UNIT_VALUES_SQL,
         "retention_store": RETENTION_BY_YEAR_SQL,
         "preview_columns": PREVIEW_COLUMNS_SQL,
         "log_features": LOG_FEATURES_SQL,
