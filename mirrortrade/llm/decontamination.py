@@ -10,12 +10,14 @@ matches, with their places in document and item.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrortrade.llm.components import stored
 from mirrortrade.llm.ranges import ranges_for
 from mirrortrade.llm.words import ALPHANUMERIC, Words, slices
 
@@ -37,7 +39,8 @@ class Queries:
     owner: np.ndarray  # item of each suffix
     offset: np.ndarray  # its first word in the item
     length: np.ndarray  # words that must match
-    low: np.ndarray  # search keys: the words, padded with the lowest and highest values
+    window_of: np.ndarray  # its distinct window; a passage that many items share is searched once
+    low: np.ndarray  # search keys of each window: the words, padded with the lowest and highest values
     high: np.ndarray
 
 
@@ -63,10 +66,9 @@ def prepare_queries(items: list[tuple[str, str | None]], window: int) -> Queries
     outside = np.arange(window) >= length[:, None]
     openers = np.full(len(vocabulary) + 1, np.iinfo(np.int32).max)
     np.minimum.at(openers, grid[:, 0], length)
-    return Queries(
-        window, vocabulary, openers, [str(name) for name, _ in items], owner, offset, length,
-        _keys(np.where(outside, 0, grid)), _keys(np.where(outside, 0xFFFFFFFF, grid)),
-    )
+    low, chosen, window_of = np.unique(_keys(np.where(outside, 0, grid)), return_index=True, return_inverse=True)
+    high = _keys(np.where(outside, 0xFFFFFFFF, grid))[chosen]
+    return Queries(window, vocabulary, openers, [name for name, _ in items], owner, offset, length, window_of, low, high)
 
 
 def _search(words: Words, queries: Queries) -> dict[str, np.ndarray]:
@@ -90,7 +92,7 @@ def _search(words: Words, queries: Queries) -> dict[str, np.ndarray]:
     order = np.argsort(keys, kind="stable")  # the suffix array
     ranked = keys[order]
     begin, end = np.searchsorted(ranked, queries.low, side="left"), np.searchsorted(ranked, queries.high, side="right")
-    hits = end - begin
+    hits, begin = (end - begin)[queries.window_of], begin[queries.window_of]
     query = np.repeat(np.arange(len(hits)), hits)
     word = at[order[np.arange(len(query)) - np.repeat(np.cumsum(hits) - hits, hits) + begin[query]]]
     item, item_word = queries.owner[query], queries.offset[query]
@@ -137,22 +139,36 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
 
     A match covers at least ``window`` consecutive words, or a whole item that
     is shorter.  Case of A-Z and everything but letters, digits and non-ASCII
-    characters are ignored.  Texts without words match nothing.  Items are a
-    query set: they are taken in blocks of bounded size, however many there are,
-    and nothing of the documents is shuffled.
+    characters are ignored.  Texts that are NULL or without words match nothing,
+    and so do such items; an item without an id is reported with a NULL one.
+
+    Items are taken in blocks of bounded size, however many there are.  Each
+    block is sent to the executors, searched for and released before the next;
+    what it finds is stored by a digest of the text, as matches depend on nothing
+    else.  The last block is searched for when the result is read.  Documents
+    themselves are not shuffled unless there are several blocks.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
     blocks = ranges_for(items.agg(F.sum(F.octet_length("text"))).first()[0], BLOCK_BYTES)
-    columns = []
+    digest = F.sha2(F.col(text).cast("binary"), 256).alias("digest")
+    stored_parts = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         queries = spark.sparkContext.broadcast(prepare_queries([(r.item, r.text) for r in part], window))
-        columns.append(match_column(queries, F.col(text)).alias(f"_found{block}"))
+        found = match_column(queries, F.col(text)).alias("found")
+        if block < blocks - 1:
+            rows = docs.select(digest, found).select("digest", F.col("found.matches").alias("matches"))
+            stored_parts.append(stored(rows.where(F.size("matches") > 0).dropDuplicates(["digest"]), "block-matches"))
+            queries.destroy()
     kept = [c for c in docs.columns if c not in ("n_words", "matches")]
-    return docs.select(*kept, *columns).select(
-        *kept, F.col("_found0.n_words").alias("n_words"), F.concat(*[F.col(f"_found{b}.matches") for b in range(blocks)]).alias("matches")
-    )
+    whole = docs.select(F.struct(*kept).alias("document"), found, digest)
+    last = F.col("found.matches")
+    if stored_parts:
+        earlier = reduce(DataFrame.unionAll, stored_parts).groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("earlier"))
+        whole = whole.join(stored(earlier, "earlier-matches"), "digest", "left")
+        last = F.concat(F.coalesce("earlier", F.array()), last)
+    return whole.select("document.*", F.col("found.n_words").alias("n_words"), last.alias("matches"))
 
 
 def covered_words(matches: str = "matches") -> Column:
@@ -165,5 +181,7 @@ def covered_words(matches: str = "matches") -> Column:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark passage, with their own columns."""
-    return find_matches(docs, benchmark, **options).where(F.size("matches") == 0).select(*docs.columns)
+    """The documents that hold no benchmark passage, with their own columns; those without text stay."""
+    text = options.pop("text", "text")
+    whole = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return find_matches(whole, benchmark, **options).where(F.size("matches") == 0).select("row.*")

@@ -102,7 +102,12 @@ def sample_by_language(labelled: DataFrame, settings: LanguageSettings, key: str
 def fit_languages(
     labelled: DataFrame, settings: LanguageSettings = LanguageSettings(), key: str = "doc_id", text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
-    """Fit centroids on a bounded sample of the labelled rows; rows without text or language are not used."""
+    """Fit centroids on a bounded sample of the labelled rows; rows without text or language are not used.
+
+    The lowest similarity that is accepted keeps out 99 of 100 texts of any
+    language whose centroids are left out, unless that would cost more than one in
+    a thousand of the known ones.
+    """
     sample = sample_by_language(labelled, settings, key, text, lang)
     languages = sorted(set(sample[lang]))
     if not languages:
@@ -117,13 +122,19 @@ def fit_languages(
     labels = np.array([languages.index(x) for x in sample[lang]])
     groups = [_cluster(vectors[labels == k], settings.centroids, settings.passes, rng) for k in range(len(languages))]
     centroids, owner = np.concatenate(groups), np.repeat(np.arange(len(groups)), [len(g) for g in groups])
-    best = (vectors @ centroids.T).max(axis=1)
+    likeness = vectors @ centroids.T
+    best = likeness.max(axis=1)
     seen = lengths > 0
     # Similarity rises with length like sqrt(n / (n + half)); longer texts fix the level, the rest fix ``half``.
     ratio = (1 / np.maximum(best[seen], 1e-3) ** 2 - 1) * lengths[seen]
     half = float(np.median(ratio)) if seen.any() else 1.0
-    adjusted = best[seen] / np.sqrt(lengths[seen] / (lengths[seen] + half))
-    return LanguageModel(languages, owner, centroids.astype(np.float32), idf, half, 0.5 * float(np.quantile(adjusted, 0.001)))
+    adjusted = lambda values: values[seen] / np.sqrt(lengths[seen] / (lengths[seen] + half))
+    nearest = float(np.quantile(adjusted(best), 0.001)) if seen.any() else 0.0
+    if len(languages) > 1 and seen.any():
+        # A text without its own language's centroids stands for one in an unknown language.
+        unknown = adjusted(np.where(owner == labels[:, None], 0, likeness).max(axis=1))
+        nearest = min(nearest, max(float(np.quantile(unknown[labels[seen] == k], 0.99)) for k in np.unique(labels[seen])))
+    return LanguageModel(languages, owner, centroids.astype(np.float32), idf, half, nearest)
 
 
 def has_letter(text: str = "text") -> Column:
