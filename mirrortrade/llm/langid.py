@@ -105,8 +105,8 @@ def fit_languages(
     """Fit centroids on a bounded sample of the labelled rows; rows without text or language are not used.
 
     The lowest similarity that is accepted lies midway between what all but one
-    in a thousand texts have to their own languages, and what nearly all texts of
-    a language have to the others.
+    in a thousand texts have to their own languages, and what the texts of a
+    left-out language usually have to the others.
     """
     sample = sample_by_language(labelled, settings, key, text, lang)
     languages = sorted(set(sample[lang]))
@@ -133,7 +133,7 @@ def fit_languages(
     if len(languages) > 1 and seen.any():
         # A text without its own language's centroids stands for one in an unknown language.
         unknown = adjusted(np.where(owner == labels[:, None], 0, likeness).max(axis=1))
-        farthest = max(float(np.quantile(unknown[labels[seen] == k], 0.95)) for k in np.unique(labels[seen]))
+        farthest = max(float(np.median(unknown[labels[seen] == k])) for k in np.unique(labels[seen]))
         nearest = min(nearest, (nearest + farthest) / 2)
     return LanguageModel(languages, owner, centroids.astype(np.float32), idf, half, nearest)
 

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +31,19 @@ def range_edges(keys: DataFrame, key: str, size: str, ranges: int) -> list[int]:
 
 
 def range_of(column: Column, edges: list[int]) -> Column:
-    """Number of the range that holds a key: how many edges are at or below it.  NULL keys are in range 0."""
-    cuts = np.array(edges, dtype=np.int64)
+    """Number of the range that holds a key: how many edges are at or below it.  NULL keys are in range 0.
 
-    @F.pandas_udf("int")
-    def find(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, keys.to_numpy(dtype=np.int64), side="right").astype(np.int32))
-
-    return find(F.coalesce(column.cast("long"), F.lit(-(1 << 63))))
+    Looks first among the first edges of blocks and then within one block, so
+    that a row meets few edges even where there are thousands.
+    """
+    if not edges:
+        return F.lit(0)
+    width = math.isqrt(len(edges) - 1) + 1
+    blocks = [edges[i : i + width] for i in range(0, len(edges), width)]
+    below = lambda some: F.size(F.filter(some, lambda edge: edge <= column))
+    block = below(F.lit([b[0] for b in blocks]))
+    within = F.get(F.array(*[F.lit(b) for b in blocks]), block - 1)
+    return F.when(column.isNull() | (block == 0), 0).otherwise((block - 1) * width + below(within)).cast("int")
 
 
 def ranges_for(total_bytes: int | None, bytes_each: int) -> int:

@@ -18,3 +18,7 @@ def test_keys_fall_into_the_range_after_their_edge(spark):
     assert [r[0] for r in rows.select(range_of(F.col("k"), [3, 9])).collect()] == [0, 0, 1, 1, 2]
     assert [r[0] for r in rows.select(range_of(F.col("k"), [])).collect()] == [0] * 5
     assert range_edges(rows.limit(0), "k", "k", 5) == []
+    for count in (1, 2, 5, 90):
+        edges = [3 * i for i in range(count)]
+        got = spark.range(-2, 3 * count + 2).select("id", range_of(F.col("id"), edges).alias("r")).collect()
+        assert all(r.r == sum(e <= r.id for e in edges) for r in got)
