@@ -133,8 +133,9 @@ def fit_languages(
     if len(languages) > 1 and seen.any():
         # A text without its own language's centroids stands for one in an unknown language.
         unknown = adjusted(np.where(owner == labels[:, None], 0, likeness).max(axis=1))
-        farthest = max(float(np.median(unknown[labels[seen] == k])) for k in np.unique(labels[seen]))
-        nearest = min(nearest, (nearest + farthest) / 2)
+        # The median over languages, because wrongly labelled texts can give one language a centroid of another.
+        usual = float(np.median([np.median(unknown[labels[seen] == k]) for k in np.unique(labels[seen])]))
+        nearest = min(nearest, (nearest + usual) / 2)
     return LanguageModel(languages, owner, centroids.astype(np.float32), idf, half, nearest)
 
 
