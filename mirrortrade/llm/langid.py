@@ -58,7 +58,7 @@ def _letters(data: np.ndarray) -> np.ndarray:
 
 def trigram_counts(texts: pa.Array, dimensions: int) -> Iterator[tuple[slice, np.ndarray]]:
     """Hashed letter trigram counts of some rows at a time: (rows, documents x dimensions)."""
-    for data, bounds, rows in text_slices(texts, most_rows=512):
+    for data, bounds, rows in text_slices(texts, most_rows=256):
         size = len(bounds) - 1
         if len(data) < 3:
             yield rows, np.zeros((size, dimensions), dtype=np.float32)
@@ -153,21 +153,24 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # size set by the model's settings
 
-    @F.pandas_udf("lang_pred string, score double, rejected boolean")
-    def nearest(texts: pd.Series) -> pd.DataFrame:
+    def nearest(texts: pa.Array) -> pa.Array:
         m = shared.value
-        out = []
-        for _, counts in trigram_counts(pa.array(texts, pa.string(), from_pandas=True), len(m.idf)):
+        names, scores, rejected = [np.empty(0, dtype=object)], [np.empty(0)], [np.empty(0, dtype=bool)]
+        for _, counts in trigram_counts(texts, len(m.idf)):
             if not m.languages:
-                out.append(pd.DataFrame({"lang_pred": [UNDETERMINED] * len(counts), "score": 0.0, "rejected": True}))
+                names.append(np.full(len(counts), UNDETERMINED, dtype=object))
+                scores.append(np.zeros(len(counts)))
+                rejected.append(np.ones(len(counts), dtype=bool))
                 continue
             likeness = _unit(np.sqrt(counts) * m.idf) @ m.centroids.T
             best, lengths = np.argmax(likeness, axis=1), counts.sum(axis=1)
-            score = np.clip(likeness[np.arange(len(best)), best], 0, 1).astype(float)
-            far = score < m.nearest * np.sqrt(lengths / (lengths + m.half_length))
-            out.append(pd.DataFrame({"lang_pred": np.array(m.languages, dtype=object)[m.owner[best]], "score": score, "rejected": far}))
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"lang_pred": [], "score": [], "rejected": []})
+            scores.append(np.clip(likeness[np.arange(len(best)), best], 0, 1).astype(float))
+            names.append(np.array(m.languages, dtype=object)[m.owner[best]])
+            rejected.append(scores[-1] < m.nearest * np.sqrt(lengths / (lengths + m.half_length)))
+        columns = [pa.array(np.concatenate(names), pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(rejected))]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "rejected"])
 
+    nearest = F.arrow_udf(nearest, "lang_pred string, score double, rejected boolean")
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     found = docs.select(*kept, has_letter(text).alias("_letters"), nearest(F.col(text)).alias("_found"))
     return found.select(
