@@ -190,7 +190,7 @@ def median_unit_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparable rows with medians, ratios and weights (15 columns)."""
-    return _ratios(spark, data_dir)
+    return pn.select_by_prefix(_ratios(spark, data_dir), FLOW_KEY, ["uv_", "cif_fob_"], ["reported_by"])
 
 
 def median_ratio_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Everything here is a row-wise projection except the product medians, which
 are one grouped aggregate joined back on (year, commodity_code).  The median
-table has one row per product and year, so it is broadcast back to the rows
-(after a size check) instead of shuffling the rows by a possibly skewed product.
+table has one row per product and year and is stored first, so Spark knows its
+size and broadcasts it where it is small enough.
 """
 
 from __future__ import annotations
