@@ -335,6 +335,9 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stored_panel_folder(spark, data_dir)
     key = (id(spark), folder)
     if key not in _FEATURES:
+        store = folder.rsplit("/", 1)[0]
+        for old in [k for k in _FEATURES if k[0] == id(spark) and k[1].rsplit("/", 1)[0] == store]:
+            _FEATURES.pop(old).unpersist()  # features of an earlier version of this panel
         _FEATURES[key] = md.model_features(st.stored_panel(spark, folder))
     return _FEATURES[key]
 
