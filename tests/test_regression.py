@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mirrortrade.operators.regression import COVARIATES, diagnostics, fit_least_squares, model_sample
+from mirrortrade.operators.regression import COVARIATES, diagnostics, fit_least_squares, model_sample, not_influential
 from mirrortrade.plans.models import MODELS, fit_trimmed, trimming_reasons
 
 
@@ -268,3 +268,15 @@ def test_covariance_and_clustered_errors_match_numpy(spark, weighted):
     assert found == groups == 36 and set(errors) == set(kept)
     assert np.allclose([errors[t] for t in kept], want, rtol=1e-6)
     assert clustered_errors(df, fit, ["commodity_code"]) == ({}, 1)
+
+
+def test_outliers_are_counted_without_copies_of_the_diagnostics(spark):
+    from mirrortrade.plans.models import outlier_count
+
+    df = spark.createDataFrame(_data(np.random.default_rng(3)), SCHEMA)
+    fit = fit_least_squares(df, "y", "w")
+    counted = outlier_count(df, fit)
+    filtered = diagnostics(df, fit).where(~not_influential(fit, "std_resid"))
+    roots = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString().count("SQRT(")
+    assert 0 < roots(counted) < roots(filtered)
+    assert counted.first()["outliers"] == filtered.count()
