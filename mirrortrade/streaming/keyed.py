@@ -102,8 +102,7 @@ def current_medians(spark: SparkSession, store: str, groups: DataFrame | None =
     if groups is not None:
         same = [F.col(f"v.{k}").eqNullSafe(F.col(f"g.{k}")) for k in MEDIAN_GROUP]
         values = values.alias("v").join(groups.alias("g"), same, "left_semi")
-    counted = values.groupBy(*MEDIAN_GROUP, "measure", "value").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    return median_of_counts(counted, MEDIAN_GROUP, MEDIAN_COLUMNS, MEDIAN_COLUMNS)
+    return median_of_counts(values, MEDIAN_GROUP, MEDIAN_COLUMNS, MEDIAN_COLUMNS)
 
 
 def changed_groups(spark: SparkSession, store: str, batch: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mirrortrade.operators.median import approx_grouped_median, grouped_median
+from mirrortrade.operators.median import approx_grouped_median, grouped_median, near_middle, value_counts
 
 
 def _frame(spark, seed=7):
@@ -118,3 +118,14 @@ def test_repeats_that_begin_below_the_median(spark):
     rows = [(1, float(i)) for i in range(500)] + [(1, 499.5)] * 501 + [(None, 2.0), (None, float("inf"))]
     got = {r["g"]: r["v"] for r in grouped_median(spark.createDataFrame(rows, "g int, v double"), ["g"], ["v"], slices=7).collect()}
     assert got == {1: 499.5, None: float("inf")}
+
+
+def test_only_values_near_the_middle_are_ordered(spark):
+    rnd = random.Random(3)
+    rows = [(g, rnd.choice([-1, 1, 1]) * rnd.lognormvariate(0, 2)) for g in (None, 1) for _ in range(3000)]
+    rows += [(2, v) for v in (-math.inf, -5e-324, 0.0, 5e-324, math.inf, math.nan)] + [(3, -2.0), (3, 1e300)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    left = near_middle(value_counts(df, ["g"], ["v"]), ["g", "measure"])
+    assert left.count() < 600 and left.agg(F.sum("copies")).first()[0] == len(rows)
+    got = {r["g"]: r["v"] for r in grouped_median(df, ["g"], ["v"]).collect()}
+    assert got == {r["g"]: pytest.approx(r["v"], abs=0) for r in df.groupBy("g").agg(F.median("v").alias("v")).collect()}
