@@ -151,3 +151,13 @@ def test_retention_alone_needs_no_dimensions(spark, scratch):
     inc.upsert_batch(spark, scratch, reports_df(spark, HAND_WORKED), "0")
     kept = {r.year: r.rows_after for r in inc.stored_retention(spark, scratch).collect()}
     assert kept[1995] == 4 and not os.path.exists(local_path(inc.panel_path(scratch)))
+
+
+def test_the_panel_store_keeps_the_medians_of_all_comparable_rows(spark, scratch):
+    from mirrortrade.operators.ratios import median_unit_values, row_measures
+    from mirrortrade.plans.stored import store_panel, stored_medians
+
+    reports = clean_reports(reports_df(spark, HAND_WORKED))
+    folder, _ = store_panel(spark, scratch, reports, pairs_df(spark), geo_df(spark), [1995])
+    kept = stored_medians(spark, folder)
+    assert kept.count() > 0 and _same(kept, median_unit_values(row_measures(pn.comparable_rows(reports, [1995]))))
