@@ -280,3 +280,24 @@ def test_outliers_are_counted_without_copies_of_the_diagnostics(spark):
     roots = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString().count("SQRT(")
     assert 0 < roots(counted) < roots(filtered)
     assert counted.first()["outliers"] == filtered.count()
+
+
+def test_trimming_keeps_no_copy_of_the_rows(spark):
+    df = spark.createDataFrame(_data(np.random.default_rng(11), n=300), SCHEMA).withColumnRenamed("y", "log_unit_ratio")
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    model = fit_trimmed(df, MODELS[1])
+    assert cached() == before
+    assert [rows.count() for rows in model.samples] == [fit.n for fit in model.fits]
+
+
+def test_kept_rows_are_those_of_the_diagnostics(spark):
+    from mirrortrade.operators.trimming import TRIM_DIAGNOSTICS, kept_rows
+
+    df = spark.createDataFrame(_data(np.random.default_rng(12), n=300), SCHEMA)
+    fit = fit_least_squares(df, "y", "w")
+    want = diagnostics(df, fit).where(not_influential(fit)).select("exporter_iso", "leverage", "student_resid", "cooks_d")
+    got = kept_rows(df, [fit]).select("exporter_iso", *TRIM_DIAGNOSTICS)
+    want, got = (sorted(tuple(r) for r in rows.collect()) for rows in (want, got))
+    assert 0 < len(want) < 300 and [r[0] for r in got] == [r[0] for r in want]
+    assert np.allclose([r[1:] for r in got], [r[1:] for r in want], rtol=1e-8)
