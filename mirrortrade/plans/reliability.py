@@ -16,6 +16,7 @@ import numpy as np
 
 from mirrortrade.functions.arith import is_finite
 from mirrortrade.operators.effects import pair_moments, squared_residuals, two_way_effects
+from mirrortrade.operators.flows import same_flow
 from mirrortrade.schemas import FLOW_KEY
 
 EXPORTER, IMPORTER = "exporter", "importer"
@@ -65,7 +66,7 @@ def harmonise(reconciled: DataFrame, quantities: DataFrame, quality: DataFrame)
     half where either is unknown or both are zero.
     """
     side = lambda role, name: quality.where(F.col("role") == role).select(F.col("iso").alias(f"_{name}"), F.col("error_variance").alias(name))
-    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"q.{k}")) for k in FLOW_KEY]
+    same = same_flow("r", "q")
     rows = (
         reconciled.alias("r").join(quantities.alias("q"), same, "left").select("r.*", "q.exporter_kg", "q.importer_kg")
         .join(side(EXPORTER, "x"), F.col("exporter_iso") == F.col("_x"), "left")

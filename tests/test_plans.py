@@ -60,6 +60,26 @@ def test_mirror_table_scans_and_shuffles_each_report_side_once(spark, small_dir)
     assert final.count("Exchange hashpartitioning") == 6
 
 
+def test_mirror_join_sorts_by_a_number_and_the_panel_stores_no_units(spark, small_dir):
+    reports = read_reports(spark, f"{small_dir}/trade_reports.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sorts = [line.split("Sort [")[1] for line in _plan(pn.comparable_rows(reports)).splitlines() if "Sort [" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorts and all("xxhash64" in line.split(" ASC")[0] for line in sorts)
+    assert "qty_unit_exp" not in _plan(pn.ratio_rows(reports))
+
+
+def test_flows_with_the_same_packed_key_stay_apart(spark):
+    codes = [(f"x{i:04d}", "bra", 1995, "010110") for i in range(2000)]
+    flows = spark.createDataFrame(codes, "exporter_iso string, importer_iso string, year int, commodity_code string").alias("f")
+    shared = flows.groupBy(fl._packed("f").alias("k")).agg(F.collect_list("exporter_iso").alias("codes")).where("size(codes) > 1")
+    one, other = shared.first()["codes"][:2]
+    rows = reports_df(spark, [report("export", one, "bra", 1.0, 1.0), report("import", "bra", other, 2.0, 1.0)])
+    assert {r.reported_by for r in pn.mirror_table(rows, [1995]).collect()} == {"exporter only", "importer only"}
+
+
 def test_a_dominant_key_is_split_over_several_tasks(spark):
     one_of_each = [report("import", "bra", "arg", 11.0, 4.0), report("re-export", "arg", "bra", 1.0, 5.0), report("re-import", "bra", "arg", 2.0, 1.0)]
     others = [report("export", "arg", "bra", 5.0, 5.0, product=f"{i:06d}") for i in range(50)]
