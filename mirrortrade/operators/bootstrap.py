@@ -5,6 +5,8 @@ fit, trim, refit.  A row takes part in a resample as often as its cluster was
 drawn, and no rows are copied: one pass over the table adds up the moments of
 all resamples at once.  Whether earlier rounds removed a row from a resample is
 worked out again from the fits of these rounds, so nothing is stored per row.
+The resamples' fits lie close together, so bounds on all of them settle most rows
+at once; only rows near a threshold are tested for every resample.
 """
 
 from __future__ import annotations
@@ -21,13 +23,35 @@ from mirrortrade.operators.regression import (
 )
 
 
+#: Rows that a task sorts by cluster together, and rows that it works out at once.
+SORTED_ROWS, BLOCK_ROWS = 500_000, 2_000
+
+
 @dataclass(frozen=True)
 class _Round:
-    """What decides whether a fit keeps a row, for all resamples: (year, term, resample) and (statistic, resample)."""
+    """What decides whether a fit keeps a row, for all resamples: (year, term, resample) and (bound, resample)."""
 
     fitted: np.ndarray
-    leverage: np.ndarray
-    limits: np.ndarray  # s2, n - k, k, bound of Cook's distance, bound of the leverage
+    leverage: np.ndarray  # as a share of the most that the resample keeps
+    bounds: np.ndarray  # of w e^2 / (1 - h) above and below the fit, of w e^2 h / (1 - h)^2 by that share, and of h
+    fitted_span: list[tuple[np.ndarray, np.ndarray]]  # see _span, by year
+    leverage_span: list[tuple[np.ndarray, np.ndarray]]
+
+
+def _span(polynomials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of many polynomials (columns) and a matrix S: at a row x, none is further than |x S| from the mean."""
+    middle = polynomials.mean(axis=1)
+    if not np.isfinite(middle).all():
+        return middle, np.full((len(middle), 1), np.nan)
+    axes, length, place = np.linalg.svd(polynomials - middle[:, None], full_matrices=False)
+    return middle, axes * length * np.sqrt((place * place).sum(axis=0).max())
+
+
+def _range(terms: np.ndarray, span: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of all resamples' values at each row, a little wider than rounding can move them."""
+    middle = terms @ span[0]
+    reach = np.sqrt(np.square(terms @ span[1]).sum(axis=1)) + 1e-9 * (1 + np.abs(middle))
+    return middle - reach, middle + reach
 
 
 def _products(u: np.ndarray) -> np.ndarray:
@@ -42,7 +66,7 @@ def _round_of(fits: list[Fit], years: list[int], covariates: list[str], centre:
     i, j = np.triu_indices(q)
     fitted = np.full((len(years), 1 + q, len(fits)), np.nan)
     leverage = np.full((len(years), 1 + q + len(i), len(fits)), np.nan)
-    limits = np.full((5, len(fits)), np.nan)
+    bounds = np.full((4, len(fits)), np.nan)
     for b, fit in enumerate(fits):
         if not fit.n:
             continue
@@ -58,22 +82,40 @@ def _round_of(fits: list[Fit], years: list[int], covariates: list[str], centre:
             fitted[t, :, b] = [fit.estimate[INTERCEPT] + fit.year_effect[y] + slopes @ centre, *slopes]
             constant = 1 / fit.total_weight + fit.year_constant[y] + 2 * line @ shift + shift @ a @ shift
             leverage[t, :, b] = [constant, *(2 * (line + a @ shift)), *np.where(i == j, 1, 2) * a[i, j]]
-        bounds = [np.nan if bound is None else bound for bound in influence_thresholds(fit)]
-        limits[:, b] = [fit.s2, fit.n - fit.rank, fit.rank, *bounds]
-    return _Round(fitted, leverage, limits)
+        most_cook, most_leverage = [np.nan if bound is None else bound for bound in influence_thresholds(fit)]
+        free = fit.n - fit.rank
+        # The externally studentized residual is below 2 where the square of the internal one is below 4 free / (free + 3).
+        bounds[:, b] = [fit.s2 * min(free, 4 * free / (free + 3)), fit.s2 * free, fit.s2 * fit.rank * most_cook / most_leverage, most_leverage]
+        leverage[:, :, b] /= most_leverage
+    return _Round(fitted, leverage, bounds, [_span(f) for f in fitted], [_span(h) for h in leverage])
 
 
 def _kept(done: _Round, t: int, w: np.ndarray, y: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """Rows of one year that pass the three influence tests, by resample."""
-    s2, free, rank, most_cook, most_leverage = done.limits
-    q = done.fitted.shape[1]
-    h = w[:, None] * (terms @ done.leverage[t])
-    square = w[:, None] * (y[:, None] - terms[:, :q] @ done.fitted[t])
-    positive = square > 0
-    square = square * square / w[:, None] / (s2 * (1 - h))
-    student = square * (free - 1) / (free - square)  # the square of the externally studentized residual
-    small = (square < free) & (~positive | (student < 4))
-    return small & (h < 1 - UNIT_LEVERAGE_TOLERANCE) & (h < most_leverage) & (square * h / (rank * (1 - h)) < most_cook)
+    above, below, most_cook, most_leverage = done.bounds
+    share = (w[:, None] * terms) @ done.leverage[t]
+    root = np.sqrt(w)[:, None]
+    residual = root * y[:, None] - (root * terms[:, : done.fitted.shape[1]]) @ done.fitted[t]
+    room = 1 - share * most_leverage
+    square = residual * residual
+    kept = (share < 1) & (room > UNIT_LEVERAGE_TOLERANCE) & (square < below * room) & (square * share < most_cook * room * room)
+    return kept & ((residual <= 0) | (square < above * room))
+
+
+def _settled(done: _Round, t: int, w: np.ndarray, y: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of one year that every resample keeps, and rows that every resample removes; the others need :func:`_kept`."""
+    low, high = _range(terms[:, : done.fitted.shape[1]], done.fitted_span[t])
+    least, most = y - high, y - low  # residuals
+    low, high = _range(terms, done.leverage_span[t])
+    low, high = w * np.maximum(low, 0), w * high
+    (above, below, cook, leverage), (most_above, _, most_cook, most_leverage) = done.bounds.min(axis=1), done.bounds.max(axis=1)
+    room, most_room = 1 - high * most_leverage, 1 - low * leverage
+    up, down = w * np.square(np.maximum(most, 0)), w * np.square(np.minimum(least, 0))
+    kept = (high < 1) & (room > UNIT_LEVERAGE_TOLERANCE) & (up < above * room) & (np.maximum(up, down) < below * room)
+    kept &= np.maximum(up, down) * high < cook * room * room
+    up, down = w * np.square(np.maximum(least, 0)), w * np.square(np.minimum(most, 0))
+    removed = (low > 1) | (up > most_above * most_room) | (np.maximum(up, down) * low > most_cook * most_room * most_room)
+    return kept, removed
 
 
 def bootstrap_trimmed(sample: DataFrame, response: str, weight: str | None, covariates: list[str], cluster: list[str],
@@ -106,18 +148,34 @@ def bootstrap_trimmed(sample: DataFrame, response: str, weight: str | None, cova
         def moments(matrix: np.ndarray) -> np.ndarray:
             times, done = shared.value
             out = np.zeros(shape)
-            for t in np.unique(np.searchsorted(years, matrix[:, 2])):
-                w, y, _, group, *x = matrix[matrix[:, 2] == years[t]].T
+            matrix = matrix[np.lexsort((matrix[:, 3], matrix[:, 2]))]
+            edges = np.searchsorted(matrix[:, 2], [*years, np.inf])
+            for t, first in [(t, k) for t in range(len(years)) for k in range(edges[t], edges[t + 1], BLOCK_ROWS)]:
+                w, y, _, group, *x = matrix[first : min(first + BLOCK_ROWS, edges[t + 1])].T
                 u = np.column_stack([*x, y]) - centre
                 terms = np.column_stack([np.ones(len(w)), u[:, :q], _products(u[:, :q])])
-                times_in = times[group.astype(int)].astype(float)
+                sums = np.column_stack([np.ones(len(w)), w, w[:, None] * u, w[:, None] * _products(u)])
+                group = group.astype(int)
+                everywhere, left = np.ones(len(w), bool), np.ones(len(w), bool)
+                open_rows = []  # by fit, the rows that only some resamples keep
                 for fits in done:
-                    with np.errstate(invalid="ignore", divide="ignore"):
-                        times_in *= _kept(fits, t, w, y, terms)
-                out[t] += np.column_stack([np.ones(len(w)), w, w[:, None] * u, w[:, None] * _products(u)]).T @ times_in
+                    kept, removed = _settled(fits, t, w, y, terms)
+                    everywhere &= kept
+                    left &= ~removed
+                    open_rows.append(~kept)
+                if everywhere.any():  # the rows of a cluster are drawn together, so they are added up first
+                    drawn_groups, starts = np.unique(group[everywhere], return_index=True)
+                    out[t] += np.add.reduceat(sums[everywhere], starts).T @ times[drawn_groups].astype(float)
+                some = np.flatnonzero(left & ~everywhere)
+                times_in = times[group[some]].astype(float)
+                for fits, unsettled in zip(done, open_rows):
+                    at = np.flatnonzero(unsettled[some])
+                    rows_at = some[at]
+                    times_in[at] *= _kept(fits, t, w[rows_at], y[rows_at], terms[rows_at])
+                out[t] += sums[some].T @ times_in
             return out.ravel()
 
-        sums = sum_arrays(rows, moments, int(np.prod(shape))).reshape(shape)
+        sums = sum_arrays(rows, moments, int(np.prod(shape)), SORTED_ROWS).reshape(shape)
         fits = [_fit(sums[:, :, b], years, response, weight, covariates, centre) for b in range(resamples + 1)]
         shared.unpersist()
         rounds.append(_round_of(fits, years, covariates, centre[:q]))

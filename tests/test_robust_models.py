@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mirrortrade.operators import median_regression
+from mirrortrade.operators import bootstrap, median_regression
 from mirrortrade.operators.bootstrap import bootstrap_trimmed
 from mirrortrade.operators.regression import COVARIATES
 from mirrortrade.plans.estimates import estimate_errors, mirror_estimates
@@ -65,6 +65,23 @@ def test_resamples_equal_trimmed_fits_on_copied_rows(spark):
         assert all(fit.estimate[t] == pytest.approx(want.estimate[t], rel=1e-7, abs=1e-9) if want.estimate[t] is not None else fit.estimate[t] is None for t in want.terms)
 
 
+def test_most_rows_are_settled_for_all_resamples_at_once(spark):
+    rng = np.random.default_rng(4)
+    n = 6000
+    x = np.column_stack([rng.normal(8, 1, n), rng.normal(3, 1, n), rng.normal(0, 1, n), *(rng.random((3, n)) < 0.3)]).astype(float)
+    w, y = rng.uniform(0.2, 1, n), 0.1 + 0.02 * x[:, 0] + 0.05 * x[:, 2] + rng.standard_t(3, n) * 0.1
+    rows = [(1990, f"e{k % 40}", f"m{k % 37}", float(y[k]), float(w[k]), *map(float, x[k])) for k in range(n)]
+    sample = spark.createDataFrame(rows, "year int, exporter_iso string, importer_iso string, y double, w double" + "".join(f", {c} double" for c in COVARIATES))
+    own, fits = bootstrap_trimmed(sample, "y", "w", COVARIATES, ["exporter_iso", "importer_iso"], 0, resamples=60)
+    centre = x.mean(axis=0)
+    done = bootstrap._round_of([own, *fits], [1990], COVARIATES, centre)
+    terms = np.column_stack([np.ones(n), x - centre, bootstrap._products(x - centre)])
+    each = bootstrap._kept(done, 0, w, y, terms)
+    kept, removed = bootstrap._settled(done, 0, w, y, terms)
+    assert each[kept].all() and not each[removed].any()
+    assert (kept | removed).mean() > 0.75 and removed.any()
+
+
 def _poisson(y, x):
     """Coefficients and fitted values by iterated least squares on all dummies."""
     b = np.zeros(x.shape[1])
